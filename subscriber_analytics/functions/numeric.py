@@ -37,6 +37,17 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(col(part).cast("double"), col(whole).cast("double"))
 
 
+def sum_hundredths(c: ColumnOrName) -> Column:
+    """Exact sum of values carrying at most two decimals, such as rounded gigabytes.
+
+    Values are added as whole hundredths in 64-bit integers, so the total does not depend on
+    the order in which tasks add rows up; a NaN value makes the total NaN.
+    """
+    c = col(c)
+    hundredths = F.sum(F.when(~F.isnan(c), F.round(c * 100).cast("long")))
+    return F.when(F.max(F.isnan(c)), F.lit(float("nan"))).otherwise(hundredths / F.lit(100.0))
+
+
 def nan_to_null(c: ColumnOrName) -> Column:
     """NULL in place of NaN, so that fills treat NaN like a missing value."""
     c = col(c)

@@ -44,4 +44,39 @@ JOBS: dict[str, Job] = {
     "complaints_by_priority": layer_jobs.complaints_by_priority,
     "resolution_trend": layer_jobs.resolution_trend,
     "preview_rows": layer_jobs.preview_rows,
+    "customer_360": layer_jobs.customer_360,
+    "monthly_active_customers": layer_jobs.monthly_active_customers,
+    "arpu_by_plan_month": layer_jobs.arpu_by_plan_month,
+    "revenue_rollup_plan_type_month": layer_jobs.revenue_rollup_plan_type_month,
+    "revenue_cube_channel_plan_type": layer_jobs.revenue_cube_channel_plan_type,
+    "recharge_success_rate_by_channel": layer_jobs.recharge_success_rate_by_channel,
+    "plan_mismatch_report": layer_jobs.plan_mismatch_report,
+    "orphan_fact_report": layer_jobs.orphan_fact_report,
+    "top_revenue_customers": layer_jobs.top_revenue_customers,
+    "top_data_users_by_network": layer_jobs.top_data_users_by_network,
+    "customer_data_rank_in_plan": layer_jobs.customer_data_rank_in_plan,
+    "cumulative_monthly_revenue": layer_jobs.cumulative_monthly_revenue,
+    "revenue_month_over_month": layer_jobs.revenue_month_over_month,
+    "recharge_interval_stats": layer_jobs.recharge_interval_stats,
+    "churn_by_complaint_count": layer_jobs.churn_by_complaint_count,
+    "churn_by_usage_segment": layer_jobs.churn_by_usage_segment,
+    "repeat_complainers": layer_jobs.repeat_complainers,
+    "sla_breach_rate_by_type": layer_jobs.sla_breach_rate_by_type,
+    "usage_by_hour_of_day": layer_jobs.usage_by_hour_of_day,
+    "revenue_by_device_type": layer_jobs.revenue_by_device_type,
+    "shared_email_customers": layer_jobs.shared_email_customers,
+    "churned_with_recent_usage": layer_jobs.churned_with_recent_usage,
+    "quota_overage_by_month": layer_jobs.quota_overage_by_month,
+    "join_cohort_recharge_retention": layer_jobs.join_cohort_recharge_retention,
+    "complaint_keyword_counts": layer_jobs.complaint_keyword_counts,
+    "inactive_paying_customers": layer_jobs.inactive_paying_customers,
+    "raw_feed_validation": layer_jobs.raw_feed_validation,
+    "null_profile": layer_jobs.null_profile,
+    "duplicate_key_report": layer_jobs.duplicate_key_report,
+    "unparseable_dates_report": layer_jobs.unparseable_dates_report,
+    "usage_quarantine": layer_jobs.usage_quarantine,
+    "bronze_load": layer_jobs.bronze_load,
+    "bronze_schema_report": layer_jobs.bronze_schema_report,
+    "full_refresh": layer_jobs.full_refresh,
+    "usage_incremental_merge": layer_jobs.usage_incremental_merge,
 }

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscriber_analytics.plans import gold, reports
+from subscriber_analytics.plans import analytics, quality, refresh, reports
 from subscriber_analytics.plans.layers import Layers
 from subscriber_analytics.sources.catalog import GOLD_DATABASE, TableStore
-from subscriber_analytics.sources.feeds import COMPLAINTS, CUSTOMERS, PLANS, RECHARGE, USAGE
+from subscriber_analytics.sources.feeds import (
+    COMPLAINTS, CUSTOMERS, FEEDS, PLANS, RECHARGE, USAGE,
+)
 
 
 def _layers(spark: SparkSession, source_dir: str) -> Layers:
@@ -186,4 +188,202 @@ def preview_rows(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame
                           "channel", "status", "recharge_day", "revenue_category").limit(n)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["gold"]
+# analytics ------------------------------------------------------------------------------
+def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile row per subscriber; replaces table customer_360."""
+    layers = _layers(spark, source_dir)
+    profile = analytics.customer_360(layers.customers, layers.plans, layers.usage,
+                                     layers.recharge, layers.complaints,
+                                     layers.plans_fit_broadcast)
+    return TableStore(spark).overwrite(profile, "customer_360")
+
+
+def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct subscribers with sessions per month."""
+    return analytics.monthly_active_customers(_layers(spark, source_dir).usage)
+
+
+def arpu_by_plan_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue per paying subscriber per plan name and month."""
+    return analytics.arpu_by_plan_month(_layers(spark, source_dir).revenue)
+
+
+def revenue_rollup_plan_type_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by plan type and month with subtotals and a grand total."""
+    return analytics.revenue_rollup_plan_type_month(_layers(spark, source_dir).revenue)
+
+
+def revenue_cube_channel_plan_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue for every combination of channel and plan type with subtotals."""
+    return analytics.revenue_cube_channel_plan_type(_layers(spark, source_dir).revenue)
+
+
+def recharge_success_rate_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of valid recharge attempts that succeed, per channel."""
+    return analytics.recharge_success_rate_by_channel(_layers(spark, source_dir).recharge)
+
+
+def plan_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts billed on a plan other than the subscriber's current plan."""
+    layers = _layers(spark, source_dir)
+    return analytics.plan_mismatch_report(layers.usage, layers.recharge, layers.customers)
+
+
+def orphan_fact_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean facts pointing to unknown customers or plans."""
+    layers = _layers(spark, source_dir)
+    return analytics.orphan_fact_report(layers.usage, layers.recharge, layers.complaints,
+                                        layers.customers, layers.plans,
+                                        layers.plans_fit_broadcast)
+
+
+def top_revenue_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten subscribers with the most net revenue."""
+    layers = _layers(spark, source_dir)
+    return analytics.top_revenue_customers(layers.recharge, layers.customers)
+
+
+def top_data_users_by_network(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three heaviest data users per network type."""
+    return analytics.top_data_users_by_network(_layers(spark, source_dir).usage)
+
+
+def customer_data_rank_in_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank of every subscriber's data use within their current plan."""
+    layers = _layers(spark, source_dir)
+    return analytics.customer_data_rank_in_plan(layers.usage, layers.customers)
+
+
+def cumulative_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with its running total."""
+    return analytics.cumulative_monthly_revenue(_layers(spark, source_dir).revenue)
+
+
+def revenue_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue against the previous calendar month."""
+    return analytics.revenue_month_over_month(_layers(spark, source_dir).revenue)
+
+
+def recharge_interval_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment count, first and last day and mean gap per subscriber."""
+    return analytics.recharge_interval_stats(_layers(spark, source_dir).recharge)
+
+
+def churn_by_complaint_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate by number of complaints raised."""
+    layers = _layers(spark, source_dir)
+    return analytics.churn_by_complaint_count(layers.churn, layers.complaints)
+
+
+def churn_by_usage_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate by mean session size."""
+    layers = _layers(spark, source_dir)
+    return analytics.churn_by_usage_segment(layers.churn, layers.usage)
+
+
+def repeat_complainers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers with three or more complaints."""
+    return analytics.repeat_complainers(_layers(spark, source_dir).complaints)
+
+
+def sla_breach_rate_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of complaints resolved late, per type."""
+    return analytics.sla_breach_rate_by_type(_layers(spark, source_dir).complaints_gold)
+
+
+def usage_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions and data by starting hour."""
+    return analytics.usage_by_hour_of_day(_layers(spark, source_dir).usage)
+
+
+def revenue_by_device_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and paying subscribers per device type."""
+    return analytics.revenue_by_device_type(_layers(spark, source_dir).revenue)
+
+
+def shared_email_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E-mail addresses shared by several subscribers."""
+    return analytics.shared_email_customers(_layers(spark, source_dir).customers)
+
+
+def churned_with_recent_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churned subscribers with sessions in the last 30 days of the data."""
+    layers = _layers(spark, source_dir)
+    return analytics.churned_with_recent_usage(layers.customers, layers.usage)
+
+
+def quota_overage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriber-months above the current plan's data quota."""
+    layers = _layers(spark, source_dir)
+    return analytics.quota_overage_by_month(layers.usage, layers.customers, layers.plans,
+                                            layers.plans_fit_broadcast)
+
+
+def join_cohort_recharge_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paying subscribers per join-month cohort and month."""
+    layers = _layers(spark, source_dir)
+    return analytics.join_cohort_recharge_retention(layers.customers, layers.recharge)
+
+
+def complaint_keyword_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complaints and mentions per complaint type and remark word."""
+    return analytics.complaint_keyword_counts(_layers(spark, source_dir).complaints)
+
+
+def inactive_paying_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inactive or churned subscribers who still paid."""
+    layers = _layers(spark, source_dir)
+    return analytics.inactive_paying_customers(layers.customers, layers.recharge)
+
+
+# data quality -----------------------------------------------------------------------------
+def _raw_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    layers = _layers(spark, source_dir)
+    return {feed.name: layers.raw(feed) for feed in FEEDS}
+
+
+def raw_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking each cleaning rule, per raw feed."""
+    return quality.raw_feed_validation(_raw_feeds(spark, source_dir))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every raw column."""
+    return quality.null_profile(_raw_feeds(spark, source_dir))
+
+
+def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw keys delivered more than once, with copies and versions."""
+    return quality.duplicate_key_report(_raw_feeds(spark, source_dir))
+
+
+def unparseable_dates_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unparseable date texts per feed and shape."""
+    return quality.unparseable_dates_report(_raw_feeds(spark, source_dir))
+
+
+def usage_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw session rows the silver job drops, with the reason; replaces usage_quarantine."""
+    rejected = quality.usage_quarantine(_layers(spark, source_dir).raw(USAGE))
+    return TableStore(spark).overwrite(rejected, "usage_quarantine")
+
+
+# loads and refreshes ----------------------------------------------------------------------
+def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the five raw feeds into bronze tables."""
+    return refresh.bronze_load(spark, source_dir)
+
+
+def bronze_schema_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns, positions and types of the bronze tables."""
+    return refresh.bronze_schema_report(spark, source_dir)
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild all 14 tables in layer order."""
+    return refresh.full_refresh(spark, source_dir)
+
+
+def usage_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load sessions in two batches and merge the second into silver usage."""
+    return refresh.usage_incremental_merge(spark, source_dir)

@@ -50,13 +50,13 @@ def revenue_by_plan(revenue: DataFrame) -> DataFrame:
 def top_data_users(usage: DataFrame, k: int = 10) -> DataFrame:
     """The k subscribers with the most data, summing per-session rounded gigabytes."""
     grouped = (usage.groupBy("customer_id", "first_name", "last_name")
-               .agg(F.sum("data_used_gb").alias("total_data")))
+               .agg(fn.sum_hundredths("data_used_gb").alias("total_data")))
     return top_k(grouped, "total_data", k, ties=["customer_id"])
 
 
 def usage_by_network(usage: DataFrame) -> DataFrame:
     """Total gigabytes per cleaned network type."""
-    return usage.groupBy("network_type").agg(F.sum("data_used_gb").alias("total_usage"))
+    return usage.groupBy("network_type").agg(fn.sum_hundredths("data_used_gb").alias("total_usage"))
 
 
 def complaints_by_performance(complaints: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def executive_kpis(churn: DataFrame, revenue: DataFrame, usage: DataFrame,
                     F.sum("net_revenue").alias("total_revenue"),
                     null_double.alias("total_data_gb"), null_long.alias("total_complaints")),
         usage.agg(null_long.alias("total_customers"), null_double.alias("total_revenue"),
-                  F.sum("data_used_gb").alias("total_data_gb"),
+                  fn.sum_hundredths("data_used_gb").alias("total_data_gb"),
                   null_long.alias("total_complaints")),
         complaints.agg(null_long.alias("total_customers"), null_double.alias("total_revenue"),
                        null_double.alias("total_data_gb"),
@@ -123,7 +123,7 @@ def churn_by_plan_type(churn: DataFrame) -> DataFrame:
 
 def usage_kpis(usage: DataFrame) -> DataFrame:
     """One row: total gigabytes, mean session minutes and number of sessions."""
-    return usage.agg(F.sum("data_used_gb").alias("total_data_gb"),
+    return usage.agg(fn.sum_hundredths("data_used_gb").alias("total_data_gb"),
                      F.avg("session_duration_min").alias("avg_session_min"),
                      F.count(F.lit(1)).alias("total_sessions"))
 
@@ -131,13 +131,13 @@ def usage_kpis(usage: DataFrame) -> DataFrame:
 def usage_by_category(usage: DataFrame) -> DataFrame:
     """Sessions and gigabytes per per-session usage band."""
     return usage.groupBy("usage_category").agg(F.count(F.lit(1)).alias("sessions"),
-                                                F.sum("data_used_gb").alias("total_data_gb"))
+                                                fn.sum_hundredths("data_used_gb").alias("total_data_gb"))
 
 
 def usage_by_device(usage: DataFrame) -> DataFrame:
     """Sessions and gigabytes per subscriber device type."""
     return usage.groupBy("device_type").agg(F.count(F.lit(1)).alias("sessions"),
-                                            F.sum("data_used_gb").alias("total_data_gb"))
+                                            fn.sum_hundredths("data_used_gb").alias("total_data_gb"))
 
 
 def complaint_kpis(complaints: DataFrame, open_status: str = "OPEN",

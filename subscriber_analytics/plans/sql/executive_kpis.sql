@@ -2,5 +2,5 @@
 SELECT
   (SELECT CAST(count(*) AS BIGINT) FROM gold_churn) AS total_customers,
   (SELECT sum(net_revenue) FROM gold_revenue) AS total_revenue,
-  (SELECT sum(data_used_gb) FROM gold_usage) AS total_data_gb,
+  (SELECT (CASE WHEN bool_or(isnan(data_used_gb)) THEN CAST('nan' AS DOUBLE) ELSE sum(CAST(round(CASE WHEN isnan(data_used_gb) THEN 0 ELSE data_used_gb END * 100) AS BIGINT)) / 100.0 END) FROM gold_usage) AS total_data_gb,
   (SELECT CAST(count(*) AS BIGINT) FROM gold_complaints) AS total_complaints

@@ -1,3 +1,3 @@
 -- usage_by_network: appended to layers.sql
-SELECT network_type, sum(data_used_gb) AS total_usage
+SELECT network_type, (CASE WHEN bool_or(isnan(data_used_gb)) THEN CAST('nan' AS DOUBLE) ELSE sum(CAST(round(CASE WHEN isnan(data_used_gb) THEN 0 ELSE data_used_gb END * 100) AS BIGINT)) / 100.0 END) AS total_usage
 FROM gold_usage GROUP BY network_type

@@ -9,7 +9,7 @@ from subscriber_analytics.jobs import JOBS
 from subscriber_analytics.plans.sql import available, reference_sql
 
 ORDERED = {"monthly_revenue_trend", "resolution_trend", "cumulative_monthly_revenue",
-           "monthly_active_customers", "revenue_month_over_month"}
+           "monthly_active_customers", "revenue_month_over_month", "top_revenue_customers"}
 # Jobs whose order only matters on the sorted measure; ties among equal values are open.
 SORTED_BY_MEASURE = {"churn_by_plan": 2, "revenue_by_plan": 1, "top_data_users": 3}
 
