@@ -79,4 +79,14 @@ JOBS: dict[str, Job] = {
     "bronze_schema_report": layer_jobs.bronze_schema_report,
     "full_refresh": layer_jobs.full_refresh,
     "usage_incremental_merge": layer_jobs.usage_incremental_merge,
+    "approx_distinct_customers_by_month": layer_jobs.approx_distinct_customers_by_month,
+    "session_duration_quantiles": layer_jobs.session_duration_quantiles,
+    "data_usage_quantiles_by_plan": layer_jobs.data_usage_quantiles_by_plan,
+    "approx_heavy_hitters": layer_jobs.approx_heavy_hitters,
+    "usage_spike_days": layer_jobs.usage_spike_days,
+    "monthly_data_forecast": layer_jobs.monthly_data_forecast,
+    "session_sample_audit": layer_jobs.session_sample_audit,
+    "late_session_report": layer_jobs.late_session_report,
+    "churn_propensity_scores": layer_jobs.churn_propensity_scores,
+    "customer_usage_clusters": layer_jobs.customer_usage_clusters,
 }

@@ -8,8 +8,9 @@ write it into the session catalog and return the stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from subscriber_analytics.plans import analytics, quality, refresh, reports
+from subscriber_analytics.plans import analytics, insights, quality, refresh, reports
 from subscriber_analytics.plans.layers import Layers
 from subscriber_analytics.sources.catalog import GOLD_DATABASE, TableStore
 from subscriber_analytics.sources.feeds import (
@@ -387,3 +388,64 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def usage_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load sessions in two batches and merge the second into silver usage."""
     return refresh.usage_incremental_merge(spark, source_dir)
+
+
+# approximate, statistical and model-based ---------------------------------------------------
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct active subscribers per month."""
+    return insights.approx_distinct_customers_by_month(_layers(spark, source_dir).usage)
+
+
+def session_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate session-length percentiles per network type."""
+    return insights.session_duration_quantiles(_layers(spark, source_dir).usage)
+
+
+def data_usage_quantiles_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of data per session, per plan name."""
+    return insights.data_usage_quantiles_by_plan(_layers(spark, source_dir).usage_gold)
+
+
+def approx_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers holding at least 1% of all sessions."""
+    return insights.approx_heavy_hitters(_layers(spark, source_dir).usage)
+
+
+def usage_spike_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days with data volume far above the previous four weeks, per network type."""
+    return insights.usage_spike_days(_layers(spark, source_dir).usage)
+
+
+def monthly_data_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three-month data-volume forecast per network type."""
+    return insights.monthly_data_forecast(_layers(spark, source_dir).usage)
+
+
+def session_sample_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of clean sessions."""
+    return insights.session_sample_audit(_layers(spark, source_dir).usage)
+
+
+def late_session_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions delivered more than a day behind the latest session time seen."""
+    return insights.late_session_report(_layers(spark, source_dir).usage)
+
+
+def churn_propensity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn likelihood per subscriber; stores tables churn_scores and churn_model_metrics."""
+    layers = _layers(spark, source_dir)
+    features = insights.churn_features(layers.customers, layers.plans, layers.usage,
+                                       layers.recharge, layers.complaints,
+                                       layers.plans_fit_broadcast)
+    scores, auc = insights.churn_propensity_scores(features)
+    store = TableStore(spark)
+    metrics = scores.agg(F.count(F.lit(1)).alias("scored_customers")).select(
+        F.lit("area_under_roc").alias("metric"), F.lit(auc).alias("value"),
+        "scored_customers")
+    store.overwrite(metrics, "churn_model_metrics")
+    return store.overwrite(scores, "churn_scores")
+
+
+def customer_usage_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five usage clusters of subscribers with sessions."""
+    return insights.customer_usage_clusters(_layers(spark, source_dir).usage)
