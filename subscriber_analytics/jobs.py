@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subscriber_analytics import streaming
 from subscriber_analytics.plans import jobs as layer_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -89,4 +90,8 @@ JOBS: dict[str, Job] = {
     "late_session_report": layer_jobs.late_session_report,
     "churn_propensity_scores": layer_jobs.churn_propensity_scores,
     "customer_usage_clusters": layer_jobs.customer_usage_clusters,
+    "usage_stream_ingest": streaming.usage_stream_ingest,
+    "daily_usage_stream": streaming.daily_usage_stream,
+    "daily_revenue_stream": streaming.daily_revenue_stream,
+    "heavy_session_alerts": streaming.heavy_session_alerts,
 }
