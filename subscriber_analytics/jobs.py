@@ -71,6 +71,9 @@ JOBS: dict[str, Job] = {
     "join_cohort_recharge_retention": layer_jobs.join_cohort_recharge_retention,
     "complaint_keyword_counts": layer_jobs.complaint_keyword_counts,
     "inactive_paying_customers": layer_jobs.inactive_paying_customers,
+    "churn_by_device_type": layer_jobs.churn_by_device_type,
+    "revenue_by_recharge_category": layer_jobs.revenue_by_recharge_category,
+    "usage_by_plan_network": layer_jobs.usage_by_plan_network,
     "raw_feed_validation": layer_jobs.raw_feed_validation,
     "null_profile": layer_jobs.null_profile,
     "duplicate_key_report": layer_jobs.duplicate_key_report,

@@ -367,3 +367,30 @@ def inactive_paying_customers(customers: DataFrame, recharge: DataFrame) -> Data
     return (flagged.select("customer_id", "is_active", "churn_flag").join(paid, "customer_id")
             .select("customer_id", "is_active", "churn_flag", "payments", "revenue",
                     "last_recharge_day"))
+
+
+def churn_by_device_type(churn: DataFrame) -> DataFrame:
+    """Customers, churned customers and churn rate per stored device type."""
+    return _churn_rate_by(churn, "device_type")
+
+
+def revenue_by_recharge_category(recharge: DataFrame) -> DataFrame:
+    """Successful recharges, net revenue and gross amount per gross-amount band."""
+    return (successful_recharges(recharge).groupBy("recharge_category")
+            .agg(_count().alias("recharges"), F.sum("net_revenue").alias("revenue"),
+                 F.sum("amount").alias("gross_amount")))
+
+
+def usage_by_plan_network(usage: DataFrame, plans: DataFrame,
+                          plans_broadcast: bool | int = True) -> DataFrame:
+    """Sessions and gigabytes per network generation (5G or 4G) of the plan billed.
+
+    Sessions are summed per billed plan first; only the per-plan totals meet the catalogue.
+    """
+    per_plan = usage.groupBy("plan_id").agg(_count().alias("sessions"),
+                                            fn.sum_hundredths("data_used_gb").alias("gb"))
+    labelled = lookup_join(per_plan, plans, "plan_id", ["network_category"],
+                           broadcast_rows=plans_broadcast)
+    return (labelled.groupBy("network_category")
+            .agg(F.sum("sessions").cast("bigint").alias("sessions"),
+                 F.sum("gb").alias("total_data_gb")))

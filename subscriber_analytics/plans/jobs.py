@@ -337,6 +337,22 @@ def inactive_paying_customers(spark: SparkSession, source_dir: str) -> DataFrame
     return analytics.inactive_paying_customers(layers.customers, layers.recharge)
 
 
+def churn_by_device_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn per device type."""
+    return analytics.churn_by_device_type(_layers(spark, source_dir).churn)
+
+
+def revenue_by_recharge_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful recharges and revenue per gross-amount band."""
+    return analytics.revenue_by_recharge_category(_layers(spark, source_dir).recharge)
+
+
+def usage_by_plan_network(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions and data per network generation of the billed plan."""
+    layers = _layers(spark, source_dir)
+    return analytics.usage_by_plan_network(layers.usage, layers.plans, layers.plans_fit_broadcast)
+
+
 # data quality -----------------------------------------------------------------------------
 def _raw_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     layers = _layers(spark, source_dir)
