@@ -10,7 +10,8 @@ from subscriber_analytics.functions.dates import (
     hour_of_day, is_unparseable, month_start, parse_date, parse_session_time,
 )
 from subscriber_analytics.functions.numeric import (
-    mb_to_gb, nan_to_null, net_revenue, percentage, ratio, sum_hundredths,
+    hundredths_parts, hundredths_total, mb_to_gb, nan_to_null, net_revenue, percentage, ratio,
+    sum_hundredths,
 )
 from subscriber_analytics.functions.text import (
     clean_lower, clean_title, clean_upper, text_shape, words,
@@ -22,6 +23,7 @@ __all__ = [
     "price_category", "priority_score", "recharge_category", "resolution_category",
     "revenue_category", "service_performance", "usage_category", "hour_of_day",
     "is_unparseable", "month_start", "parse_date", "parse_session_time", "mb_to_gb",
-    "nan_to_null", "net_revenue", "percentage", "ratio", "sum_hundredths", "clean_lower", "clean_title",
+    "nan_to_null", "net_revenue", "percentage", "ratio", "sum_hundredths", "hundredths_parts",
+    "hundredths_total", "clean_lower", "clean_title",
     "clean_upper", "text_shape", "words",
 ]

@@ -48,6 +48,21 @@ def sum_hundredths(c: ColumnOrName) -> Column:
     return F.when(F.max(F.isnan(c)), F.lit(float("nan"))).otherwise(hundredths / F.lit(100.0))
 
 
+def hundredths_parts(c: ColumnOrName) -> tuple[Column, Column]:
+    """Partial aggregates of an exact two-decimal sum: (sum of whole hundredths, any NaN).
+
+    Combine partials with ``sum`` and ``max`` and finish with ``hundredths_total``; this lets
+    facts be summed per customer first and per any customer attribute afterwards, exactly.
+    """
+    c = col(c)
+    return (F.sum(F.when(~F.isnan(c), F.round(c * 100).cast("long"))), F.max(F.isnan(c)))
+
+
+def hundredths_total(hundredths: ColumnOrName, has_nan: ColumnOrName) -> Column:
+    """Finish an exact two-decimal sum from combined partials (NaN when any value was NaN)."""
+    return F.when(col(has_nan), F.lit(float("nan"))).otherwise(col(hundredths) / F.lit(100.0))
+
+
 def nan_to_null(c: ColumnOrName) -> Column:
     """NULL in place of NaN, so that fills treat NaN like a missing value."""
     c = col(c)

@@ -394,3 +394,46 @@ def usage_by_plan_network(usage: DataFrame, plans: DataFrame,
     return (labelled.groupBy("network_category")
             .agg(F.sum("sessions").cast("bigint").alias("sessions"),
                  F.sum("gb").alias("total_data_gb")))
+
+
+# Reports over customer attributes, summarised per customer before the customer join --------
+def _usage_per_customer(usage: DataFrame) -> DataFrame:
+    hundredths, has_nan = fn.hundredths_parts("data_used_gb")
+    return usage.groupBy("customer_id").agg(_count().alias("sessions"),
+                                            hundredths.alias("hundredths"),
+                                            has_nan.alias("has_nan"))
+
+
+def usage_by_device(usage: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sessions and gigabytes per subscriber device type (the gold usage report).
+
+    Sessions are summed per customer first, so the join with the customer master carries one
+    row per customer instead of every session and a hot account costs one row.
+    """
+    per_customer = lookup_join(_usage_per_customer(usage), customers, "customer_id",
+                               ["device_type"])
+    return (per_customer.groupBy("device_type")
+            .agg(F.sum("sessions").cast("bigint").alias("sessions"),
+                 fn.hundredths_total(F.sum("hundredths"), F.max("has_nan"))
+                 .alias("total_data_gb")))
+
+
+def top_data_users(usage: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
+    """The k subscribers with the most data (the gold usage report); names join the winners."""
+    per_customer = _usage_per_customer(usage).select(
+        "customer_id", fn.hundredths_total("hundredths", "has_nan").alias("total_data"))
+    best = top_k(per_customer, "total_data", k, ties=["customer_id"])
+    named = lookup_join(best, customers, "customer_id", ["first_name", "last_name"])
+    return (named.select("customer_id", "first_name", "last_name", "total_data")
+            .orderBy(F.col("total_data").desc_nulls_last(),
+                     F.col("customer_id").asc_nulls_last()))
+
+
+def revenue_by_device_type_from_facts(recharge: DataFrame, customers: DataFrame) -> DataFrame:
+    """Net revenue and paying subscribers per device type, summed per customer first."""
+    per_customer = (successful_recharges(recharge).groupBy("customer_id")
+                    .agg(F.sum("net_revenue").alias("revenue")))
+    labelled = lookup_join(per_customer, customers, "customer_id", ["device_type"])
+    return (labelled.groupBy("device_type")
+            .agg(F.sum("revenue").alias("revenue"),
+                 _count().alias("paying_customers")))

@@ -102,7 +102,8 @@ def revenue_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_data_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten subscribers with the most data used."""
-    return reports.top_data_users(_layers(spark, source_dir).usage_gold)
+    layers = _layers(spark, source_dir)
+    return analytics.top_data_users(layers.usage, layers.customers)
 
 
 def usage_by_network(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,7 +160,8 @@ def usage_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def usage_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions and data per device type."""
-    return reports.usage_by_device(_layers(spark, source_dir).usage_gold)
+    layers = _layers(spark, source_dir)
+    return analytics.usage_by_device(layers.usage, layers.customers)
 
 
 def complaint_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -299,7 +301,8 @@ def usage_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_device_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and paying subscribers per device type."""
-    return analytics.revenue_by_device_type(_layers(spark, source_dir).revenue)
+    layers = _layers(spark, source_dir)
+    return analytics.revenue_by_device_type_from_facts(layers.recharge, layers.customers)
 
 
 def shared_email_customers(spark: SparkSession, source_dir: str) -> DataFrame:
