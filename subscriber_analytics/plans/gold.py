@@ -38,14 +38,51 @@ def _plan_lookup(fact: DataFrame, plans: DataFrame, cols: list[str],
     return lookup_join(fact, plans, "plan_id", cols, broadcast_rows=broadcast_rows)
 
 
+# The six dimension joins of the gold layer ---------------------------------------------------
+def join_customer_plan(customers: DataFrame, plans: DataFrame,
+                       broadcast_rows: int | bool | None = PLAN_BROADCAST_ROWS) -> DataFrame:
+    """Each customer with its current plan's name, type and price."""
+    return _plan_lookup(customers, plans, ["plan_name", "plan_type", "monthly_price"],
+                        broadcast_rows)
+
+
+def join_recharge_plan(recharge: DataFrame, plans: DataFrame,
+                       broadcast_rows: int | bool | None = PLAN_BROADCAST_ROWS) -> DataFrame:
+    """Each recharge with the plan it paid for (not the customer's current plan)."""
+    return _plan_lookup(recharge, plans, ["plan_name", "plan_type", "monthly_price"],
+                        broadcast_rows)
+
+
+def join_recharge_customer(recharge: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each recharge with every customer column but the customer's key and plan."""
+    cols = [c for c in customers.columns if c not in ("customer_id", "plan_id")]
+    return lookup_join(recharge, customers, "customer_id", cols)
+
+
+def join_usage_customer(usage: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each session with the subscriber's name and device."""
+    return lookup_join(usage, customers, "customer_id", ["first_name", "last_name", "device_type"])
+
+
+def join_usage_plan(usage: DataFrame, plans: DataFrame,
+                    broadcast_rows: int | bool | None = PLAN_BROADCAST_ROWS) -> DataFrame:
+    """Each session with the plan billed on the session itself."""
+    return _plan_lookup(usage, plans, ["plan_name", "plan_type"], broadcast_rows)
+
+
+def join_complaint_customer(complaints: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each complaint with the subscriber's name and device."""
+    return lookup_join(complaints, customers, "customer_id",
+                       ["first_name", "last_name", "device_type"])
+
+
 def gold_customer_churn_analysis(customers: DataFrame, plans: DataFrame,
                                  broadcast_rows: int | bool | None = PLAN_BROADCAST_ROWS) -> DataFrame:
     """One row per silver customer with its current plan and a churn label.
 
     ``churn_category`` labels subscribers who already left; it is not a prediction.
     """
-    df = _plan_lookup(customers, plans, ["plan_name", "plan_type", "monthly_price"],
-                      broadcast_rows)
+    df = join_customer_plan(customers, plans, broadcast_rows)
     df = df.withColumn("churn_category", fn.churn_category("churn_flag"))
     return df.select(*CHURN_COLUMNS)
 
@@ -63,10 +100,9 @@ def gold_revenue_analysis(recharge: DataFrame, plans: DataFrame, customers: Data
     customer column but its key and plan follows, lineage included.
     """
     paid = successful_recharges(recharge)
-    df = _plan_lookup(paid, plans, ["plan_name", "plan_type", "monthly_price"],
-                      broadcast_rows).select(*REVENUE_FACT_COLUMNS)
+    df = join_recharge_plan(paid, plans, broadcast_rows).select(*REVENUE_FACT_COLUMNS)
     customer_cols = [c for c in customers.columns if c not in ("customer_id", "plan_id")]
-    df = lookup_join(df, customers, "customer_id", customer_cols)
+    df = join_recharge_customer(df, customers)
     df = df.withColumn("revenue_category", fn.revenue_category("net_revenue"))
     return df.select(*REVENUE_FACT_COLUMNS, *customer_cols, "revenue_category")
 
@@ -77,16 +113,14 @@ def gold_usage_analysis(usage: DataFrame, customers: DataFrame, plans: DataFrame
 
     ``customer_usage_segment`` labels the session's size, not the customer.
     """
-    df = lookup_join(usage, customers, "customer_id", ["first_name", "last_name", "device_type"])
-    df = _plan_lookup(df, plans, ["plan_name", "plan_type"], broadcast_rows)
+    df = join_usage_plan(join_usage_customer(usage, customers), plans, broadcast_rows)
     df = df.withColumn("customer_usage_segment", fn.customer_usage_segment("data_used_gb"))
     return df.select(*USAGE_COLUMNS)
 
 
 def gold_complaint_analysis(complaints: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per silver complaint with the subscriber's name and device and two labels."""
-    df = lookup_join(complaints, customers, "customer_id",
-                     ["first_name", "last_name", "device_type"])
+    df = join_complaint_customer(complaints, customers)
     df = df.withColumns({
         "complaint_severity": fn.complaint_severity("priority_score"),
         "service_performance": fn.service_performance("resolution_days"),

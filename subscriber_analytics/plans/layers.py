@@ -93,3 +93,26 @@ class Layers:
     @cached_property
     def complaints_gold(self) -> DataFrame:
         return gold.gold_complaint_analysis(self.complaints, self.customers)
+
+    # ad-hoc SQL -----------------------------------------------------------------------
+    def register_views(self) -> list[str]:
+        """Register every layer as a temporary view under its table name, for ``spark.sql``.
+
+        Views stay lazy: a query over them reads only the raw columns it needs.
+        """
+        views = {}
+        for feed in FEEDS_BY_NAME.values():
+            views[feed.bronze_table] = self.bronze(feed)
+            views[feed.silver_table] = self.silver(feed)
+        views.update({"gold_customer_churn_analysis": self.churn,
+                      "gold_revenue_analysis": self.revenue,
+                      "gold_usage_analysis": self.usage_gold,
+                      "gold_complaint_analysis": self.complaints_gold})
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return sorted(views)
+
+    def sql(self, text: str) -> DataFrame:
+        """Run ad-hoc SQL over the layer views."""
+        self.register_views()
+        return self.spark.sql(text)

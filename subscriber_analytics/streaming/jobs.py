@@ -25,7 +25,7 @@ from subscriber_analytics.operators.dedup import dedup_by_key
 from subscriber_analytics.plans import silver
 from subscriber_analytics.plans.layers import Layers
 from subscriber_analytics.plans.refresh import RAW_NETWORK, merge_usage_batch
-from subscriber_analytics.session import join_path
+from subscriber_analytics.session import checkpoint_dir, join_path
 from subscriber_analytics.sources.bucketed import BUCKET, BucketedTable, overwrite_buckets
 from subscriber_analytics.sources.feeds import RECHARGE, USAGE
 from subscriber_analytics.streaming.feeds import stream_feed, stream_locations
@@ -124,6 +124,8 @@ def heavy_session_alerts(spark: SparkSession, source_dir: str, threshold_gb: flo
     quota = (layers.customers.select("customer_id", F.col("plan_id").alias("current_plan_id"))
              .join(layers.plans.select(F.col("plan_id").alias("current_plan_id"),
                                        "data_quota_gb"), "current_plan_id", "left"))
+    checkpoint_dir(spark)
+    quota = quota.checkpoint(eager=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = merge_usage_batch(table, batch)
