@@ -51,3 +51,31 @@ def lookup_join(fact: DataFrame, dim: DataFrame, key: str | Sequence[str],
         renamed = side.withColumnRenamed(keys[0], fact_key)
         return fact.join(renamed, on=fact_key, how="left")
     return fact.join(side, on=keys, how="left")
+
+
+def salted_lookup_join(fact: DataFrame, dim: DataFrame, key: str,
+                       dim_cols: Sequence[str] | None, hot_keys: DataFrame,
+                       salt_buckets: int = 32, how: str = "left") -> DataFrame:
+    """``lookup_join`` that spreads the rows of hot keys over ``salt_buckets`` tasks.
+
+    ``hot_keys`` (one column, ``key``) lists keys that hold a large share of the fact rows; it
+    is bounded by construction (see ``sketches.hot_keys``) and broadcast. Fact rows of a hot
+    key get a salt from a hash of the whole row, so the choice is repeatable when a task is
+    retried; the dimension row of each hot key is copied once per salt. Other keys keep salt
+    0 and join as usual. The result equals the plain join, row for row.
+    """
+    cols = list(dim_cols) if dim_cols is not None else [c for c in dim.columns if c != key]
+    clash = [c for c in cols if c in fact.columns and c != key]
+    if clash:
+        raise ValueError(f"dimension columns {clash} already exist on the fact side")
+    hot = F.broadcast(hot_keys.select(key).distinct().withColumn("__hot", F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = fact.join(hot, key, "left").withColumn(
+        "__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(salt_buckets)))
+        .otherwise(F.lit(0)).cast("int")).drop("__hot")
+    copies = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))) \
+        .otherwise(F.array(F.lit(0)))
+    salted_dim = (dim.select(key, *cols).join(hot, key, "left")
+                  .withColumn("__salt", F.explode(copies)).drop("__hot"))
+    joined = salted_fact.join(salted_dim, [key, "__salt"], how)
+    return joined.select(key, *[c for c in fact.columns if c != key], *cols)

@@ -75,3 +75,13 @@ def frequent_items(df: DataFrame, column: str, support: float,
     return (merged.where(~F.col("is_total") & (F.col("est") >= threshold))
             .select(F.col("item"), F.col("est").cast("double").alias("approx_count"),
                     (F.col("est") / n).alias("share"), n.alias("n")))
+
+
+def hot_keys(df: DataFrame, column: str, share: float = 0.001,
+             relative_error: float = 0.1) -> DataFrame:
+    """Keys of an integer column holding at least ``share`` of the rows (at most 1/share keys).
+
+    A hint for skew handling: one bounded-memory pass, checkpointed so later joins reuse it.
+    """
+    found = frequent_items(df, column, share, relative_error)
+    return found.select(F.col("item").alias(column))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_analytics import functions as fn
-from subscriber_analytics.operators.joins import lookup_join
+from subscriber_analytics.operators.joins import lookup_join, salted_lookup_join
 
 # The plan catalogue is broadcast only while it holds at most this many rows.
 PLAN_BROADCAST_ROWS = 100_000
@@ -53,15 +53,28 @@ def join_recharge_plan(recharge: DataFrame, plans: DataFrame,
                         broadcast_rows)
 
 
-def join_recharge_customer(recharge: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each recharge with every customer column but the customer's key and plan."""
+def _customer_lookup(fact: DataFrame, customers: DataFrame, cols: list[str],
+                     hot_customers: DataFrame | None) -> DataFrame:
+    if hot_customers is None:
+        return lookup_join(fact, customers, "customer_id", cols)
+    return salted_lookup_join(fact, customers, "customer_id", cols, hot_customers)
+
+
+def join_recharge_customer(recharge: DataFrame, customers: DataFrame,
+                           hot_customers: DataFrame | None = None) -> DataFrame:
+    """Each recharge with every customer column but the customer's key and plan.
+
+    ``hot_customers`` lists accounts with a large share of rows; their rows are salted.
+    """
     cols = [c for c in customers.columns if c not in ("customer_id", "plan_id")]
-    return lookup_join(recharge, customers, "customer_id", cols)
+    return _customer_lookup(recharge, customers, cols, hot_customers)
 
 
-def join_usage_customer(usage: DataFrame, customers: DataFrame) -> DataFrame:
+def join_usage_customer(usage: DataFrame, customers: DataFrame,
+                        hot_customers: DataFrame | None = None) -> DataFrame:
     """Each session with the subscriber's name and device."""
-    return lookup_join(usage, customers, "customer_id", ["first_name", "last_name", "device_type"])
+    return _customer_lookup(usage, customers, ["first_name", "last_name", "device_type"],
+                            hot_customers)
 
 
 def join_usage_plan(usage: DataFrame, plans: DataFrame,
@@ -70,10 +83,11 @@ def join_usage_plan(usage: DataFrame, plans: DataFrame,
     return _plan_lookup(usage, plans, ["plan_name", "plan_type"], broadcast_rows)
 
 
-def join_complaint_customer(complaints: DataFrame, customers: DataFrame) -> DataFrame:
+def join_complaint_customer(complaints: DataFrame, customers: DataFrame,
+                            hot_customers: DataFrame | None = None) -> DataFrame:
     """Each complaint with the subscriber's name and device."""
-    return lookup_join(complaints, customers, "customer_id",
-                       ["first_name", "last_name", "device_type"])
+    return _customer_lookup(complaints, customers, ["first_name", "last_name", "device_type"],
+                            hot_customers)
 
 
 def gold_customer_churn_analysis(customers: DataFrame, plans: DataFrame,
@@ -93,7 +107,8 @@ def successful_recharges(recharge: DataFrame) -> DataFrame:
 
 
 def gold_revenue_analysis(recharge: DataFrame, plans: DataFrame, customers: DataFrame,
-                          broadcast_rows: int | bool | None = PLAN_BROADCAST_ROWS) -> DataFrame:
+                          broadcast_rows: int | bool | None = PLAN_BROADCAST_ROWS,
+                          hot_customers: DataFrame | None = None) -> DataFrame:
     """One row per successful silver recharge, with the plan paid for and the payer.
 
     The plan is the one named on the recharge, not the customer's current plan; every
@@ -102,25 +117,28 @@ def gold_revenue_analysis(recharge: DataFrame, plans: DataFrame, customers: Data
     paid = successful_recharges(recharge)
     df = join_recharge_plan(paid, plans, broadcast_rows).select(*REVENUE_FACT_COLUMNS)
     customer_cols = [c for c in customers.columns if c not in ("customer_id", "plan_id")]
-    df = join_recharge_customer(df, customers)
+    df = join_recharge_customer(df, customers, hot_customers)
     df = df.withColumn("revenue_category", fn.revenue_category("net_revenue"))
     return df.select(*REVENUE_FACT_COLUMNS, *customer_cols, "revenue_category")
 
 
 def gold_usage_analysis(usage: DataFrame, customers: DataFrame, plans: DataFrame,
-                        broadcast_rows: int | bool | None = PLAN_BROADCAST_ROWS) -> DataFrame:
+                        broadcast_rows: int | bool | None = PLAN_BROADCAST_ROWS,
+                        hot_customers: DataFrame | None = None) -> DataFrame:
     """One row per silver session with the subscriber's name and device and the billed plan.
 
     ``customer_usage_segment`` labels the session's size, not the customer.
     """
-    df = join_usage_plan(join_usage_customer(usage, customers), plans, broadcast_rows)
+    df = join_usage_plan(join_usage_customer(usage, customers, hot_customers), plans,
+                         broadcast_rows)
     df = df.withColumn("customer_usage_segment", fn.customer_usage_segment("data_used_gb"))
     return df.select(*USAGE_COLUMNS)
 
 
-def gold_complaint_analysis(complaints: DataFrame, customers: DataFrame) -> DataFrame:
+def gold_complaint_analysis(complaints: DataFrame, customers: DataFrame,
+                            hot_customers: DataFrame | None = None) -> DataFrame:
     """One row per silver complaint with the subscriber's name and device and two labels."""
-    df = join_complaint_customer(complaints, customers)
+    df = join_complaint_customer(complaints, customers, hot_customers)
     df = df.withColumns({
         "complaint_severity": fn.complaint_severity("priority_score"),
         "service_performance": fn.service_performance("resolution_days"),

@@ -57,6 +57,10 @@ def _store_gold(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return TableStore(spark).overwrite(df, name, GOLD_DATABASE)
 
 
+def _gold_layers(spark: SparkSession, source_dir: str) -> Layers:
+    return Layers(spark, source_dir, split_hot_keys=True)
+
+
 def gold_customer_churn_analysis_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store telecom_gold.gold_customer_churn_analysis."""
     return _store_gold(spark, _layers(spark, source_dir).churn,
@@ -65,17 +69,18 @@ def gold_customer_churn_analysis_job(spark: SparkSession, source_dir: str) -> Da
 
 def gold_revenue_analysis_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store telecom_gold.gold_revenue_analysis."""
-    return _store_gold(spark, _layers(spark, source_dir).revenue, "gold_revenue_analysis")
+    return _store_gold(spark, _gold_layers(spark, source_dir).revenue, "gold_revenue_analysis")
 
 
 def gold_usage_analysis_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store telecom_gold.gold_usage_analysis."""
-    return _store_gold(spark, _layers(spark, source_dir).usage_gold, "gold_usage_analysis")
+    return _store_gold(spark, _gold_layers(spark, source_dir).usage_gold,
+                       "gold_usage_analysis")
 
 
 def gold_complaint_analysis_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store telecom_gold.gold_complaint_analysis."""
-    return _store_gold(spark, _layers(spark, source_dir).complaints_gold,
+    return _store_gold(spark, _gold_layers(spark, source_dir).complaints_gold,
                        "gold_complaint_analysis")
 
 

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from subscriber_analytics.operators.joins import fits_broadcast
+from subscriber_analytics.operators.sketches import hot_keys
 from subscriber_analytics.plans import gold, silver
 from subscriber_analytics.sources.catalog import add_lineage
 from subscriber_analytics.sources.feeds import (
@@ -23,11 +24,15 @@ class Layers:
     """Bronze, silver and gold views of one source folder."""
 
     def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet",
-                 load_time=None):
+                 load_time=None, split_hot_keys: bool = False):
+        """``split_hot_keys`` salts the rows of accounts holding a large share of a fact
+        when gold joins facts to the customer master row by row (use it when gold tables are
+        materialised; reports that aggregate first do not need it)."""
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
         self.load_time = load_time
+        self.split_hot_keys = split_hot_keys
         self._raw: dict[str, DataFrame] = {}
         self._silver: dict[str, DataFrame] = {}
 
@@ -74,6 +79,12 @@ class Layers:
         """Whether the silver plan catalogue is small enough to copy to every executor."""
         return fits_broadcast(self.plans, gold.PLAN_BROADCAST_ROWS)
 
+    def hot_customers(self, feed: Feed) -> DataFrame | None:
+        """Customers holding at least 0.1% of a fact feed's raw rows, when splitting is on."""
+        if not self.split_hot_keys:
+            return None
+        return hot_keys(self.raw(feed), "customer_id")
+
     # gold -----------------------------------------------------------------------------
     @cached_property
     def churn(self) -> DataFrame:
@@ -83,16 +94,18 @@ class Layers:
     @cached_property
     def revenue(self) -> DataFrame:
         return gold.gold_revenue_analysis(self.recharge, self.plans, self.customers,
-                                          self.plans_fit_broadcast)
+                                          self.plans_fit_broadcast,
+                                          self.hot_customers(RECHARGE))
 
     @cached_property
     def usage_gold(self) -> DataFrame:
         return gold.gold_usage_analysis(self.usage, self.customers, self.plans,
-                                        self.plans_fit_broadcast)
+                                        self.plans_fit_broadcast, self.hot_customers(USAGE))
 
     @cached_property
     def complaints_gold(self) -> DataFrame:
-        return gold.gold_complaint_analysis(self.complaints, self.customers)
+        return gold.gold_complaint_analysis(self.complaints, self.customers,
+                                            self.hot_customers(COMPLAINTS))
 
     # ad-hoc SQL -----------------------------------------------------------------------
     def register_views(self) -> list[str]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.operators.dedup import dedup_by_key
+from subscriber_analytics.operators.sketches import hot_keys
 from subscriber_analytics.plans import gold, silver
 from subscriber_analytics.sources.bucketed import BucketedTable
 from subscriber_analytics.sources.catalog import (
@@ -69,8 +70,13 @@ def bronze_schema_report(spark: SparkSession, source_dir: str,
 
 
 def full_refresh(spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                 fmt: str = "parquet", load_time=None) -> DataFrame:
-    """Rebuild bronze, silver and gold in layer order; one row per table written (14 rows)."""
+                 fmt: str = "parquet", load_time=None, split_hot_keys: bool = True) -> DataFrame:
+    """Rebuild bronze, silver and gold in layer order; one row per table written (14 rows).
+
+    With ``split_hot_keys`` the row-level joins of facts to the customer master salt the
+    accounts that hold a large share of a fact (found in one bounded pass over the stored
+    silver fact), so no single task receives a hot account's rows.
+    """
     store = store or TableStore(spark)
     write_bronze(spark, source_dir, store, fmt, load_time)
     for feed in FEEDS:
@@ -78,15 +84,19 @@ def full_refresh(spark: SparkSession, source_dir: str, store: TableStore | None
         store.overwrite(cleaned, feed.silver_table)
     customers = store.read("silver_customers")
     plans = store.read("silver_plans")
+    facts = {name: store.read(name) for name in
+             ("silver_recharge", "silver_usage", "silver_complaints")}
+    hot = {name: (hot_keys(df, "customer_id") if split_hot_keys else None)
+           for name, df in facts.items()}
     store.create_database(GOLD_DATABASE)
     built = {
         "gold_customer_churn_analysis": gold.gold_customer_churn_analysis(customers, plans),
         "gold_revenue_analysis": gold.gold_revenue_analysis(
-            store.read("silver_recharge"), plans, customers),
+            facts["silver_recharge"], plans, customers, hot_customers=hot["silver_recharge"]),
         "gold_usage_analysis": gold.gold_usage_analysis(
-            store.read("silver_usage"), customers, plans),
+            facts["silver_usage"], customers, plans, hot_customers=hot["silver_usage"]),
         "gold_complaint_analysis": gold.gold_complaint_analysis(
-            store.read("silver_complaints"), customers),
+            facts["silver_complaints"], customers, hot["silver_complaints"]),
     }
     for name, df in built.items():
         store.overwrite(df, name, GOLD_DATABASE)

@@ -172,3 +172,21 @@ def test_churn_scores_rank_churners_higher(spark, data_root):
     wins = sum((p > q) + 0.5 * (p == q) for p in pos[:400] for q in neg[:1200])
     assert wins / (min(len(pos), 400) * min(len(neg), 1200)) >= 0.6
     assert auc >= 0.6
+
+
+def test_salted_lookup_join_equals_the_plain_join(spark):
+    from subscriber_analytics.operators.joins import lookup_join, salted_lookup_join
+    from subscriber_analytics.operators.sketches import hot_keys
+
+    rnd = random.Random(13)
+    fact_rows = [(i, 7 if i % 3 == 0 else rnd.choice([1, 2, 3, 99, None]), float(i))
+                 for i in range(6000)]
+    fact = spark.createDataFrame(fact_rows, "fid long, k long, v double")
+    dim = spark.createDataFrame([(k, f"name{k}") for k in (1, 2, 3, 7)], "k long, name string")
+    hot = hot_keys(fact, "k", share=0.05)
+    assert 7 in [r.k for r in hot.collect()]
+    salted = salted_lookup_join(fact, dim, "k", ["name"], hot, salt_buckets=8)
+    plain = lookup_join(fact, dim, "k", ["name"])
+    assert salted.columns == plain.columns
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()),
+                                                                   key=str)
