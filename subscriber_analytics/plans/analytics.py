@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscriber_analytics import functions as fn
-from subscriber_analytics.operators.joins import lookup_join
+from subscriber_analytics.operators.joins import lookup_join, salted_lookup_join
 from subscriber_analytics.operators.ranking import rank_within_groups
 from subscriber_analytics.operators.topk import top_k, top_k_per_group
 from subscriber_analytics.plans.gold import successful_recharges
@@ -100,13 +100,24 @@ def recharge_success_rate_by_channel(recharge: DataFrame) -> DataFrame:
             .withColumn("success_rate", fn.ratio("successful", "attempts")))
 
 
-def plan_mismatch_report(usage: DataFrame, recharge: DataFrame,
-                         customers: DataFrame) -> DataFrame:
-    """Sessions and payments billed on a plan other than the subscriber's current plan."""
+def plan_mismatch_report(usage: DataFrame, recharge: DataFrame, customers: DataFrame,
+                         hot_usage: DataFrame | None = None,
+                         hot_recharge: DataFrame | None = None) -> DataFrame:
+    """Sessions and payments billed on a plan other than the subscriber's current plan.
+
+    Facts meet the customer master row by row; ``hot_usage`` and ``hot_recharge`` list the
+    accounts whose rows are salted across tasks.
+    """
     current = customers.select("customer_id", F.col("plan_id").alias("current_plan_id"))
+    hot_of = {"usage": hot_usage, "recharge": hot_recharge}
 
     def mismatches(fact: DataFrame, name: str, id_col: str) -> DataFrame:
-        joined = fact.select(id_col, "customer_id", "plan_id").join(current, "customer_id")
+        slim = fact.select(id_col, "customer_id", "plan_id")
+        if hot_of[name] is None:
+            joined = slim.join(current, "customer_id")
+        else:
+            joined = salted_lookup_join(slim, current, "customer_id", ["current_plan_id"],
+                                        hot_of[name], how="inner")
         return (joined.where(F.col("plan_id").isNotNull()
                              & F.col("current_plan_id").isNotNull()
                              & (F.col("plan_id") != F.col("current_plan_id")))

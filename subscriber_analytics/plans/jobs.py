@@ -233,8 +233,10 @@ def recharge_success_rate_by_channel(spark: SparkSession, source_dir: str) -> Da
 
 def plan_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts billed on a plan other than the subscriber's current plan."""
-    layers = _layers(spark, source_dir)
-    return analytics.plan_mismatch_report(layers.usage, layers.recharge, layers.customers)
+    layers = Layers(spark, source_dir, split_hot_keys=True)
+    return analytics.plan_mismatch_report(layers.usage, layers.recharge, layers.customers,
+                                          layers.hot_customers(USAGE),
+                                          layers.hot_customers(RECHARGE))
 
 
 def orphan_fact_report(spark: SparkSession, source_dir: str) -> DataFrame:
