@@ -19,18 +19,19 @@ GOLD_DATABASE = "telecom_gold"
 class TableStore:
     """Catalog tables at explicit, predictable locations under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet",
+                 database: str | None = None):
         self.spark = spark
         self.root = root or warehouse_dir(spark)
         self.fmt = fmt
+        self.database = database or spark.catalog.currentDatabase()
 
-    @staticmethod
-    def qualified(name: str, database: str | None = None) -> str:
-        return f"{database}.{name}" if database else name
+    def qualified(self, name: str, database: str | None = None) -> str:
+        """Database-qualified name, so a temporary view of the same name never shadows it."""
+        return f"{database or self.database}.{name}"
 
     def path(self, name: str, database: str | None = None) -> str:
-        folder = f"{database}.db" if database else "default.db"
-        return join_path(self.root, folder, name)
+        return join_path(self.root, f"{database or self.database}.db", name)
 
     def create_database(self, database: str) -> None:
         """Create a namespace if absent (idempotent)."""
