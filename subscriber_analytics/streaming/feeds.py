@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscriber_analytics.session import checkpoint_dir, join_path, warehouse_dir
+from subscriber_analytics.session import join_path, warehouse_dir
 from subscriber_analytics.sources.feeds import Feed
 
 
@@ -26,12 +26,12 @@ def stream_feed(spark: SparkSession, source_dir: str, feed: Feed,
 
 
 def stream_locations(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
-    """Stable (table folder, checkpoint folder) of one streaming job reading one source.
+    """Stable (table folder, progress folder) of one streaming job reading one source.
 
-    The same job over the same source always resumes from the same checkpoint, so a restart
-    continues where the previous run stopped.
+    The progress log lives inside the table folder (under ``_state``, which table readers
+    skip), so the tables and the record of which files they already hold always move, and
+    vanish, together. The same job over the same source resumes where it stopped.
     """
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     table = join_path(warehouse_dir(spark), "streams", f"{job}-{tag}")
-    state = join_path(checkpoint_dir(spark), "streams", f"{job}-{tag}")
-    return table, state
+    return table, join_path(table, "_state")
