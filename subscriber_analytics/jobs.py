@@ -74,6 +74,7 @@ JOBS: dict[str, Job] = {
     "churn_by_device_type": layer_jobs.churn_by_device_type,
     "revenue_by_recharge_category": layer_jobs.revenue_by_recharge_category,
     "usage_by_plan_network": layer_jobs.usage_by_plan_network,
+    "plan_performance": layer_jobs.plan_performance,
     "raw_feed_validation": layer_jobs.raw_feed_validation,
     "null_profile": layer_jobs.null_profile,
     "duplicate_key_report": layer_jobs.duplicate_key_report,

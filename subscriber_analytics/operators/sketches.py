@@ -45,11 +45,11 @@ def _summarize(column: str, capacity: int):
             if len(counts) > capacity:
                 cut = sorted(counts.values(), reverse=True)[capacity]
                 counts = {k: v - cut for k, v in counts.items() if v > cut}
-        items = pd.DataFrame({"item": list(counts.keys()), "est": list(counts.values()),
-                              "is_total": False})
-        total = pd.DataFrame({"item": [None], "est": [seen], "is_total": [True]})
-        yield pd.concat([items, total], ignore_index=True).astype(
-            {"item": "Int64", "est": "int64", "is_total": "bool"})
+        yield pd.DataFrame({
+            "item": pd.array([*counts.keys(), None], dtype="Int64"),
+            "est": pd.array([*counts.values(), seen], dtype="int64"),
+            "is_total": pd.array([False] * len(counts) + [True], dtype="bool"),
+        })
     return run
 
 

@@ -448,3 +448,30 @@ def revenue_by_device_type_from_facts(recharge: DataFrame, customers: DataFrame)
     return (labelled.groupBy("device_type")
             .agg(F.sum("revenue").alias("revenue"),
                  _count().alias("paying_customers")))
+
+
+def plan_performance(plans: DataFrame, customers: DataFrame, recharge: DataFrame,
+                     usage: DataFrame) -> DataFrame:
+    """One row per silver plan: current subscribers and churn, paid revenue, billed usage.
+
+    Each fact is summarised per plan first; only one row per plan meets the catalogue.
+    """
+    subscribers = customers.groupBy("plan_id").agg(_count().alias("current_customers"),
+                                                   F.sum("churn_flag").alias("churned_customers"))
+    paid = (successful_recharges(recharge).groupBy("plan_id")
+            .agg(_count().alias("paid_recharges"), F.sum("net_revenue").alias("paid_revenue")))
+    billed = usage.groupBy("plan_id").agg(_count().alias("billed_sessions"),
+                                          fn.sum_hundredths("data_used_gb").alias("billed_data_gb"))
+    base = plans.select("plan_id", "plan_name", "plan_type", "monthly_price", "price_category",
+                        "network_category")
+    df = lookup_join(lookup_join(lookup_join(base, subscribers, "plan_id"), paid, "plan_id"),
+                     billed, "plan_id")
+    return df.select(
+        "plan_id", "plan_name", "plan_type", "monthly_price", "price_category",
+        "network_category",
+        F.coalesce("current_customers", F.lit(0)).cast("bigint").alias("current_customers"),
+        F.col("churned_customers").cast("bigint").alias("churned_customers"),
+        F.coalesce("paid_recharges", F.lit(0)).cast("bigint").alias("paid_recharges"),
+        F.coalesce("paid_revenue", F.lit(0.0)).alias("paid_revenue"),
+        F.coalesce("billed_sessions", F.lit(0)).cast("bigint").alias("billed_sessions"),
+        F.coalesce("billed_data_gb", F.lit(0.0)).alias("billed_data_gb"))

@@ -363,6 +363,13 @@ def usage_by_plan_network(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.usage_by_plan_network(layers.usage, layers.plans, layers.plans_fit_broadcast)
 
 
+def plan_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers, churn, paid revenue and billed usage per tariff plan."""
+    layers = _layers(spark, source_dir)
+    return analytics.plan_performance(layers.plans, layers.customers, layers.recharge,
+                                      layers.usage)
+
+
 # data quality -----------------------------------------------------------------------------
 def _raw_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     layers = _layers(spark, source_dir)

@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -33,6 +34,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
+                   min_partitions: int = 200, max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes`` (compressed Parquet).
+
+    Shuffle partitions start at roughly one per ``target_partition_bytes`` of input so a
+    partition fits executor memory with room to spare; adaptive execution then coalesces
+    small ones and splits skewed ones at run time.
+    """
+    partitions = max(min_partitions, min(max_partitions, input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes":
+            str(4 * target_partition_bytes),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on a running session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """The shared folder the session stores its tables in."""
     return spark.conf.get("spark.sql.warehouse.dir")
