@@ -76,7 +76,8 @@ def churn_category(churn_flag: ColumnOrName) -> Column:
 
 
 def revenue_category(net_revenue: ColumnOrName) -> Column:
-    """Net revenue band: below 200 'Low Revenue', below 700 'Medium Revenue', else 'High Revenue'."""
+    """Net revenue band: below 200 'Low Revenue', below 700 'Medium Revenue', else 'High
+    Revenue'."""
     return band(net_revenue, [(200, "Low Revenue"), (700, "Medium Revenue")], "High Revenue")
 
 

@@ -57,7 +57,7 @@ def linear_trend_forecast(monthly: DataFrame, group: Sequence[str], month: str,
                 F.max("__m").alias("__last"), F.max(month).alias("__last_month"),
                 F.count(F.lit(1)).alias("months_fitted")))
     ahead = fit.withColumn("__step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    predicted = F.coalesce(F.col("intercept") + F.col("slope") * (F.col("__last") + F.col("__step")),
-                           F.col("__mean"))
+    line = F.col("intercept") + F.col("slope") * (F.col("__last") + F.col("__step"))
+    predicted = F.coalesce(line, F.col("__mean"))
     return ahead.select(*group, F.add_months("__last_month", F.col("__step")).alias(month),
                         predicted.alias(f"forecast_{value}"), "months_fitted")

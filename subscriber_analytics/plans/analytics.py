@@ -58,7 +58,8 @@ def monthly_active_customers(usage: DataFrame) -> DataFrame:
     return (usage.where(F.col("usage_date").isNotNull())
             .groupBy(fn.month_start("usage_date").alias("month"))
             .agg(F.countDistinct("customer_id").alias("active_customers"),
-                 _count().alias("sessions"), fn.sum_hundredths("data_used_gb").alias("total_data_gb"))
+                 _count().alias("sessions"),
+                 fn.sum_hundredths("data_used_gb").alias("total_data_gb"))
             .orderBy("month"))
 
 
@@ -186,7 +187,8 @@ def customer_data_rank_in_plan(usage: DataFrame, customers: DataFrame,
     Equal totals share a rank; the ranking is split by value range across tasks, so a plan
     holding a large share of all customers is ranked in parallel.
     """
-    totals = usage.groupBy("customer_id").agg(fn.sum_hundredths("data_used_gb").alias("total_data_gb"))
+    totals = (usage.groupBy("customer_id")
+              .agg(fn.sum_hundredths("data_used_gb").alias("total_data_gb")))
     per_customer = totals.join(customers.select("customer_id", "plan_id"), "customer_id")
     ranked = rank_within_groups(per_customer, "plan_id", "total_data_gb",
                                 rank_col="rank_in_plan", size_col="plan_customers",
@@ -287,7 +289,8 @@ def usage_by_hour_of_day(usage: DataFrame) -> DataFrame:
     return (usage.withColumn("hour", fn.hour_of_day("session_date"))
             .where(F.col("hour").isNotNull())
             .groupBy("hour")
-            .agg(_count().alias("sessions"), fn.sum_hundredths("data_used_gb").alias("total_data_gb"),
+            .agg(_count().alias("sessions"),
+                 fn.sum_hundredths("data_used_gb").alias("total_data_gb"),
                  F.avg("session_duration_min").alias("avg_duration_min")))
 
 
@@ -318,7 +321,8 @@ def churned_with_recent_usage(customers: DataFrame, usage: DataFrame,
     per_customer = (usage.where(F.col("usage_date").isNotNull())
                     .groupBy("customer_id")
                     .agg(F.count_if(recent).alias("recent_sessions"),
-                         fn.sum_hundredths(F.when(recent, F.col("data_used_gb"))).alias("recent_data_gb"),
+                         fn.sum_hundredths(F.when(recent, F.col("data_used_gb")))
+                         .alias("recent_data_gb"),
                          F.max("usage_date").alias("last_usage_date"))
                     .where(F.col("recent_sessions") > 0))
     churned = customers.where(F.col("churn_flag") == 1).select("customer_id")

@@ -90,8 +90,9 @@ def join_complaint_customer(complaints: DataFrame, customers: DataFrame,
                             hot_customers)
 
 
-def gold_customer_churn_analysis(customers: DataFrame, plans: DataFrame,
-                                 broadcast_rows: int | bool | None = PLAN_BROADCAST_ROWS) -> DataFrame:
+def gold_customer_churn_analysis(
+        customers: DataFrame, plans: DataFrame,
+        broadcast_rows: int | bool | None = PLAN_BROADCAST_ROWS) -> DataFrame:
     """One row per silver customer with its current plan and a churn label.
 
     ``churn_category`` labels subscribers who already left; it is not a prediction.

@@ -56,7 +56,8 @@ def top_data_users(usage: DataFrame, k: int = 10) -> DataFrame:
 
 def usage_by_network(usage: DataFrame) -> DataFrame:
     """Total gigabytes per cleaned network type."""
-    return usage.groupBy("network_type").agg(fn.sum_hundredths("data_used_gb").alias("total_usage"))
+    return usage.groupBy("network_type").agg(
+        fn.sum_hundredths("data_used_gb").alias("total_usage"))
 
 
 def complaints_by_performance(complaints: DataFrame) -> DataFrame:
@@ -130,14 +131,16 @@ def usage_kpis(usage: DataFrame) -> DataFrame:
 
 def usage_by_category(usage: DataFrame) -> DataFrame:
     """Sessions and gigabytes per per-session usage band."""
-    return usage.groupBy("usage_category").agg(F.count(F.lit(1)).alias("sessions"),
-                                                fn.sum_hundredths("data_used_gb").alias("total_data_gb"))
+    return usage.groupBy("usage_category").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        fn.sum_hundredths("data_used_gb").alias("total_data_gb"))
 
 
 def usage_by_device(usage: DataFrame) -> DataFrame:
     """Sessions and gigabytes per subscriber device type."""
-    return usage.groupBy("device_type").agg(F.count(F.lit(1)).alias("sessions"),
-                                            fn.sum_hundredths("data_used_gb").alias("total_data_gb"))
+    return usage.groupBy("device_type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        fn.sum_hundredths("data_used_gb").alias("total_data_gb"))
 
 
 def complaint_kpis(complaints: DataFrame, open_status: str = "OPEN",

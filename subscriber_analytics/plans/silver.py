@@ -9,7 +9,6 @@ it shrinks the shuffle. Columns unknown to the rules pass through unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from subscriber_analytics import functions as fn
 from subscriber_analytics.operators.basic import (
@@ -145,7 +144,3 @@ def silver_usage_columns() -> list[str]:
 def drop_lineage(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in LINEAGE if c in df.columns])
 
-
-def with_nan_safe_gb(df: DataFrame) -> DataFrame:
-    """Flag NaN gigabytes, for reports that must leave NaN sessions out."""
-    return df.withColumn("gb_is_nan", F.isnan("data_used_gb"))

@@ -21,7 +21,8 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "subscriber-analytics", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "subscriber-analytics",
+                  extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)

@@ -23,10 +23,6 @@ def feed_df(spark, feed, rows):
     return add_lineage(spark.createDataFrame(full, feed.schema()), feed.source, NOW)
 
 
-def one_col(df, col):
-    return [r[col] for r in df.collect()]
-
-
 def test_status_and_churn_labels(spark):
     df = spark.createDataFrame([(1,), (0,), (2,), (None,)], "f int")
     out = df.select(fn.customer_status("f").alias("s"), fn.churn_category("f").alias("c")).collect()
@@ -71,7 +67,8 @@ def test_recharge_amount_rules_fills_and_bands(spark):
     rows = [{"recharge_id": i, "customer_id": 1, "amount": a, "cashback": 0.0,
              "status": "SUCCESS", "channel": "App"} for i, a in enumerate(amounts)]
     rows.append({"recharge_id": 10, "customer_id": 1, "amount": 50.0, "cashback": float("nan")})
-    out = {r.recharge_id: r for r in silver.silver_recharge(feed_df(spark, RECHARGE, rows)).collect()}
+    cleaned = silver.silver_recharge(feed_df(spark, RECHARGE, rows))
+    out = {r.recharge_id: r for r in cleaned.collect()}
     assert sorted(out) == [2, 3, 4, 5, 10]
     assert [out[i].recharge_category for i in (2, 3, 4, 5)] == ["Small", "Medium", "Medium",
                                                                 "Large"]
@@ -122,7 +119,8 @@ def test_complaint_status_priority_and_resolution(spark):
 
 def test_title_case_and_dates(spark):
     df = spark.createDataFrame([("SIM issue", "2024-01-31 23:59:59"), ("5G max", "31/01/2024"),
-                                ("mary-ann", ""), ("\tROJOVI", "2024-01-31T10:00")], "t string, d string")
+                                ("mary-ann", ""), ("\tROJOVI", "2024-01-31T10:00")],
+                               "t string, d string")
     out = df.select(fn.clean_title("t").alias("t"), fn.parse_date("d").alias("d")).collect()
     assert [r.t for r in out] == ["Sim Issue", "5g Max", "Mary-ann", "\trojovi"]
     assert [r.d for r in out] == [datetime.date(2024, 1, 31), None, None,

@@ -112,8 +112,10 @@ def test_csv_feeds_load_like_parquet_and_refresh_is_repeatable(spark, data_root)
     for feed in FEEDS:
         assert counts[feed.bronze_table] == read_feed(spark, source, feed).count()
     assert dict(store.read("bronze_usage").dtypes)["data_used_mb"] == "double"
-    first = {r.table_name: r.row_count for r in refresh.full_refresh(spark, source, store).collect()}
-    second = {r.table_name: r.row_count for r in refresh.full_refresh(spark, source, store).collect()}
+    first = {r.table_name: r.row_count
+             for r in refresh.full_refresh(spark, source, store).collect()}
+    second = {r.table_name: r.row_count
+              for r in refresh.full_refresh(spark, source, store).collect()}
     assert first == second and len(first) == 14
     silver_rows = store.read("silver_usage").drop("load_date").collect()
     assert_same_rows(silver_rows, silver.silver_usage(
