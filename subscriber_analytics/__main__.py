@@ -2,6 +2,7 @@
 
     python -m subscriber_analytics list
     python -m subscriber_analytics JOB SOURCE_DIR [--rows N] [--master local[*]]
+    python -m subscriber_analytics JOB --from-tables     (reports over stored silver and gold)
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import argparse
 
 from subscriber_analytics.jobs import JOBS
 from subscriber_analytics.session import build_session
+from subscriber_analytics.sources.catalog import TableStore
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -18,15 +20,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", nargs="?", help="folder holding the raw feed files")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default="local[*]", help="Spark master for a new session")
+    parser.add_argument("--from-tables", action="store_true",
+                        help="read the silver and gold tables stored by full_refresh")
     args = parser.parse_args(argv)
     if args.job == "list":
         for name in sorted(JOBS):
             print(name)
         return
-    if args.job not in JOBS or not args.source_dir:
-        parser.error("give a known job name and a source folder")
+    if args.job not in JOBS or not (args.source_dir or args.from_tables):
+        parser.error("give a known job name and a source folder (or --from-tables)")
     spark = build_session(master=args.master)
-    JOBS[args.job](spark, args.source_dir).show(args.rows, truncate=False)
+    source = TableStore(spark) if args.from_tables else args.source_dir
+    JOBS[args.job](spark, source).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

@@ -1,8 +1,10 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw feeds.
 
 Report jobs build the layers they need lazily from the raw feeds and return the report as a
-DataFrame; nothing runs until the caller acts on it. Jobs whose purpose is to store a table
-write it into the session catalog and return the stored table.
+DataFrame; nothing runs until the caller acts on it. Report and analytics jobs also accept a
+``TableStore`` in place of the folder: they then read the silver and gold tables a
+``full_refresh`` stored, which is how scheduled reports should run on large data. Jobs whose
+purpose is to store a table write it into the session catalog and return the stored table.
 """
 
 from __future__ import annotations
@@ -18,7 +20,10 @@ from subscriber_analytics.sources.feeds import (
 )
 
 
-def _layers(spark: SparkSession, source_dir: str) -> Layers:
+def _layers(spark: SparkSession, source_dir: str | TableStore) -> Layers:
+    """Layers built from a folder of raw feeds, or read from a store a refresh filled."""
+    if isinstance(source_dir, TableStore):
+        return Layers.from_tables(spark, source_dir)
     return Layers(spark, source_dir)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from subscriber_analytics.operators.joins import fits_broadcast
 from subscriber_analytics.operators.sketches import hot_keys
 from subscriber_analytics.plans import gold, silver
-from subscriber_analytics.sources.catalog import add_lineage
+from subscriber_analytics.sources.catalog import GOLD_DATABASE, TableStore, add_lineage
 from subscriber_analytics.sources.feeds import (
     COMPLAINTS, CUSTOMERS, FEEDS_BY_NAME, PLANS, RECHARGE, USAGE, Feed, read_feed,
 )
@@ -36,6 +36,16 @@ class Layers:
         self._raw: dict[str, DataFrame] = {}
         self._silver: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, store: TableStore) -> Layers:
+        """Layers read from the tables a refresh stored, instead of from raw feeds.
+
+        Reports over these layers scan the stored silver and gold tables: no cleaning,
+        de-duplication or joins are repeated, and Catalyst prunes the scans to the columns a
+        report reads.
+        """
+        return StoredLayers(spark, store)
+
     # raw and bronze -------------------------------------------------------------------
     def raw(self, feed: Feed | str) -> DataFrame:
         feed = FEEDS_BY_NAME[feed] if isinstance(feed, str) else feed
@@ -129,3 +139,38 @@ class Layers:
         """Run ad-hoc SQL over the layer views."""
         self.register_views()
         return self.spark.sql(text)
+
+
+class StoredLayers(Layers):
+    """The layers as stored by ``full_refresh`` in a ``TableStore``."""
+
+    def __init__(self, spark: SparkSession, store: TableStore):
+        super().__init__(spark, source_dir=store.root)
+        self.store = store
+
+    def raw(self, feed: Feed | str) -> DataFrame:
+        raise ValueError("stored layers hold no raw feeds; read the bronze tables instead")
+
+    def bronze(self, feed: Feed | str) -> DataFrame:
+        feed = FEEDS_BY_NAME[feed] if isinstance(feed, str) else feed
+        return self.store.read(feed.bronze_table)
+
+    def silver(self, feed: Feed | str) -> DataFrame:
+        feed = FEEDS_BY_NAME[feed] if isinstance(feed, str) else feed
+        return self.store.read(feed.silver_table)
+
+    @cached_property
+    def churn(self) -> DataFrame:
+        return self.store.read("gold_customer_churn_analysis", GOLD_DATABASE)
+
+    @cached_property
+    def revenue(self) -> DataFrame:
+        return self.store.read("gold_revenue_analysis", GOLD_DATABASE)
+
+    @cached_property
+    def usage_gold(self) -> DataFrame:
+        return self.store.read("gold_usage_analysis", GOLD_DATABASE)
+
+    @cached_property
+    def complaints_gold(self) -> DataFrame:
+        return self.store.read("gold_complaint_analysis", GOLD_DATABASE)

@@ -73,3 +73,20 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(results[0][0], results[1][0], ordered=True)
     assert_same_rows(results[0][1], results[1][1])
+
+
+def test_reports_over_stored_tables_equal_reports_over_raw_feeds(spark, data_root):
+    import tempfile
+
+    from subscriber_analytics.plans import jobs, refresh
+    from subscriber_analytics.sources.catalog import TableStore
+
+    source = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, root=tempfile.mkdtemp(prefix="stored-"), database="default")
+    refresh.full_refresh(spark, source, store).collect()
+    for job in (jobs.churn_summary, jobs.revenue_by_plan, jobs.usage_by_device,
+                jobs.customer_360, jobs.top_data_users, jobs.complaint_kpis,
+                jobs.monthly_active_customers, jobs.plan_performance):
+        stored = job(spark, store).drop("load_date").collect()
+        raw = job(spark, source).drop("load_date").collect()
+        assert_same_rows(stored, raw)
