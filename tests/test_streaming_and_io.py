@@ -120,3 +120,32 @@ def test_csv_feeds_load_like_parquet_and_refresh_is_repeatable(spark, data_root)
     silver_rows = store.read("silver_usage").drop("load_date").collect()
     assert_same_rows(silver_rows, silver.silver_usage(
         Layers(spark, source).bronze(USAGE)).drop("load_date").collect())
+
+
+def test_catalog_operations(spark):
+    store = TableStore(spark, root=tempfile.mkdtemp(prefix="cat-"))
+    store.create_database("scratch_db")
+    store.create_database("scratch_db")
+    assert "scratch_db" in [r[0] for r in store.list_databases().collect()]
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    stored = store.overwrite(df, "demo", "scratch_db")
+    assert sorted(map(tuple, stored.collect())) == [(1, "a"), (2, "b")]
+    stored = store.overwrite(df.limit(1), "demo", "scratch_db")
+    assert stored.count() == 1
+    assert "demo" in [r.tableName for r in store.list_tables("scratch_db").collect()]
+    store.drop("demo", "scratch_db")
+    assert "demo" not in [r.tableName for r in store.list_tables("scratch_db").collect()]
+
+
+def test_second_refresh_changes_only_load_date(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, root=tempfile.mkdtemp(prefix="twice-"))
+    refresh.full_refresh(spark, source, store).collect()
+    first = {n: store.read(n).drop("load_date").collect()
+             for n in ("silver_customers", "silver_usage", "silver_complaints")}
+    first_gold = store.read("gold_revenue_analysis", "telecom_gold").drop("load_date").collect()
+    refresh.full_refresh(spark, source, store).collect()
+    for name, rows in first.items():
+        assert_same_rows(store.read(name).drop("load_date").collect(), rows)
+    assert_same_rows(store.read("gold_revenue_analysis", "telecom_gold").drop("load_date")
+                     .collect(), first_gold)
