@@ -86,8 +86,12 @@ class Layers:
 
     @cached_property
     def plans_fit_broadcast(self) -> bool:
-        """Whether the silver plan catalogue is small enough to copy to every executor."""
-        return fits_broadcast(self.plans, gold.PLAN_BROADCAST_ROWS)
+        """Whether the plan catalogue is small enough to copy to every executor.
+
+        The raw feed is counted (reading at most the bound plus one row): cleaning only drops
+        or merges rows, so the silver catalogue is never larger.
+        """
+        return fits_broadcast(self.bronze(PLANS), gold.PLAN_BROADCAST_ROWS)
 
     def hot_customers(self, feed: Feed) -> DataFrame | None:
         """Customers holding at least 0.1% of a fact feed's raw rows, when splitting is on."""
