@@ -7,7 +7,7 @@ from subscriber_analytics.functions.classify import (
     usage_category,
 )
 from subscriber_analytics.functions.dates import (
-    hour_of_day, is_unparseable, month_start, parse_date, parse_session_time,
+    hour_of_day, hours_between, is_unparseable, month_start, parse_date, parse_session_time,
 )
 from subscriber_analytics.functions.numeric import (
     hundredths_parts, hundredths_total, mb_to_gb, nan_to_null, net_revenue, percentage, ratio,
@@ -21,7 +21,7 @@ __all__ = [
     "age_group", "band", "churn_category", "complaint_band", "complaint_severity",
     "customer_status", "customer_usage_segment", "lookup", "network_category",
     "price_category", "priority_score", "recharge_category", "resolution_category",
-    "revenue_category", "service_performance", "usage_category", "hour_of_day",
+    "revenue_category", "service_performance", "usage_category", "hour_of_day", "hours_between",
     "is_unparseable", "month_start", "parse_date", "parse_session_time", "mb_to_gb",
     "nan_to_null", "net_revenue", "percentage", "ratio", "sum_hundredths", "hundredths_parts",
     "hundredths_total", "clean_lower", "clean_title",

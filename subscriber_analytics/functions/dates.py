@@ -35,13 +35,27 @@ def is_unparseable(c: ColumnOrName) -> Column:
 
 
 def parse_session_time(c: ColumnOrName) -> Column:
-    """Timestamp of a 'yyyy-MM-dd HH:mm:ss' text or of a bare date (midnight); else NULL."""
+    """Wall-clock time (no time zone) of a 'yyyy-MM-dd HH:mm:ss' text or of a bare date
+    (midnight); NULL for other shapes and impossible dates.
+
+    Differences between such values are free of daylight-saving jumps, whatever the session
+    time zone.
+    """
     text = col(c)
-    return (F.when(text.rlike(DATE_SPACE_TIME),
-                   F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
-            .when(text.rlike(BARE_DATE),
-                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
-            .cast("timestamp"))
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    zero = F.lit(0)
+    full = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2),
+                                    part(15, 2), part(18, 2))
+    midnight = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), zero, zero, zero)
+    return F.when(text.rlike(DATE_SPACE_TIME), full).when(text.rlike(BARE_DATE), midnight)
+
+
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """(end - start) in hours, as a fraction."""
+    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(3_600_000_000.0)
 
 
 def hour_of_day(c: ColumnOrName) -> Column:

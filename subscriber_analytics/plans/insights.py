@@ -105,11 +105,10 @@ def late_session_report(usage: DataFrame, lag_hours: float = 24.0) -> DataFrame:
              .select("usage_id", fn.parse_session_time("session_date").alias("session_time"))
              .where(F.col("session_time").isNotNull()))
     marked = running_max_before(timed, "usage_id", "session_time", "high_mark")
-    lag = ((F.unix_micros(F.col("high_mark")) - F.unix_micros(F.col("session_time")))
-           / F.lit(3_600_000_000.0))
-    return (marked.withColumn("lag_hours", lag)
-            .where(F.col("lag_hours") > lag_hours)
-            .select("usage_id", "session_time", "high_mark", "lag_hours"))
+    late = (marked.withColumn("lag_hours", fn.hours_between("session_time", "high_mark"))
+            .where(F.col("lag_hours") > lag_hours))
+    return late.select("usage_id", F.col("session_time").cast("timestamp"),
+                       F.col("high_mark").cast("timestamp"), "lag_hours")
 
 
 def churn_features(customers: DataFrame, plans: DataFrame, usage: DataFrame,
