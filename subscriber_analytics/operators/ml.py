@@ -20,15 +20,30 @@ from pyspark.sql import functions as F
 from subscriber_analytics.session import checkpoint_dir
 
 
-def train_and_score(features: DataFrame, key: str, label: str, categorical: Sequence[str],
-                    numeric: Sequence[str], max_iter: int = 100,
-                    reg_param: float = 0.01) -> tuple[DataFrame, float]:
-    """Fit a logistic regression on rows with a label and score every row.
+def holdout_auc(features: DataFrame, key: str, label: str, categorical: Sequence[str],
+                numeric: Sequence[str], holdout_share: float = 0.2, seed: int = 17) -> float:
+    """Area under the ROC curve on labelled rows held out from training.
 
-    Categorical columns are indexed and one-hot encoded (unseen values get their own slot);
-    numeric columns must be free of NULL. Returns (key, score) for all rows and the area
-    under the ROC curve over the labelled rows.
+    Rows are held out by a seeded hash of their key, so the split repeats across runs and
+    partitionings.
     """
+    draw = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1000)) < int(holdout_share * 1000)
+    train = features.where(~draw)
+    test = features.where(draw & F.col(label).isNotNull())
+    fitted = _pipeline(categorical, numeric).fit(_labelled(train, categorical, label))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction",
+                                              labelCol="__label", metricName="areaUnderROC")
+    return evaluator.evaluate(fitted.transform(_labelled(test, categorical, label)))
+
+
+def _labelled(features: DataFrame, categorical: Sequence[str], label: str) -> DataFrame:
+    filled = features.fillna({c: "missing" for c in categorical})
+    return filled.where(F.col(label).isNotNull()).withColumn("__label",
+                                                             F.col(label).cast("double"))
+
+
+def _pipeline(categorical: Sequence[str], numeric: Sequence[str], max_iter: int = 100,
+              reg_param: float = 0.01) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep")
                 for c in categorical]
     encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical],
@@ -38,10 +53,21 @@ def train_and_score(features: DataFrame, key: str, label: str, categorical: Sequ
                                 outputCol="__features")
     model = LogisticRegression(featuresCol="__features", labelCol="__label",
                                maxIter=max_iter, regParam=reg_param, standardization=True)
+    return Pipeline(stages=[*indexers, encoder, assembler, model])
+
+
+def train_and_score(features: DataFrame, key: str, label: str, categorical: Sequence[str],
+                    numeric: Sequence[str], max_iter: int = 100,
+                    reg_param: float = 0.01) -> tuple[DataFrame, float]:
+    """Fit a logistic regression on rows with a label and score every row.
+
+    Categorical columns are indexed and one-hot encoded (unseen values get their own slot);
+    numeric columns must be free of NULL. Returns (key, score) for all rows and the area
+    under the ROC curve over the labelled rows.
+    """
     filled = features.fillna({c: "missing" for c in categorical})
-    labelled = filled.where(F.col(label).isNotNull()).withColumn(
-        "__label", F.col(label).cast("double"))
-    fitted = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(labelled)
+    labelled = _labelled(features, categorical, label)
+    fitted = _pipeline(categorical, numeric, max_iter, reg_param).fit(labelled)
     scored = fitted.transform(filled)
     score = vector_to_array("probability")[1]
     scores = scored.select(key, score.alias("score"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics import functions as fn
 from subscriber_analytics.operators.joins import lookup_join
-from subscriber_analytics.operators.ml import kmeans_clusters, train_and_score
+from subscriber_analytics.operators.ml import holdout_auc, kmeans_clusters, train_and_score
 from subscriber_analytics.operators.ranking import running_max_before
 from subscriber_analytics.operators.sampling import sample_by_key
 from subscriber_analytics.operators.sketches import (
@@ -169,6 +169,11 @@ def churn_propensity_scores(features: DataFrame) -> tuple[DataFrame, float]:
     return scores.select("customer_id", F.col("score").alias("churn_score")), auc
 
 
+def churn_holdout_auc(features: DataFrame) -> float:
+    """ROC AUC of the churn model on a fifth of flagged customers kept out of training."""
+    return holdout_auc(features, "customer_id", "churn_flag", CHURN_CATEGORICAL, CHURN_NUMERIC)
+
+
 def customer_usage_clusters(usage: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Five usage clusters of subscribers by sessions, total gigabytes and mean minutes."""
     per_customer = (usage.where(~F.isnan("data_used_gb"))

@@ -470,16 +470,22 @@ def late_session_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_propensity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Churn likelihood per subscriber; stores tables churn_scores and churn_model_metrics."""
+    """Churn likelihood per subscriber; stores tables churn_scores and churn_model_metrics
+    (ROC AUC over all flagged customers, and on a held-out fifth)."""
     layers = _layers(spark, source_dir)
     features = insights.churn_features(layers.customers, layers.plans, layers.usage,
                                        layers.recharge, layers.complaints,
                                        layers.plans_fit_broadcast)
     scores, auc = insights.churn_propensity_scores(features)
+    held_out = insights.churn_holdout_auc(features)
     store = TableStore(spark)
-    metrics = scores.agg(F.count(F.lit(1)).alias("scored_customers")).select(
-        F.lit("area_under_roc").alias("metric"), F.lit(auc).alias("value"),
-        "scored_customers")
+    counted = scores.agg(F.count(F.lit(1)).alias("scored_customers"))
+    metrics = counted.select(
+        F.explode(F.array(
+            F.struct(F.lit("area_under_roc").alias("metric"), F.lit(auc).alias("value")),
+            F.struct(F.lit("area_under_roc_held_out").alias("metric"),
+                     F.lit(held_out).alias("value")))).alias("m"),
+        "scored_customers").select("m.metric", "m.value", "scored_customers")
     store.overwrite(metrics, "churn_model_metrics")
     return store.overwrite(scores, "churn_scores")
 
