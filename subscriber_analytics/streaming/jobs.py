@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from subscriber_analytics.operators.dedup import dedup_by_key
 from subscriber_analytics.plans import silver
 from subscriber_analytics.plans.layers import Layers
-from subscriber_analytics.plans.refresh import RAW_NETWORK, merge_usage_batch
+from subscriber_analytics.plans.refresh import (
+    RAW_NETWORK, merge_usage_batch, silver_usage_store_rows,
+)
 from subscriber_analytics.session import checkpoint_dir, join_path
 from subscriber_analytics.sources.bucketed import BUCKET, BucketedTable, overwrite_buckets
 from subscriber_analytics.sources.feeds import RECHARGE, USAGE
@@ -52,10 +54,29 @@ def _with_placeholders(view: DataFrame, touched: list[int], spark: SparkSession)
     return view.withColumn(SENTINEL, F.lit(False)).unionByName(placeholders)
 
 
-def _read_view(spark: SparkSession, path: str) -> DataFrame:
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def _read_view(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """The stored view without placeholders, or ``empty`` when no batch has written it yet."""
+    if not _exists(spark, path):
+        return empty
     return spark.read.parquet(path).where(~F.col(SENTINEL)).drop(SENTINEL, BUCKET)
 
 
+def _no_rows(spark: SparkSession, feed) -> DataFrame:
+    return spark.createDataFrame([], feed.schema())
+
+
+def _empty_usage_store(spark: SparkSession) -> DataFrame:
+    return silver_usage_store_rows(_no_rows(spark, USAGE)).withColumn(BUCKET, F.lit(0))
+
+
 def _store_rows(table: BucketedTable, touched: list[int]) -> DataFrame:
     return (table.spark.read.parquet(table.path).where(F.col(BUCKET).isin(touched)))
 
@@ -72,6 +93,8 @@ def usage_stream_ingest(spark: SparkSession, source_dir: str, buckets: int = 16,
 
     run_stream(stream_feed(spark, source_dir, USAGE, max_files_per_trigger), handle,
                join_path(state, "source"))
+    if not table.exists():
+        return _empty_usage_store(spark).drop(BUCKET, RAW_NETWORK)
     return table.read().drop(RAW_NETWORK)
 
 
@@ -101,7 +124,8 @@ def daily_usage_stream(spark: SparkSession, source_dir: str, buckets: int = 16,
 
     run_stream(stream_feed(spark, source_dir, USAGE, max_files_per_trigger), handle,
                join_path(state, "source"))
-    partials = _read_view(spark, view_path)
+    empty = daily_usage_partials(_empty_usage_store(spark)).drop(BUCKET)
+    partials = _read_view(spark, view_path, empty)
     total = F.sum("hundredths") / F.lit(100.0)
     return (partials.groupBy("customer_id", "usage_date")
             .agg(F.sum("sessions").cast("bigint").alias("sessions"),
@@ -141,7 +165,9 @@ def heavy_session_alerts(spark: SparkSession, source_dir: str, threshold_gb: flo
 
     run_stream(stream_feed(spark, source_dir, USAGE, max_files_per_trigger), handle,
                join_path(state, "source"))
-    return _read_view(spark, view_path)
+    empty = spark.createDataFrame([], "usage_id bigint, customer_id bigint, data_used_gb double, "
+                                      "current_plan_id bigint, data_quota_gb double")
+    return _read_view(spark, view_path, empty)
 
 
 # payment feed -----------------------------------------------------------------------------
@@ -184,7 +210,9 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str, buckets: int = 16
 
     run_stream(stream_feed(spark, source_dir, RECHARGE, max_files_per_trigger), handle,
                join_path(state, "source"))
-    partials = _read_view(spark, view_path)
+    empty = spark.createDataFrame([], "recharge_day date, recharges bigint, revenue double, "
+                                      "gross_amount double, cashback double")
+    partials = _read_view(spark, view_path, empty)
     return (partials.groupBy("recharge_day")
             .agg(F.sum("recharges").cast("bigint").alias("recharges"),
                  F.sum("revenue").alias("revenue"),

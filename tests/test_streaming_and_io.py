@@ -149,3 +149,18 @@ def test_second_refresh_changes_only_load_date(spark, data_root):
         assert_same_rows(store.read(name).drop("load_date").collect(), rows)
     assert_same_rows(store.read("gold_revenue_analysis", "telecom_gold").drop("load_date")
                      .collect(), first_gold)
+
+
+def test_streams_over_feeds_without_valid_rows_return_empty_results(spark, data_root):
+    landing = tempfile.mkdtemp(prefix="empty-landing-")
+    raw = read_feed(spark, os.path.join(data_root, "sf0.001"), USAGE)
+    raw.where(F.col("customer_id").isNull()).coalesce(1).write.parquet(
+        os.path.join(landing, "_rows"))
+    part = [f for f in os.listdir(os.path.join(landing, "_rows")) if f.endswith(".parquet")][0]
+    shutil.copy(os.path.join(landing, "_rows", part),
+                os.path.join(landing, "internet_usage.parquet"))
+    for feed in ("customers", "plans"):
+        shutil.copy(os.path.join(data_root, "sf0.001", f"{feed}.parquet"), landing)
+    assert streaming.usage_stream_ingest(spark, landing).count() == 0
+    assert streaming.daily_usage_stream(spark, landing).count() == 0
+    assert streaming.heavy_session_alerts(spark, landing).count() == 0
