@@ -3,6 +3,7 @@
     python -m subscriber_analytics list
     python -m subscriber_analytics JOB SOURCE_DIR [--rows N] [--master local[*]]
     python -m subscriber_analytics JOB --from-tables     (reports over stored silver and gold)
+    python -m subscriber_analytics JOB SOURCE_DIR --explain   (the physical plan)
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default="local[*]", help="Spark master for a new session")
     parser.add_argument("--from-tables", action="store_true",
                         help="read the silver and gold tables stored by full_refresh")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the physical plan instead of the rows")
     args = parser.parse_args(argv)
     if args.job == "list":
         for name in sorted(JOBS):
@@ -31,7 +34,11 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("give a known job name and a source folder (or --from-tables)")
     spark = build_session(master=args.master)
     source = TableStore(spark) if args.from_tables else args.source_dir
-    JOBS[args.job](spark, source).show(args.rows, truncate=False)
+    result = JOBS[args.job](spark, source)
+    if args.explain:
+        result.explain(mode="formatted")
+    else:
+        result.show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":
