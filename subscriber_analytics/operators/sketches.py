@@ -77,6 +77,10 @@ def frequent_items(df: DataFrame, column: str, support: float,
                     (F.col("est") / n).alias("share"), n.alias("n")))
 
 
+# Below this many rows a hot key cannot slow a join noticeably, so no hot-key pass is made.
+SALTING_MIN_ROWS = 5_000_000
+
+
 def hot_keys(df: DataFrame, column: str, share: float = 0.001,
              relative_error: float = 0.1) -> DataFrame:
     """Keys of an integer column holding at least ``share`` of the rows (at most 1/share keys).
@@ -85,3 +89,15 @@ def hot_keys(df: DataFrame, column: str, share: float = 0.001,
     """
     found = frequent_items(df, column, share, relative_error)
     return found.select(F.col("item").alias(column))
+
+
+def hot_keys_if_large(df: DataFrame, column: str, min_rows: int = SALTING_MIN_ROWS,
+                      share: float = 0.001) -> DataFrame | None:
+    """``hot_keys`` for tables of at least ``min_rows`` rows, else None (no salting needed).
+
+    The size test reads at most ``min_rows`` rows' worth of the table, and a stored Parquet
+    table answers it from file metadata.
+    """
+    if df.limit(min_rows).count() < min_rows:
+        return None
+    return hot_keys(df, column, share)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.operators.dedup import dedup_by_key
-from subscriber_analytics.operators.sketches import hot_keys
+from subscriber_analytics.operators.sketches import hot_keys_if_large
 from subscriber_analytics.plans import gold, silver
 from subscriber_analytics.sources.bucketed import BucketedTable
 from subscriber_analytics.sources.catalog import (
@@ -73,8 +73,8 @@ def full_refresh(spark: SparkSession, source_dir: str, store: TableStore | None
                  fmt: str = "parquet", load_time=None, split_hot_keys: bool = True) -> DataFrame:
     """Rebuild bronze, silver and gold in layer order; one row per table written (14 rows).
 
-    With ``split_hot_keys`` the row-level joins of facts to the customer master salt the
-    accounts that hold a large share of a fact (found in one bounded pass over the stored
+    With ``split_hot_keys`` the row-level joins of large facts to the customer master salt
+    the accounts that hold a large share of a fact (found in one bounded pass over the stored
     silver fact), so no single task receives a hot account's rows.
     """
     store = store or TableStore(spark)
@@ -86,7 +86,7 @@ def full_refresh(spark: SparkSession, source_dir: str, store: TableStore | None
     plans = store.read("silver_plans")
     facts = {name: store.read(name) for name in
              ("silver_recharge", "silver_usage", "silver_complaints")}
-    hot = {name: (hot_keys(df, "customer_id") if split_hot_keys else None)
+    hot = {name: (hot_keys_if_large(df, "customer_id") if split_hot_keys else None)
            for name, df in facts.items()}
     store.create_database(GOLD_DATABASE)
     built = {

@@ -90,3 +90,19 @@ def test_reports_over_stored_tables_equal_reports_over_raw_feeds(spark, data_roo
         stored = job(spark, store).drop("load_date").collect()
         raw = job(spark, source).drop("load_date").collect()
         assert_same_rows(stored, raw)
+
+
+def test_salted_gold_joins_equal_plain_gold_joins(layers):
+    from subscriber_analytics.operators.sketches import hot_keys
+    from subscriber_analytics.plans import gold
+
+    hot = hot_keys(layers.usage, "customer_id", share=0.001)
+    assert hot.count() >= 1
+    salted = gold.gold_usage_analysis(layers.usage, layers.customers, layers.plans,
+                                      hot_customers=hot)
+    assert salted.columns == layers.usage_gold.columns
+    assert_same_rows(salted.collect(), layers.usage_gold.collect())
+    hot_r = hot_keys(layers.recharge, "customer_id", share=0.001)
+    salted_r = gold.gold_revenue_analysis(layers.recharge, layers.plans, layers.customers,
+                                          hot_customers=hot_r).drop("load_date")
+    assert_same_rows(salted_r.collect(), layers.revenue.drop("load_date").collect())
