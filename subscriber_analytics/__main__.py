@@ -27,8 +27,10 @@ def main(argv: list[str] | None = None) -> None:
                         help="print the physical plan instead of the rows")
     args = parser.parse_args(argv)
     if args.job == "list":
+        width = max(len(name) for name in JOBS)
         for name in sorted(JOBS):
-            print(name)
+            doc = (JOBS[name].__doc__ or "").strip().splitlines()
+            print(f"{name:<{width}}  {doc[0] if doc else ''}")
         return
     if args.job not in JOBS or not (args.source_dir or args.from_tables):
         parser.error("give a known job name and a source folder (or --from-tables)")

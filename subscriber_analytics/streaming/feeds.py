@@ -16,13 +16,16 @@ from subscriber_analytics.sources.feeds import Feed
 
 
 def stream_feed(spark: SparkSession, source_dir: str, feed: Feed,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the feed's Parquet files in ``source_dir``."""
+                max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """A streaming DataFrame over the feed's files in ``source_dir`` (Parquet, or CSV with a
+    header read with the declared column types)."""
     reader = (spark.readStream.schema(feed.schema())
-              .option("pathGlobFilter", f"{feed.name}*.parquet"))
+              .option("pathGlobFilter", f"{feed.name}*.{fmt}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    if fmt == "csv":
+        return reader.option("header", True).csv(source_dir)
+    return reader.format(fmt).load(source_dir)
 
 
 def stream_locations(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
