@@ -133,24 +133,33 @@ def plan_mismatch_report(usage: DataFrame, recharge: DataFrame, customers: DataF
 def orphan_fact_report(usage: DataFrame, recharge: DataFrame, complaints: DataFrame,
                        customers: DataFrame, plans: DataFrame,
                        plans_broadcast: bool = True) -> DataFrame:
-    """Clean fact rows pointing to unknown customers or unknown plans, five rows."""
+    """Clean fact rows pointing to unknown customers or unknown plans, five rows.
+
+    Fact rows are counted per key first, so the anti-joins see one row per key and a hot
+    account costs one row.
+    """
     known_customers = customers.select("customer_id")
     known_plans = plans.select("plan_id")
     if plans_broadcast:
         known_plans = F.broadcast(known_plans)
 
-    def count_rows(df: DataFrame, fact: str, kind: str, id_col: str) -> DataFrame:
-        return df.agg(_count().alias("rows"), F.countDistinct(id_col).alias("distinct_ids")) \
-                 .select(F.lit(fact).alias("fact"), F.lit(kind).alias("kind"), "rows",
-                         "distinct_ids")
+    def missing(fact: DataFrame, id_col: str, known: DataFrame) -> DataFrame:
+        per_key = fact.groupBy(id_col).agg(_count().alias("__n"))
+        return per_key.join(known, id_col, "left_anti")
+
+    def count_rows(lost: DataFrame, fact: str, kind: str, id_col: str) -> DataFrame:
+        totals = lost.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
+                          F.count(id_col).alias("distinct_ids"))
+        return totals.select(F.lit(fact).alias("fact"), F.lit(kind).alias("kind"), "rows",
+                             "distinct_ids")
 
     parts = []
     for name, fact in (("usage", usage), ("recharge", recharge), ("complaints", complaints)):
-        lost = fact.select("customer_id").join(known_customers, "customer_id", "left_anti")
-        parts.append(count_rows(lost, name, "unknown_customer", "customer_id"))
+        parts.append(count_rows(missing(fact, "customer_id", known_customers), name,
+                                "unknown_customer", "customer_id"))
         if name != "complaints":
-            no_plan = fact.select("plan_id").join(known_plans, "plan_id", "left_anti")
-            parts.append(count_rows(no_plan, name, "unknown_plan", "plan_id"))
+            parts.append(count_rows(missing(fact, "plan_id", known_plans), name,
+                                    "unknown_plan", "plan_id"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
