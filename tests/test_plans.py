@@ -49,3 +49,11 @@ def test_reports_run_without_python_workers(spark, data_root):
 def test_dedup_combines_before_the_shuffle(spark, data_root):
     text = plan_text(Layers(spark, os.path.join(data_root, "sf0.01")).usage)
     assert "partial_min" in text
+
+
+def test_reports_without_customer_columns_never_scan_customers(spark, data_root):
+    source = os.path.join(data_root, "sf0.01")
+    for job in (jobs.revenue_by_channel, jobs.sla_breach_rate_by_type, jobs.monthly_revenue_trend,
+                jobs.revenue_by_plan, jobs.arpu_by_plan_month, jobs.usage_kpis,
+                jobs.complaints_by_type, jobs.preview_rows):
+        assert "customers.parquet" not in plan_text(job(spark, source)), job.__name__
