@@ -75,6 +75,8 @@ JOBS: dict[str, Job] = {
     "revenue_by_recharge_category": layer_jobs.revenue_by_recharge_category,
     "usage_by_plan_network": layer_jobs.usage_by_plan_network,
     "plan_performance": layer_jobs.plan_performance,
+    "churn_by_preferred_channel": layer_jobs.churn_by_preferred_channel,
+    "complaint_reopen_report": layer_jobs.complaint_reopen_report,
     "raw_feed_validation": layer_jobs.raw_feed_validation,
     "null_profile": layer_jobs.null_profile,
     "duplicate_key_report": layer_jobs.duplicate_key_report,

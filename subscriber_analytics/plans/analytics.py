@@ -488,3 +488,32 @@ def plan_performance(plans: DataFrame, customers: DataFrame, recharge: DataFrame
         F.coalesce("paid_revenue", F.lit(0.0)).alias("paid_revenue"),
         F.coalesce("billed_sessions", F.lit(0)).cast("bigint").alias("billed_sessions"),
         F.coalesce("billed_data_gb", F.lit(0.0)).alias("billed_data_gb"))
+
+
+def churn_by_preferred_channel(churn: DataFrame) -> DataFrame:
+    """Customers, churned customers and churn rate per preferred contact channel."""
+    return _churn_rate_by(churn, "preferred_channel")
+
+
+def complaint_reopen_report(raw_complaints: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Per complaint type: tickets, tickets delivered again in a differing version, and the
+    mean growth of resolution days between a reopened ticket's versions.
+
+    Raw rows are first reduced to distinct versions per ticket (exact copies collapse in each
+    task), then to one summary row per ticket, which meets the silver ticket for its type.
+    """
+    valid = raw_complaints.where(F.col("customer_id").isNotNull())
+    versions = valid.groupBy(*valid.columns).agg(_count().alias("__copies"))
+    per_ticket = (versions.groupBy("complaint_id")
+                  .agg(_count().alias("__versions"),
+                       (F.max("resolution_days") - F.min("resolution_days"))
+                       .alias("__extra_days")))
+    typed = complaints.select("complaint_id", "complaint_type").join(per_ticket, "complaint_id")
+    reopened = F.col("__versions") > 1
+    return (typed.groupBy("complaint_type")
+            .agg(_count().alias("tickets"),
+                 F.count_if(reopened).alias("reopened_tickets"),
+                 F.avg(F.when(reopened, F.col("__extra_days"))).alias("avg_extra_days"))
+            .withColumn("reopen_rate", fn.ratio("reopened_tickets", "tickets"))
+            .select("complaint_type", "tickets", "reopened_tickets", "reopen_rate",
+                    "avg_extra_days"))

@@ -375,6 +375,17 @@ def plan_performance(spark: SparkSession, source_dir: str) -> DataFrame:
                                       layers.usage)
 
 
+def churn_by_preferred_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn per preferred contact channel."""
+    return analytics.churn_by_preferred_channel(_layers(spark, source_dir).churn)
+
+
+def complaint_reopen_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets delivered again in a differing version, per complaint type."""
+    layers = _layers(spark, source_dir)
+    return analytics.complaint_reopen_report(layers.raw(COMPLAINTS), layers.complaints)
+
+
 # data quality -----------------------------------------------------------------------------
 def _raw_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     layers = _layers(spark, source_dir)
