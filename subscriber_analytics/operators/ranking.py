@@ -80,3 +80,35 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
 def _small(summary: DataFrame) -> DataFrame:
     """Per-partition summaries hold one row per partition and group: broadcast when small."""
     return bounded_broadcast(summary, DEFAULT_BROADCAST_ROWS)
+
+
+def previous_in_group(df: DataFrame, group: str, order: list[str], value: str, out_col: str,
+                      partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
+    """For each row, ``value`` of the row just before it within ``group`` by ``order``.
+
+    ``order`` must be unique within a group and free of NULL. Rows are range-partitioned by
+    (group, order); inside a partition a window looks one row back. A partition boundary cuts
+    at most one group, so the only value that must cross it is the last row of the previous
+    non-empty partition: a summary of one row per partition carries it.
+    """
+    keys = [F.col(group).asc_nulls_last(), *[F.col(c).asc() for c in order]]
+    ranged = _range_partitioned(df, keys, partitions, checkpoint)
+    position = F.struct(*[F.col(c) for c in order])
+    per_part = ranged.groupBy(_PART).agg(
+        F.max_by(F.col(group), F.struct(F.col(group).isNull(), F.col(group), position))
+        .alias("__last_group"),
+        F.max_by(F.col(value), F.struct(F.col(group).isNull(), F.col(group), position))
+        .alias("__last_value"))
+    earlier = Window.orderBy(_PART)
+    carry = per_part.select(_PART, F.lag("__last_group").over(earlier).alias("__carry_group"),
+                            F.lag("__last_value").over(earlier).alias("__carry_value"))
+    local = Window.partitionBy(_PART, group).orderBy(*[F.col(c) for c in order])
+    with_local = ranged.withColumns({"__prev": F.lag(value).over(local),
+                                     "__rn": F.row_number().over(local)})
+    joined = with_local.join(_small(carry), _PART)
+    from_earlier = F.when((F.col("__rn") == 1)
+                          & F.col(group).eqNullSafe(F.col("__carry_group")),
+                          F.col("__carry_value"))
+    result = joined.withColumn(out_col, F.when(F.col("__rn") > 1, F.col("__prev"))
+                               .otherwise(from_earlier))
+    return result.drop(_PART, "__prev", "__rn", "__carry_group", "__carry_value")

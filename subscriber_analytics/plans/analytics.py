@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics import functions as fn
 from subscriber_analytics.operators.joins import lookup_join, salted_lookup_join
-from subscriber_analytics.operators.ranking import rank_within_groups
+from subscriber_analytics.operators.ranking import previous_in_group, rank_within_groups
 from subscriber_analytics.operators.topk import top_k, top_k_per_group
 from subscriber_analytics.plans.gold import successful_recharges
 
@@ -517,3 +517,23 @@ def complaint_reopen_report(raw_complaints: DataFrame, complaints: DataFrame) ->
             .withColumn("reopen_rate", fn.ratio("reopened_tickets", "tickets"))
             .select("complaint_type", "tickets", "reopened_tickets", "reopen_rate",
                     "avg_extra_days"))
+
+
+def plan_change_flows(recharge: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Subscribers moving between tariff plans, per (from plan, to plan, month of the move).
+
+    A move is a successful recharge whose plan differs from the same subscriber's previous
+    successful recharge (by day, then recharge id; recharges without a day or plan are left
+    out). The previous recharge is found by range-partitioned ordering, so an account with a
+    large share of all payments is spread over many tasks.
+    """
+    paid = (successful_recharges(recharge)
+            .where(F.col("recharge_day").isNotNull() & F.col("plan_id").isNotNull())
+            .select("customer_id", "recharge_day", "recharge_id", "plan_id"))
+    ordered = previous_in_group(paid, "customer_id", ["recharge_day", "recharge_id"],
+                                "plan_id", "from_plan_id", checkpoint=checkpoint)
+    moves = ordered.where(F.col("from_plan_id").isNotNull()
+                          & (F.col("from_plan_id") != F.col("plan_id")))
+    return (moves.groupBy("from_plan_id", F.col("plan_id").alias("to_plan_id"),
+                          fn.month_start("recharge_day").alias("month"))
+            .agg(_count().alias("moves"), F.countDistinct("customer_id").alias("customers")))

@@ -386,6 +386,11 @@ def complaint_reopen_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.complaint_reopen_report(layers.raw(COMPLAINTS), layers.complaints)
 
 
+def plan_change_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves between tariff plans per pair of plans and month."""
+    return analytics.plan_change_flows(_layers(spark, source_dir).recharge)
+
+
 # data quality -----------------------------------------------------------------------------
 def _raw_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     layers = _layers(spark, source_dir)

@@ -190,3 +190,20 @@ def test_salted_lookup_join_equals_the_plain_join(spark):
     assert salted.columns == plain.columns
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()),
                                                                    key=str)
+
+
+def test_previous_in_group_matches_brute_force(spark):
+    from subscriber_analytics.operators.ranking import previous_in_group
+
+    rnd = random.Random(21)
+    rows = []
+    for i in range(5000):
+        g = 1 if i % 2 else rnd.choice([2, 3, 4, None])
+        rows.append((g, i, rnd.randint(1, 5)))
+    df = spark.createDataFrame(rows, "g long, t long, v long")
+    got = {(r.g, r.t): r.p for r in previous_in_group(df, "g", ["t"], "v", "p",
+                                                      partitions=9).collect()}
+    last = {}
+    for g, t, v in sorted(rows, key=lambda r: ((r[0] is None, r[0] or 0), r[1])):
+        assert got[(g, t)] == last.get(g), (g, t)
+        last[g] = v
