@@ -48,6 +48,33 @@ def sum_hundredths(c: ColumnOrName) -> Column:
     return F.when(F.max(F.isnan(c)), F.lit(float("nan"))).otherwise(hundredths / F.lit(100.0))
 
 
+# Exact sums of money: 18 decimals and up to 20 integer digits, enough for any double that
+# carries a currency amount.
+EXACT_DECIMAL = "decimal(38,18)"
+
+
+def decimal_parts(c: ColumnOrName) -> tuple[Column, Column]:
+    """Partial aggregates of an exact sum: (decimal sum of the non-NaN values, any NaN).
+
+    Each double enters as the decimal of its shortest text form, so the total does not depend
+    on the order in which tasks add rows up. Combine partials with ``sum`` and ``max`` and
+    finish with ``decimal_total``.
+    """
+    c = col(c)
+    return (F.sum(F.when(~F.isnan(c), c).cast(EXACT_DECIMAL)), F.max(F.isnan(c)))
+
+
+def decimal_total(decimal_sum: ColumnOrName, has_nan: ColumnOrName) -> Column:
+    """Finish an exact sum as a double (NaN when any value was NaN, NULL over no values)."""
+    return F.when(col(has_nan), F.lit(float("nan"))).otherwise(col(decimal_sum).cast("double"))
+
+
+def exact_sum(c: ColumnOrName) -> Column:
+    """Sum of doubles computed exactly in decimal and rounded once to a double."""
+    total, has_nan = decimal_parts(c)
+    return decimal_total(total, has_nan)
+
+
 def hundredths_parts(c: ColumnOrName) -> tuple[Column, Column]:
     """Partial aggregates of an exact two-decimal sum: (sum of whole hundredths, any NaN).
 

@@ -34,7 +34,7 @@ def customer_360(customers: DataFrame, plans: DataFrame, usage: DataFrame,
         _count().alias("sessions"), fn.sum_hundredths("data_used_gb").alias("total_data_gb"),
         F.max("usage_date").alias("last_usage_date"))
     paid = successful_recharges(recharge).groupBy("customer_id").agg(
-        _count().alias("recharges"), F.sum("net_revenue").alias("net_revenue"),
+        _count().alias("recharges"), fn.exact_sum("net_revenue").alias("net_revenue"),
         F.max("recharge_day").alias("last_recharge_day"))
     tickets = complaints.groupBy("customer_id").agg(_count().alias("complaints"))
     df = lookup_join(customers.select("customer_id", "plan_id", "customer_status"), plans,
@@ -67,7 +67,7 @@ def arpu_by_plan_month(revenue: DataFrame) -> DataFrame:
     """Net revenue per paying subscriber, per plan name and month."""
     return (revenue.where(F.col("recharge_day").isNotNull())
             .groupBy("plan_name", fn.month_start("recharge_day").alias("month"))
-            .agg(F.sum("net_revenue").alias("revenue"),
+            .agg(fn.exact_sum("net_revenue").alias("revenue"),
                  F.countDistinct("customer_id").alias("paying_customers"))
             .withColumn("arpu", F.col("revenue") / F.col("paying_customers")))
 
@@ -76,7 +76,7 @@ def revenue_rollup_plan_type_month(revenue: DataFrame) -> DataFrame:
     """Net revenue by plan type and month, with plan-type subtotals and a grand total."""
     rolled = (revenue.withColumn("month", fn.month_start("recharge_day"))
               .rollup("plan_type", "month")
-              .agg(F.grouping_id().alias("gid"), F.sum("net_revenue").alias("revenue"),
+              .agg(F.grouping_id().alias("gid"), fn.exact_sum("net_revenue").alias("revenue"),
                    _count().alias("recharges")))
     level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2)
     return rolled.select(level.cast("int").alias("level"), "plan_type", "month", "revenue",
@@ -86,7 +86,7 @@ def revenue_rollup_plan_type_month(revenue: DataFrame) -> DataFrame:
 def revenue_cube_channel_plan_type(revenue: DataFrame) -> DataFrame:
     """Net revenue for every combination of channel and plan type, with all subtotals."""
     cubed = (revenue.cube("channel", "plan_type")
-             .agg(F.grouping_id().alias("gid"), F.sum("net_revenue").alias("revenue"),
+             .agg(F.grouping_id().alias("gid"), fn.exact_sum("net_revenue").alias("revenue"),
                   _count().alias("recharges")))
     label = fn.lookup("gid", {0: "both", 1: "channel", 2: "plan_type"}, "total")
     return cubed.select(label.alias("grouping"), "channel", "plan_type", "revenue",
@@ -172,7 +172,7 @@ def top_revenue_customers(recharge: DataFrame, customers: DataFrame, k: int = 10
     Revenue is summed per customer first; names are attached to the k winners only.
     """
     per_customer = (successful_recharges(recharge).groupBy("customer_id")
-                    .agg(F.sum("net_revenue").alias("revenue"), _count().alias("recharges")))
+                    .agg(fn.exact_sum("net_revenue").alias("revenue"), _count().alias("recharges")))
     best = top_k(per_customer, "revenue", k, ties=["customer_id"])
     named = lookup_join(best, customers, "customer_id", ["first_name", "last_name"])
     return (named.select("customer_id", "first_name", "last_name", "revenue", "recharges")
@@ -208,26 +208,29 @@ def customer_data_rank_in_plan(usage: DataFrame, customers: DataFrame,
 
 
 def _monthly_revenue(revenue: DataFrame) -> DataFrame:
+    total, has_nan = fn.decimal_parts("net_revenue")
     return (revenue.where(F.col("recharge_day").isNotNull())
             .groupBy(fn.month_start("recharge_day").alias("month"))
-            .agg(F.sum("net_revenue").alias("revenue")))
+            .agg(total.alias("__exact"), has_nan.alias("__nan"))
+            .withColumn("revenue", fn.decimal_total("__exact", "__nan")))
 
 
 def cumulative_monthly_revenue(revenue: DataFrame) -> DataFrame:
     """Net revenue per month with the running total from the first month.
 
-    The running sum runs over the monthly totals, one row per month present, so the window
-    holds only as many rows as there are months.
+    The running sum runs over the exact monthly totals, one row per month present, so the
+    window holds only as many rows as there are months.
     """
     monthly = _monthly_revenue(revenue)
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (monthly.withColumn("cumulative_revenue", F.sum("revenue").over(w))
+    running = fn.decimal_total(F.sum("__exact").over(w), F.max("__nan").over(w))
+    return (monthly.select("month", "revenue", running.alias("cumulative_revenue"))
             .orderBy("month"))
 
 
 def revenue_month_over_month(revenue: DataFrame) -> DataFrame:
     """Monthly net revenue against the immediately preceding calendar month."""
-    monthly = _monthly_revenue(revenue)
+    monthly = _monthly_revenue(revenue).select("month", "revenue")
     previous = monthly.select(F.add_months("month", 1).alias("month"),
                               F.col("revenue").alias("previous_revenue"))
     joined = monthly.join(previous, "month", "left")
@@ -306,7 +309,7 @@ def usage_by_hour_of_day(usage: DataFrame) -> DataFrame:
 def revenue_by_device_type(revenue: DataFrame) -> DataFrame:
     """Net revenue and paying subscribers per device type."""
     return (revenue.groupBy("device_type")
-            .agg(F.sum("net_revenue").alias("revenue"),
+            .agg(fn.exact_sum("net_revenue").alias("revenue"),
                  F.countDistinct("customer_id").alias("paying_customers")))
 
 
@@ -386,7 +389,7 @@ def inactive_paying_customers(customers: DataFrame, recharge: DataFrame) -> Data
     """Subscribers marked inactive or churned who still made successful payments."""
     flagged = customers.where((F.col("is_active") == F.lit(False)) | (F.col("churn_flag") == 1))
     paid = (successful_recharges(recharge).groupBy("customer_id")
-            .agg(_count().alias("payments"), F.sum("net_revenue").alias("revenue"),
+            .agg(_count().alias("payments"), fn.exact_sum("net_revenue").alias("revenue"),
                  F.max("recharge_day").alias("last_recharge_day")))
     return (flagged.select("customer_id", "is_active", "churn_flag").join(paid, "customer_id")
             .select("customer_id", "is_active", "churn_flag", "payments", "revenue",
@@ -401,8 +404,8 @@ def churn_by_device_type(churn: DataFrame) -> DataFrame:
 def revenue_by_recharge_category(recharge: DataFrame) -> DataFrame:
     """Successful recharges, net revenue and gross amount per gross-amount band."""
     return (successful_recharges(recharge).groupBy("recharge_category")
-            .agg(_count().alias("recharges"), F.sum("net_revenue").alias("revenue"),
-                 F.sum("amount").alias("gross_amount")))
+            .agg(_count().alias("recharges"), fn.exact_sum("net_revenue").alias("revenue"),
+                 fn.exact_sum("amount").alias("gross_amount")))
 
 
 def usage_by_plan_network(usage: DataFrame, plans: DataFrame,
@@ -455,11 +458,12 @@ def top_data_users(usage: DataFrame, customers: DataFrame, k: int = 10) -> DataF
 
 def revenue_by_device_type_from_facts(recharge: DataFrame, customers: DataFrame) -> DataFrame:
     """Net revenue and paying subscribers per device type, summed per customer first."""
+    total, has_nan = fn.decimal_parts("net_revenue")
     per_customer = (successful_recharges(recharge).groupBy("customer_id")
-                    .agg(F.sum("net_revenue").alias("revenue")))
+                    .agg(total.alias("__exact"), has_nan.alias("__nan")))
     labelled = lookup_join(per_customer, customers, "customer_id", ["device_type"])
     return (labelled.groupBy("device_type")
-            .agg(F.sum("revenue").alias("revenue"),
+            .agg(fn.decimal_total(F.sum("__exact"), F.max("__nan")).alias("revenue"),
                  _count().alias("paying_customers")))
 
 
@@ -472,7 +476,7 @@ def plan_performance(plans: DataFrame, customers: DataFrame, recharge: DataFrame
     subscribers = customers.groupBy("plan_id").agg(_count().alias("current_customers"),
                                                    F.sum("churn_flag").alias("churned_customers"))
     paid = (successful_recharges(recharge).groupBy("plan_id")
-            .agg(_count().alias("paid_recharges"), F.sum("net_revenue").alias("paid_revenue")))
+            .agg(_count().alias("paid_recharges"), fn.exact_sum("net_revenue").alias("paid_revenue")))
     billed = usage.groupBy("plan_id").agg(_count().alias("billed_sessions"),
                                           fn.sum_hundredths("data_used_gb").alias("billed_data_gb"))
     base = plans.select("plan_id", "plan_name", "plan_type", "monthly_price", "price_category",

@@ -38,12 +38,12 @@ def churn_by_plan(churn: DataFrame) -> DataFrame:
 
 def total_revenue(revenue: DataFrame) -> DataFrame:
     """One row: the sum of net revenue over successful recharges."""
-    return revenue.agg(F.sum("net_revenue").alias("total_revenue"))
+    return revenue.agg(fn.exact_sum("net_revenue").alias("total_revenue"))
 
 
 def revenue_by_plan(revenue: DataFrame) -> DataFrame:
     """Net revenue per plan name paid for, largest first."""
-    grouped = revenue.groupBy("plan_name").agg(F.sum("net_revenue").alias("revenue"))
+    grouped = revenue.groupBy("plan_name").agg(fn.exact_sum("net_revenue").alias("revenue"))
     return sort_desc(grouped, "revenue", ties=["plan_name"])
 
 
@@ -78,7 +78,7 @@ def executive_kpis(churn: DataFrame, revenue: DataFrame, usage: DataFrame,
         churn.agg(F.count(F.lit(1)).alias("total_customers"), null_double.alias("total_revenue"),
                   null_double.alias("total_data_gb"), null_long.alias("total_complaints")),
         revenue.agg(null_long.alias("total_customers"),
-                    F.sum("net_revenue").alias("total_revenue"),
+                    fn.exact_sum("net_revenue").alias("total_revenue"),
                     null_double.alias("total_data_gb"), null_long.alias("total_complaints")),
         usage.agg(null_long.alias("total_customers"), null_double.alias("total_revenue"),
                   fn.sum_hundredths("data_used_gb").alias("total_data_gb"),
@@ -95,14 +95,14 @@ def executive_kpis(churn: DataFrame, revenue: DataFrame, usage: DataFrame,
 
 def revenue_by_channel(revenue: DataFrame) -> DataFrame:
     """Net revenue per payment channel of the recharge."""
-    return revenue.groupBy("channel").agg(F.sum("net_revenue").alias("revenue"))
+    return revenue.groupBy("channel").agg(fn.exact_sum("net_revenue").alias("revenue"))
 
 
 def monthly_revenue_trend(revenue: DataFrame) -> DataFrame:
     """Net revenue and recharges per calendar month of payment, oldest first."""
     return (revenue.where(F.col("recharge_day").isNotNull())
             .groupBy(fn.month_start("recharge_day").alias("month"))
-            .agg(F.sum("net_revenue").alias("revenue"),
+            .agg(fn.exact_sum("net_revenue").alias("revenue"),
                  F.count(F.lit(1)).alias("recharges"))
             .orderBy("month"))
 

@@ -10,7 +10,7 @@ LEFT JOIN silver_plans p ON c.plan_id = p.plan_id
 LEFT JOIN (SELECT customer_id, count(*) AS sessions, (CASE WHEN bool_or(isnan(data_used_gb)) THEN CAST('nan' AS DOUBLE) ELSE sum(CAST(round(CASE WHEN isnan(data_used_gb) THEN 0 ELSE data_used_gb END * 100) AS BIGINT)) / 100.0 END) AS total_data_gb,
   max(usage_date) AS last_usage_date FROM silver_usage GROUP BY customer_id) u
   ON c.customer_id = u.customer_id
-LEFT JOIN (SELECT customer_id, count(*) AS recharges, sum(net_revenue) AS net_revenue,
+LEFT JOIN (SELECT customer_id, count(*) AS recharges, (CASE WHEN bool_or(isnan(net_revenue)) THEN CAST('nan' AS DOUBLE) ELSE CAST(sum(CAST(CAST(CASE WHEN isnan(net_revenue) THEN NULL ELSE net_revenue END AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) END) AS net_revenue,
   max(recharge_day) AS last_recharge_day FROM gold_revenue GROUP BY customer_id) r
   ON c.customer_id = r.customer_id
 LEFT JOIN (SELECT customer_id, count(*) AS complaints FROM silver_complaints

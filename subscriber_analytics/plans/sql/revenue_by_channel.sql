@@ -1,2 +1,2 @@
 -- revenue_by_channel: appended to layers.sql
-SELECT channel, sum(net_revenue) AS revenue FROM gold_revenue GROUP BY channel
+SELECT channel, (CASE WHEN bool_or(isnan(net_revenue)) THEN CAST('nan' AS DOUBLE) ELSE CAST(sum(CAST(CAST(CASE WHEN isnan(net_revenue) THEN NULL ELSE net_revenue END AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) END) AS revenue FROM gold_revenue GROUP BY channel

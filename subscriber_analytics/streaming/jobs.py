@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscriber_analytics import functions as fn
 from subscriber_analytics.operators.dedup import dedup_by_key
 from subscriber_analytics.plans import silver
 from subscriber_analytics.plans.layers import Layers
@@ -33,6 +34,8 @@ from subscriber_analytics.sources.feeds import RECHARGE, USAGE
 from subscriber_analytics.streaming.feeds import stream_feed, stream_locations
 
 SENTINEL = "is_placeholder"
+# Money columns summed per day by the revenue stream, exactly.
+MONEY = ("net_revenue", "amount", "cashback")
 RAW_ROW = "raw_row"
 
 
@@ -201,21 +204,22 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str, buckets: int = 16
             return
         paid = _store_rows(table, touched).where(
             (F.col("status") == "SUCCESS") & F.col("recharge_day").isNotNull())
+        sums = []
+        for column in MONEY:
+            total, has_nan = fn.decimal_parts(column)
+            sums += [total.alias(f"{column}__exact"), has_nan.alias(f"{column}__nan")]
         partials = (paid.groupBy(BUCKET, "recharge_day")
-                    .agg(F.count(F.lit(1)).alias("recharges"),
-                         F.sum("net_revenue").alias("revenue"),
-                         F.sum("amount").alias("gross_amount"),
-                         F.sum("cashback").alias("cashback")))
+                    .agg(F.count(F.lit(1)).alias("recharges"), *sums))
         overwrite_buckets(_with_placeholders(partials, touched, spark), view_path)
 
     run_stream(stream_feed(spark, source_dir, RECHARGE, max_files_per_trigger), handle,
                join_path(state, "source"))
-    empty = spark.createDataFrame([], "recharge_day date, recharges bigint, revenue double, "
-                                      "gross_amount double, cashback double")
+    empty = spark.createDataFrame([], "recharge_day date, recharges bigint, " + ", ".join(
+        f"{c}__exact decimal(38,18), {c}__nan boolean" for c in MONEY))
     partials = _read_view(spark, view_path, empty)
+    names = {"net_revenue": "revenue", "amount": "gross_amount", "cashback": "cashback"}
     return (partials.groupBy("recharge_day")
             .agg(F.sum("recharges").cast("bigint").alias("recharges"),
-                 F.sum("revenue").alias("revenue"),
-                 F.sum("gross_amount").alias("gross_amount"),
-                 F.sum("cashback").alias("cashback")))
+                 *[fn.decimal_total(F.sum(f"{c}__exact"), F.max(f"{c}__nan")).alias(names[c])
+                   for c in MONEY]))
 

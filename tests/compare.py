@@ -56,8 +56,9 @@ def values_equal(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
     return na == nb
 
 
-def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
-    """Same multiset of rows (or same sequence when ordered), floats compared closely."""
+def assert_same_rows(spark_rows, duck_rows, ordered: bool = False, exact: bool = False):
+    """Same multiset of rows (or same sequence when ordered); floats compared closely, or
+    bit for bit when ``exact``."""
     left = [tuple(r) for r in spark_rows]
     right = [tuple(r) for r in duck_rows]
     assert len(left) == len(right), f"row counts differ: {len(left)} vs {len(right)}"
@@ -67,4 +68,5 @@ def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
     for i, (a, b) in enumerate(zip(left, right)):
         assert len(a) == len(b), f"row {i} widths differ"
         for j, (x, y) in enumerate(zip(a, b)):
-            assert values_equal(x, y), f"row {i} col {j}: {x!r} != {y!r}\n{a}\n{b}"
+            ok = values_equal(x, y, rel=0.0, abs_tol=0.0) if exact else values_equal(x, y)
+            assert ok, f"row {i} col {j}: {x!r} != {y!r}\n{a}\n{b}"

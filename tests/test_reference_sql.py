@@ -1,4 +1,8 @@
-"""Each job with reference SQL returns the same rows as DuckDB over the same raw tables."""
+"""Each job with reference SQL returns the same rows as DuckDB over the same raw tables.
+
+Values must agree bit for bit: sums are exact (decimal or whole hundredths), so neither
+engine's order of addition shows in the results.
+"""
 
 import os
 
@@ -22,7 +26,7 @@ def test_matches_reference_sql(spark, data_root, scale, name):
     got = result.collect()
     cols, expected = duckdb_rows(source, reference_sql(name))
     assert result.columns == cols
-    assert_same_rows(got, expected, ordered=name in ORDERED)
+    assert_same_rows(got, expected, ordered=name in ORDERED, exact=True)
     if name in SORTED_BY_MEASURE:
         i = SORTED_BY_MEASURE[name]
         measures = [r[i] for r in got]
