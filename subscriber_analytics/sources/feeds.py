@@ -122,9 +122,10 @@ def read_feed(spark: SparkSession, source_dir: str, feed: Feed | str,
         df = csv_scan(spark, path, _csv_schema(spark, feed, path))
     else:
         df = spark.read.format(fmt).load(path)
-    missing = [c for c in (feed.key, feed.required) if c not in df.columns]
+    missing = [c for c in feed.column_names if c not in df.columns]
     if missing:
-        raise ValueError(f"feed {feed.name} lacks required columns {missing}")
+        raise ValueError(f"feed {feed.name} at {path} lacks declared columns {missing}; "
+                         f"the cleaning rules and joins need every one of them")
     declared = dict(feed.columns)
     current = dict((f.name, f.dataType) for f in df.schema.fields)
     casts = {c: df[c].cast(_TYPES[t]) for c, t in declared.items()

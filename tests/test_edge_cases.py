@@ -213,3 +213,16 @@ def test_sql_over_layer_views_matches_the_dataframe_report(spark, data_root):
                         "FROM gold_revenue_analysis GROUP BY plan_name").collect()
     by_df = reports.revenue_by_plan(layers.revenue).collect()
     assert sorted(map(tuple, by_sql), key=str) == sorted(map(tuple, by_df), key=str)
+
+
+def test_a_feed_without_a_declared_column_is_rejected_clearly(spark):
+    import os
+    import tempfile
+
+    from subscriber_analytics.sources.feeds import read_feed
+
+    folder = tempfile.mkdtemp(prefix="feed-")
+    spark.createDataFrame([(1, 2)], "usage_id long, customer_id long").write.parquet(
+        os.path.join(folder, "internet_usage.parquet"))
+    with pytest.raises(ValueError, match="plan_id"):
+        read_feed(spark, folder, USAGE)
