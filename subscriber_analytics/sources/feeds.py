@@ -113,8 +113,9 @@ def read_feed(spark: SparkSession, source_dir: str, feed: Feed | str,
               fmt: str = "parquet") -> DataFrame:
     """Read one raw feed untouched: every row, every column, declared types.
 
-    Known columns that arrive with another type are cast to the declared one; unknown extra
-    columns pass through unchanged and in place.
+    Known columns that arrive with another type are cast to the declared one (a value that
+    does not convert becomes NULL, for the quality reports to count); unknown extra columns
+    pass through unchanged and in place.
     """
     feed = FEEDS_BY_NAME[feed] if isinstance(feed, str) else feed
     path = feed.path(source_dir, fmt)
@@ -128,6 +129,6 @@ def read_feed(spark: SparkSession, source_dir: str, feed: Feed | str,
                          f"the cleaning rules and joins need every one of them")
     declared = dict(feed.columns)
     current = dict((f.name, f.dataType) for f in df.schema.fields)
-    casts = {c: df[c].cast(_TYPES[t]) for c, t in declared.items()
+    casts = {c: df[c].try_cast(_TYPES[t]) for c, t in declared.items()
              if c in current and current[c] != _TYPES[t]}
     return df.withColumns(casts) if casts else df
