@@ -78,16 +78,21 @@ def train_and_score(features: DataFrame, key: str, label: str, categorical: Sequ
 
 
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Scale columns to mean 0 and population standard deviation 1 (constant columns to 0)."""
+    """Scale columns to mean 0 and population standard deviation 1 (constant columns to 0).
+
+    All means and deviations come from one aggregate pass; its single row (two numbers per
+    column) is the only thing brought to the driver.
+    """
     stats = df.agg(*[F.avg(c).alias(f"{c}__mean") for c in columns],
-                   *[F.stddev_pop(c).alias(f"{c}__std") for c in columns])
-    out = df
+                   *[F.stddev_pop(c).alias(f"{c}__std") for c in columns]).first()
+    scaled = {}
     for c in columns:
-        mean = stats.select(f"{c}__mean").scalar()
-        std = stats.select(f"{c}__std").scalar()
-        scaled = F.when(std > 0, (F.col(c) - mean) / std).otherwise(F.lit(0.0))
-        out = out.withColumn(f"{c}__z", scaled)
-    return out
+        mean, std = stats[f"{c}__mean"], stats[f"{c}__std"]
+        if mean is None or not std:
+            scaled[f"{c}__z"] = F.lit(0.0)
+        else:
+            scaled[f"{c}__z"] = (F.col(c) - F.lit(mean)) / F.lit(std)
+    return df.withColumns(scaled)
 
 
 def _assign(df: DataFrame, zcols: Sequence[str], centers: list[list[float]]) -> DataFrame:
@@ -110,10 +115,9 @@ def kmeans_clusters(df: DataFrame, columns: Sequence[str], k: int = 5, seed: int
     the cluster of its nearest center. An empty cluster is re-seeded with the row farthest
     from its own center.
     """
-    z = standardize(df, columns)
-    zcols = [f"{c}__z" for c in columns]
     checkpoint_dir(df.sparkSession)
-    z = z.checkpoint(eager=True)
+    z = standardize(df.checkpoint(eager=True), columns)
+    zcols = [f"{c}__z" for c in columns]
     assembled = VectorAssembler(inputCols=zcols, outputCol="__features").transform(z)
     model = KMeans(k=k, seed=seed, featuresCol="__features", maxIter=100, tol=0.0).fit(assembled)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
