@@ -16,6 +16,7 @@ from subscriber_analytics.operators.joins import lookup_join, salted_lookup_join
 from subscriber_analytics.operators.ranking import previous_in_group, rank_within_groups
 from subscriber_analytics.operators.topk import top_k, top_k_per_group
 from subscriber_analytics.plans.gold import successful_recharges
+from subscriber_analytics.session import checkpoint_dir
 
 
 def _count() -> F.Column:
@@ -322,24 +323,33 @@ def shared_email_customers(customers: DataFrame) -> DataFrame:
             .where(F.col("customers") >= 2))
 
 
-def churned_with_recent_usage(customers: DataFrame, usage: DataFrame,
-                              window_days: int = 30) -> DataFrame:
+def churned_with_recent_usage(customers: DataFrame, usage: DataFrame, window_days: int = 30,
+                              checkpoint: bool = True) -> DataFrame:
     """Churned subscribers who still had sessions in the last ``window_days`` of the data.
 
-    The last day of the data is a scalar subquery, evaluated once.
+    Sessions are first summed per customer and day (checkpointed), so finding the last day
+    of the data and summing the recent days both read that small table, not the sessions.
     """
-    last_day = usage.agg(F.max("usage_date")).scalar()
+    hundredths, has_nan = fn.hundredths_parts("data_used_gb")
+    daily = (usage.where(F.col("usage_date").isNotNull())
+             .groupBy("customer_id", "usage_date")
+             .agg(_count().alias("__n"), hundredths.alias("__h"), has_nan.alias("__nan")))
+    if checkpoint:
+        checkpoint_dir(usage.sparkSession)
+        daily = daily.checkpoint(eager=True)
+    last_day = daily.agg(F.max("usage_date")).scalar()
     recent = F.col("usage_date") > F.date_sub(last_day, window_days)
-    per_customer = (usage.where(F.col("usage_date").isNotNull())
-                    .groupBy("customer_id")
-                    .agg(F.count_if(recent).alias("recent_sessions"),
-                         fn.sum_hundredths(F.when(recent, F.col("data_used_gb")))
+    per_customer = (daily.groupBy("customer_id")
+                    .agg(F.sum(F.when(recent, F.col("__n"))).alias("recent_sessions"),
+                         fn.hundredths_total(F.sum(F.when(recent, F.col("__h"))),
+                                             F.max(F.when(recent, F.col("__nan"))))
                          .alias("recent_data_gb"),
                          F.max("usage_date").alias("last_usage_date"))
                     .where(F.col("recent_sessions") > 0))
     churned = customers.where(F.col("churn_flag") == 1).select("customer_id")
     return per_customer.join(churned, "customer_id").select(
-        "customer_id", "recent_sessions", "recent_data_gb", "last_usage_date")
+        "customer_id", F.col("recent_sessions").cast("bigint"), "recent_data_gb",
+        "last_usage_date")
 
 
 def quota_overage_by_month(usage: DataFrame, customers: DataFrame, plans: DataFrame,

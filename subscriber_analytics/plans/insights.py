@@ -134,7 +134,7 @@ def churn_features(customers: DataFrame, plans: DataFrame, usage: DataFrame,
     df = lookup_join(df, sessions, "customer_id")
     df = lookup_join(df, paid, "customer_id")
     df = lookup_join(df, tickets, "customer_id")
-    end = F.date_add(usage.agg(F.max("usage_date")).scalar(), 1)
+    end = F.date_add(sessions.agg(F.max("last_usage")).scalar(), 1)
     return df.select(
         "customer_id", "churn_flag",
         fn.age_group("age").alias("age_band"),
