@@ -206,13 +206,15 @@ def test_sum_hundredths_is_exact_and_propagates_nan(spark):
 def test_sql_over_layer_views_matches_the_dataframe_report(spark, data_root):
     import os
 
+    from compare import assert_same_rows
+
     from subscriber_analytics.plans.layers import Layers
 
     layers = Layers(spark, os.path.join(data_root, "sf0.001"))
     by_sql = layers.sql("SELECT plan_name, SUM(net_revenue) AS revenue "
                         "FROM gold_revenue_analysis GROUP BY plan_name").collect()
     by_df = reports.revenue_by_plan(layers.revenue).collect()
-    assert sorted(map(tuple, by_sql), key=str) == sorted(map(tuple, by_df), key=str)
+    assert_same_rows(by_sql, by_df)
 
 
 def test_a_feed_without_a_declared_column_is_rejected_clearly(spark):
