@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from subscriber_analytics import functions as fn
@@ -40,12 +41,19 @@ RAW_ROW = "raw_row"
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None],
-               checkpoint: str) -> None:
-    """Process everything available now, one micro-batch at a time, then stop."""
-    query = (stream.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+               checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Run ``handle`` on each micro-batch.
+
+    Without ``every`` everything available now is processed and the call returns when done;
+    with an interval such as ``"1 minute"`` the query keeps running on that trigger and its
+    handle is returned for the caller to monitor and stop.
+    """
+    writer = (stream.writeStream.foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def _with_placeholders(view: DataFrame, touched: list[int], spark: SparkSession) -> DataFrame:
@@ -101,6 +109,24 @@ def usage_stream_ingest(spark: SparkSession, source_dir: str, buckets: int = 16,
     return table.read().drop(RAW_NETWORK)
 
 
+def start_usage_ingest(spark: SparkSession, source_dir: str, every: str = "1 minute",
+                       buckets: int = 16,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep silver usage current continuously: new session files are merged every ``every``.
+
+    Shares its table and progress with ``usage_stream_ingest`` for the same source, so the
+    two can take turns; read the table with ``usage_stream_ingest`` or ``BucketedTable``.
+    """
+    table_path, state = stream_locations(spark, "usage_stream_ingest", source_dir)
+    table = BucketedTable(spark, join_path(table_path, "silver_usage"), USAGE.key, buckets)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_usage_batch(table, batch)
+
+    return run_stream(stream_feed(spark, source_dir, USAGE, max_files_per_trigger), handle,
+                      join_path(state, "source"), every)
+
+
 def daily_usage_partials(rows: DataFrame) -> DataFrame:
     """Per bucket, customer and day: sessions, exact gigabytes (hundredths), NaN flag, minutes."""
     gb = F.col("data_used_gb")

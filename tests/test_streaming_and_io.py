@@ -164,3 +164,22 @@ def test_streams_over_feeds_without_valid_rows_return_empty_results(spark, data_
     assert streaming.usage_stream_ingest(spark, landing).count() == 0
     assert streaming.daily_usage_stream(spark, landing).count() == 0
     assert streaming.heavy_session_alerts(spark, landing).count() == 0
+
+
+def test_continuous_ingest_picks_up_new_files(spark, data_root):
+    import time
+
+    source = os.path.join(data_root, "sf0.001")
+    landing = tempfile.mkdtemp(prefix="continuous-")
+    files = _split_feed(spark, source, USAGE, tempfile.mkdtemp(prefix="split-"), 2)
+    shutil.copy(files[0][0], os.path.join(landing, files[0][1]))
+    query = streaming.start_usage_ingest(spark, landing, every="1 second", buckets=4)
+    try:
+        query.processAllAvailable()
+        shutil.copy(files[1][0], os.path.join(landing, files[1][1]))
+        time.sleep(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = streaming.usage_stream_ingest(spark, landing, buckets=4).select(*USAGE_COLS)
+    assert_same_rows(got.collect(), _expected_usage(spark, source))
