@@ -207,3 +207,35 @@ def test_previous_in_group_matches_brute_force(spark):
     for g, t, v in sorted(rows, key=lambda r: ((r[0] is None, r[0] or 0), r[1])):
         assert got[(g, t)] == last.get(g), (g, t)
         last[g] = v
+
+
+def test_hot_keys_survive_dedup_and_salted_join(spark):
+    from subscriber_analytics.operators.joins import lookup_join, salted_lookup_join
+    from subscriber_analytics.operators.sketches import hot_keys
+
+    rnd = random.Random(31)
+    rows = []
+    for i in range(9000):
+        if i % 3 == 0:
+            key = 42
+        elif i % 3 == 1 and i % 2 == 0:
+            key = None
+        else:
+            key = rnd.randint(1, 2000)
+        rows.append((key, i % 7, float(rnd.randint(0, 50)), f"r{i % 11}"))
+    df = spark.createDataFrame(rows, "k long, a long, v double, s string").repartition(7)
+    kept = {r.k: (r.a, r.v, r.s) for r in dedup_by_key(df, "k").collect()}
+    best = {}
+    for k, a, v, s in rows:
+        cand = (a, v, s)
+        if k not in best or cand < best[k]:
+            best[k] = cand
+    assert kept == best
+    dim = spark.createDataFrame([(k, f"name{k}") for k in range(1, 2001)] + [(42, "hot")],
+                                "k long, name string")
+    hot = hot_keys(df, "k", share=0.01)
+    assert [r.k for r in hot.collect()] == [42]
+    salted = salted_lookup_join(df, dim, "k", ["name"], hot, salt_buckets=16)
+    plain = lookup_join(df, dim, "k", ["name"])
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()),
+                                                                   key=str)
