@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings that suit the jobs at any size; applied only when building a new session.
@@ -82,24 +79,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the checkpoint directory for one run of a job."""
-    return join_path(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def join_path(root: str, *parts: str) -> str:
     """Join path segments for local paths and URIs alike."""
     root = root.rstrip("/")
     return "/".join([root, *[p.strip("/") for p in parts]])
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a `file:` URI or plain path, else None."""
-    if path.startswith("file:"):
-        rest = path[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return rest
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
