@@ -10,7 +10,7 @@ from subscriber_analytics.functions.dates import (
     hour_of_day, hours_between, is_unparseable, month_start, parse_date, parse_session_time,
 )
 from subscriber_analytics.functions.numeric import (
-    decimal_parts, decimal_total, exact_sum, hundredths_parts, hundredths_total, mb_to_gb, nan_to_null, net_revenue, percentage, ratio,
+    decimal_parts, decimal_total, exact_sum, hundredths_parts, hundredths_total, mb_to_gb, net_revenue, percentage, ratio,
     sum_hundredths,
 )
 from subscriber_analytics.functions.text import (
@@ -23,7 +23,7 @@ __all__ = [
     "price_category", "priority_score", "recharge_category", "resolution_category",
     "revenue_category", "service_performance", "usage_category", "hour_of_day", "hours_between",
     "is_unparseable", "month_start", "parse_date", "parse_session_time", "mb_to_gb",
-    "nan_to_null", "net_revenue", "percentage", "ratio", "sum_hundredths", "hundredths_parts", "decimal_parts", "decimal_total", "exact_sum",
+    "net_revenue", "percentage", "ratio", "sum_hundredths", "hundredths_parts", "decimal_parts", "decimal_total", "exact_sum",
     "hundredths_total", "clean_lower", "clean_title",
     "clean_upper", "text_shape", "words",
 ]

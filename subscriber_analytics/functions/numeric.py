@@ -88,9 +88,3 @@ def hundredths_parts(c: ColumnOrName) -> tuple[Column, Column]:
 def hundredths_total(hundredths: ColumnOrName, has_nan: ColumnOrName) -> Column:
     """Finish an exact two-decimal sum from combined partials (NaN when any value was NaN)."""
     return F.when(col(has_nan), F.lit(float("nan"))).otherwise(col(hundredths) / F.lit(100.0))
-
-
-def nan_to_null(c: ColumnOrName) -> Column:
-    """NULL in place of NaN, so that fills treat NaN like a missing value."""
-    c = col(c)
-    return F.when(~F.isnan(c), c)

@@ -40,15 +40,3 @@ def dedup_by_key(df: DataFrame, key: str | Sequence[str],
     pick = {c: F.col(f"{_BEST}.v{i}") for i, c in enumerate(order)}
     pick.update({c: F.col(f"{_BEST}.c{j}") for j, c in enumerate(carry)})
     return best.select(*[F.col(c) if c in keys else pick[c].alias(c) for c in df.columns])
-
-
-def rank_versions(df: DataFrame, key: str, order_by: Sequence[str],
-                  rank_col: str = "version_rank") -> DataFrame:
-    """Every row with its 1-based position among rows of the same key (same ordering rule).
-
-    Used where the losers are needed too (quarantine); the window sorts each key's rows.
-    """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    return df.withColumn(rank_col, F.row_number().over(w))

@@ -10,9 +10,9 @@ is checked; the customer master grows with the data and is shuffle-joined.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from subscriber_analytics import functions as fn
+from subscriber_analytics.operators.basic import filter_equals
 from subscriber_analytics.operators.joins import lookup_join, salted_lookup_join
 
 # The plan catalogue is broadcast only while it holds at most this many rows.
@@ -104,7 +104,7 @@ def gold_customer_churn_analysis(
 
 def successful_recharges(recharge: DataFrame) -> DataFrame:
     """Silver recharges whose cleaned status is exactly 'SUCCESS'."""
-    return recharge.where(F.col("status") == "SUCCESS")
+    return filter_equals(recharge, "status", "SUCCESS")
 
 
 def gold_revenue_analysis(recharge: DataFrame, plans: DataFrame, customers: DataFrame,

@@ -139,8 +139,3 @@ SILVER_JOBS = {
 def silver_usage_columns() -> list[str]:
     """Silver usage columns without lineage, in table order."""
     return [*USAGE.column_names, "data_used_gb", "usage_date", "usage_category"]
-
-
-def drop_lineage(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in LINEAGE if c in df.columns])
-
