@@ -486,7 +486,8 @@ def plan_performance(plans: DataFrame, customers: DataFrame, recharge: DataFrame
     subscribers = customers.groupBy("plan_id").agg(_count().alias("current_customers"),
                                                    F.sum("churn_flag").alias("churned_customers"))
     paid = (successful_recharges(recharge).groupBy("plan_id")
-            .agg(_count().alias("paid_recharges"), fn.exact_sum("net_revenue").alias("paid_revenue")))
+            .agg(_count().alias("paid_recharges"),
+                 fn.exact_sum("net_revenue").alias("paid_revenue")))
     billed = usage.groupBy("plan_id").agg(_count().alias("billed_sessions"),
                                           fn.sum_hundredths("data_used_gb").alias("billed_data_gb"))
     base = plans.select("plan_id", "plan_name", "plan_type", "monthly_price", "price_category",
