@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,9 @@ def _summarize(column: str, capacity: int):
             for item, n in pdf[column].value_counts(dropna=True).items():
                 counts[item] = counts.get(item, 0) + int(n)
             if len(counts) > capacity:
-                cut = sorted(counts.values(), reverse=True)[capacity]
+                values = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
+                cut = int(np.partition(values, len(values) - capacity - 1)
+                          [len(values) - capacity - 1])
                 counts = {k: v - cut for k, v in counts.items() if v > cut}
         yield pd.DataFrame({
             "item": pd.array([*counts.keys(), None], dtype="Int64"),
