@@ -20,7 +20,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="job name, or 'list' to list the jobs")
     parser.add_argument("source_dir", nargs="?", help="folder holding the raw feed files")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
-    parser.add_argument("--master", default="local[*]", help="Spark master for a new session")
+    parser.add_argument("--master", default=None,
+                        help="Spark master for a new session (default: the launcher's, else local)")
     parser.add_argument("--from-tables", action="store_true",
                         help="read the silver and gold tables stored by full_refresh")
     parser.add_argument("--explain", action="store_true",

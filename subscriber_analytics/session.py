@@ -4,30 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings that suit the jobs at any size; applied only when building a new session.
+# Runtime settings that suit the jobs at any size; applied where the cluster has not set them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+# Settings fixed when a Spark context starts: no web UI or console progress, and checkpoint
+# files removed once the DataFrames that own them are gone.
+STARTUP_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "subscriber-analytics",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
-    conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
-    for key, value in conf.items():
+    """Create (or reuse) a session.
+
+    ``master`` and ``extra`` apply when given; otherwise the launcher's settings (spark-submit,
+    the cluster's defaults) stand, with Spark's local mode when none names a master. The
+    recommended runtime settings are applied only where the running context lacks them, and
+    ``shuffle_partitions`` only when given.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    for key, value in {**STARTUP_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    launched = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_CONF.items():
+        if not launched.contains(key) and key not in (extra or {}):
+            spark.conf.set(key, value)
+    if shuffle_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
