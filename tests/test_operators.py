@@ -172,6 +172,7 @@ def test_churn_scores_rank_churners_higher(spark, data_root):
     wins = sum((p > q) + 0.5 * (p == q) for p in pos[:400] for q in neg[:1200])
     assert wins / (min(len(pos), 400) * min(len(neg), 1200)) >= 0.6
     assert auc >= 0.6
+    assert insights.churn_holdout_auc(features) >= 0.55
 
 
 def test_salted_lookup_join_equals_the_plain_join(spark):
