@@ -164,6 +164,11 @@ class StoredLayers(Layers):
         feed = FEEDS_BY_NAME[feed] if isinstance(feed, str) else feed
         return self.store.read(feed.silver_table)
 
+    @cached_property
+    def plans_fit_broadcast(self) -> bool:
+        """The stored silver catalogue is counted directly (reading at most bound + 1 rows)."""
+        return fits_broadcast(self.plans, gold.PLAN_BROADCAST_ROWS)
+
     @cached_property
     def churn(self) -> DataFrame:
         return self.store.read("gold_customer_churn_analysis", GOLD_DATABASE)
