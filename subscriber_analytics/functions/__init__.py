@@ -4,7 +4,7 @@ from subscriber_analytics.functions.classify import (
     age_group, band, churn_category, complaint_band, complaint_severity, customer_status,
     customer_usage_segment, lookup, network_category, price_category, priority_score,
     recharge_category, resolution_category, revenue_category, service_performance,
-    usage_category,
+    usage_category, value_band,
 )
 from subscriber_analytics.functions.dates import (
     hour_of_day, hours_between, is_unparseable, month_start, parse_date, parse_session_time,
@@ -25,5 +25,5 @@ __all__ = [
     "hours_between", "is_unparseable", "month_start", "parse_date", "parse_session_time",
     "decimal_parts", "decimal_total", "exact_sum", "hundredths_parts", "hundredths_total",
     "mb_to_gb", "net_revenue", "percentage", "ratio", "sum_hundredths", "clean_lower",
-    "clean_title", "clean_upper", "text_shape", "words",
+    "clean_title", "clean_upper", "text_shape", "words", "value_band",
 ]

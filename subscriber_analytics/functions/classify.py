@@ -106,3 +106,9 @@ def age_group(age: ColumnOrName) -> Column:
 def complaint_band(count: ColumnOrName) -> Column:
     """'0', '1', '2' or '3+' complaints."""
     return band(count, [(0, "0"), (1, "1"), (2, "2")], "3+", inclusive=True)
+
+
+def value_band(monthly_revenue: ColumnOrName) -> Column:
+    """Mean monthly net revenue band: below 200 'Low Value', below 700 'Medium Value', else
+    'High Value' (the same limits as the revenue bands)."""
+    return band(monthly_revenue, [(200, "Low Value"), (700, "Medium Value")], "High Value")

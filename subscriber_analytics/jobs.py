@@ -78,6 +78,7 @@ JOBS: dict[str, Job] = {
     "churn_by_preferred_channel": layer_jobs.churn_by_preferred_channel,
     "complaint_reopen_report": layer_jobs.complaint_reopen_report,
     "plan_change_flows": layer_jobs.plan_change_flows,
+    "customer_value_segments": layer_jobs.customer_value_segments,
     "raw_feed_validation": layer_jobs.raw_feed_validation,
     "null_profile": layer_jobs.null_profile,
     "duplicate_key_report": layer_jobs.duplicate_key_report,

@@ -552,3 +552,23 @@ def plan_change_flows(recharge: DataFrame, checkpoint: bool = True) -> DataFrame
     return (moves.groupBy("from_plan_id", F.col("plan_id").alias("to_plan_id"),
                           fn.month_start("recharge_day").alias("month"))
             .agg(_count().alias("moves"), F.countDistinct("customer_id").alias("customers")))
+
+
+def customer_value_segments(customers: DataFrame, recharge: DataFrame) -> DataFrame:
+    """Each paying subscriber's net revenue to date, paying months, mean monthly revenue and
+    value band, to rank customers for retention offers.
+
+    Payments are summarised per customer and month first, then per customer; subscribers
+    absent from the master are left out.
+    """
+    total, has_nan = fn.decimal_parts("net_revenue")
+    monthly = (successful_recharges(recharge).where(F.col("recharge_day").isNotNull())
+               .groupBy("customer_id", fn.month_start("recharge_day").alias("month"))
+               .agg(total.alias("__exact"), has_nan.alias("__nan")))
+    per_customer = (monthly.groupBy("customer_id")
+                    .agg(fn.decimal_total(F.sum("__exact"), F.max("__nan")).alias("net_revenue"),
+                         _count().alias("paying_months")))
+    known = per_customer.join(customers.select("customer_id"), "customer_id")
+    mean = F.col("net_revenue") / F.col("paying_months")
+    return known.select("customer_id", "net_revenue", "paying_months",
+                        mean.alias("monthly_revenue"), fn.value_band(mean).alias("value_band"))

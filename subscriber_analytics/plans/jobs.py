@@ -391,6 +391,12 @@ def plan_change_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.plan_change_flows(_layers(spark, source_dir).recharge)
 
 
+def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue, paying months and value band per paying subscriber."""
+    layers = _layers(spark, source_dir)
+    return analytics.customer_value_segments(layers.customers, layers.recharge)
+
+
 # data quality -----------------------------------------------------------------------------
 def _raw_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     layers = _layers(spark, source_dir)
