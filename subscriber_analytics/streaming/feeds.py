@@ -15,6 +15,10 @@ from subscriber_analytics.session import join_path, warehouse_dir
 from subscriber_analytics.sources.feeds import Feed
 
 
+# Layout version of the stream stores; a new layout starts a new store beside the old one.
+STORE_LAYOUT = 1
+
+
 def stream_feed(spark: SparkSession, source_dir: str, feed: Feed,
                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """A streaming DataFrame over the feed's files in ``source_dir`` (Parquet, or CSV with a
@@ -36,5 +40,5 @@ def stream_locations(spark: SparkSession, job: str, source_dir: str) -> tuple[st
     vanish, together. The same job over the same source resumes where it stopped.
     """
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    table = join_path(warehouse_dir(spark), "streams", f"{job}-{tag}")
+    table = join_path(warehouse_dir(spark), "streams", f"{job}-v{STORE_LAYOUT}-{tag}")
     return table, join_path(table, "_state")
