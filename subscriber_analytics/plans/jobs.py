@@ -72,124 +72,124 @@ def gold_customer_churn_analysis_job(spark: SparkSession, source_dir: str) -> Da
                        "gold_customer_churn_analysis")
 
 
-def gold_revenue_analysis_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_revenue_analysis_job(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Build and store telecom_gold.gold_revenue_analysis."""
     return _store_gold(spark, _gold_layers(spark, source_dir).revenue, "gold_revenue_analysis")
 
 
-def gold_usage_analysis_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_usage_analysis_job(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Build and store telecom_gold.gold_usage_analysis."""
     return _store_gold(spark, _gold_layers(spark, source_dir).usage_gold,
                        "gold_usage_analysis")
 
 
-def gold_complaint_analysis_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_complaint_analysis_job(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Build and store telecom_gold.gold_complaint_analysis."""
     return _store_gold(spark, _gold_layers(spark, source_dir).complaints_gold,
                        "gold_complaint_analysis")
 
 
 # reports over gold ----------------------------------------------------------------------
-def churn_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_summary(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Headline churn: customers, churned and churn rate."""
     return reports.churn_summary(_layers(spark, source_dir).churn)
 
 
-def churn_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_by_plan(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Customers and churned customers per current plan name."""
     return reports.churn_by_plan(_layers(spark, source_dir).churn)
 
 
-def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def total_revenue(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Total net revenue from successful recharges."""
     return reports.total_revenue(_layers(spark, source_dir).revenue)
 
 
-def revenue_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_plan(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Net revenue per plan name paid for, largest first."""
     return reports.revenue_by_plan(_layers(spark, source_dir).revenue)
 
 
-def top_data_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_data_users(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """The ten subscribers with the most data used."""
     layers = _layers(spark, source_dir)
     return analytics.top_data_users(layers.usage, layers.customers)
 
 
-def usage_by_network(spark: SparkSession, source_dir: str) -> DataFrame:
+def usage_by_network(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Total data per network type."""
     return reports.usage_by_network(_layers(spark, source_dir).usage_gold)
 
 
-def complaints_by_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def complaints_by_performance(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Complaints per service-performance label."""
     return reports.complaints_by_performance(_layers(spark, source_dir).complaints_gold)
 
 
-def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def executive_kpis(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Customers, net revenue, data and complaints in one row."""
     layers = _layers(spark, source_dir)
     return reports.executive_kpis(layers.churn, layers.revenue, layers.usage_gold,
                                   layers.complaints_gold)
 
 
-def revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_channel(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Net revenue per payment channel."""
     return reports.revenue_by_channel(_layers(spark, source_dir).revenue)
 
 
-def monthly_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_revenue_trend(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Net revenue per calendar month of payment."""
     return reports.monthly_revenue_trend(_layers(spark, source_dir).revenue)
 
 
-def churn_by_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_by_age_group(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Churn per age band."""
     return reports.churn_by_age_group(_layers(spark, source_dir).churn)
 
 
-def churn_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_by_gender(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Churn per stored gender value."""
     return reports.churn_by_gender(_layers(spark, source_dir).churn)
 
 
-def churn_by_plan_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_by_plan_type(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Churn per plan type of the current plan."""
     return reports.churn_by_plan_type(_layers(spark, source_dir).churn)
 
 
-def usage_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def usage_kpis(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Total data, mean session length and number of sessions."""
     return reports.usage_kpis(_layers(spark, source_dir).usage_gold)
 
 
-def usage_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def usage_by_category(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Sessions and data per usage band."""
     return reports.usage_by_category(_layers(spark, source_dir).usage_gold)
 
 
-def usage_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
+def usage_by_device(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Sessions and data per device type."""
     layers = _layers(spark, source_dir)
     return analytics.usage_by_device(layers.usage, layers.customers)
 
 
-def complaint_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def complaint_kpis(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Total, open and closed complaints and mean resolution days."""
     return reports.complaint_kpis(_layers(spark, source_dir).complaints_gold)
 
 
-def complaints_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def complaints_by_type(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Complaints per complaint type."""
     return reports.complaints_by_type(_layers(spark, source_dir).complaints_gold)
 
 
-def complaints_by_priority(spark: SparkSession, source_dir: str) -> DataFrame:
+def complaints_by_priority(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Complaints and mean resolution days per stored priority."""
     return reports.complaints_by_priority(_layers(spark, source_dir).complaints_gold)
 
 
-def resolution_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolution_trend(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Complaints and mean resolution days per month."""
     return reports.resolution_trend(_layers(spark, source_dir).complaints_gold)
 
@@ -211,27 +211,28 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     return TableStore(spark).overwrite(profile, "customer_360")
 
 
-def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_active_customers(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Distinct subscribers with sessions per month."""
     return analytics.monthly_active_customers(_layers(spark, source_dir).usage)
 
 
-def arpu_by_plan_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def arpu_by_plan_month(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Net revenue per paying subscriber per plan name and month."""
     return analytics.arpu_by_plan_month(_layers(spark, source_dir).revenue)
 
 
-def revenue_rollup_plan_type_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_rollup_plan_type_month(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Revenue by plan type and month with subtotals and a grand total."""
     return analytics.revenue_rollup_plan_type_month(_layers(spark, source_dir).revenue)
 
 
-def revenue_cube_channel_plan_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_cube_channel_plan_type(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Revenue for every combination of channel and plan type with subtotals."""
     return analytics.revenue_cube_channel_plan_type(_layers(spark, source_dir).revenue)
 
 
-def recharge_success_rate_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+def recharge_success_rate_by_channel(spark: SparkSession,
+                                     source_dir: str | TableStore) -> DataFrame:
     """Share of valid recharge attempts that succeed, per channel."""
     return analytics.recharge_success_rate_by_channel(_layers(spark, source_dir).recharge)
 
@@ -244,7 +245,7 @@ def plan_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
                                           layers.hot_customers(RECHARGE))
 
 
-def orphan_fact_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def orphan_fact_report(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Clean facts pointing to unknown customers or plans."""
     layers = _layers(spark, source_dir)
     return analytics.orphan_fact_report(layers.usage, layers.recharge, layers.complaints,
@@ -252,130 +253,130 @@ def orphan_fact_report(spark: SparkSession, source_dir: str) -> DataFrame:
                                         layers.plans_fit_broadcast)
 
 
-def top_revenue_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_revenue_customers(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """The ten subscribers with the most net revenue."""
     layers = _layers(spark, source_dir)
     return analytics.top_revenue_customers(layers.recharge, layers.customers)
 
 
-def top_data_users_by_network(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_data_users_by_network(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """The three heaviest data users per network type."""
     return analytics.top_data_users_by_network(_layers(spark, source_dir).usage)
 
 
-def customer_data_rank_in_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_data_rank_in_plan(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Rank of every subscriber's data use within their current plan."""
     layers = _layers(spark, source_dir)
     return analytics.customer_data_rank_in_plan(layers.usage, layers.customers)
 
 
-def cumulative_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def cumulative_monthly_revenue(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Monthly revenue with its running total."""
     return analytics.cumulative_monthly_revenue(_layers(spark, source_dir).revenue)
 
 
-def revenue_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_month_over_month(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Monthly revenue against the previous calendar month."""
     return analytics.revenue_month_over_month(_layers(spark, source_dir).revenue)
 
 
-def recharge_interval_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def recharge_interval_stats(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Payment count, first and last day and mean gap per subscriber."""
     return analytics.recharge_interval_stats(_layers(spark, source_dir).recharge)
 
 
-def churn_by_complaint_count(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_by_complaint_count(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Churn rate by number of complaints raised."""
     layers = _layers(spark, source_dir)
     return analytics.churn_by_complaint_count(layers.churn, layers.complaints)
 
 
-def churn_by_usage_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_by_usage_segment(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Churn rate by mean session size."""
     layers = _layers(spark, source_dir)
     return analytics.churn_by_usage_segment(layers.churn, layers.usage)
 
 
-def repeat_complainers(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_complainers(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Subscribers with three or more complaints."""
     return analytics.repeat_complainers(_layers(spark, source_dir).complaints)
 
 
-def sla_breach_rate_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def sla_breach_rate_by_type(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Share of complaints resolved late, per type."""
     return analytics.sla_breach_rate_by_type(_layers(spark, source_dir).complaints_gold)
 
 
-def usage_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+def usage_by_hour_of_day(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Sessions and data by starting hour."""
     return analytics.usage_by_hour_of_day(_layers(spark, source_dir).usage)
 
 
-def revenue_by_device_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_device_type(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Revenue and paying subscribers per device type."""
     layers = _layers(spark, source_dir)
     return analytics.revenue_by_device_type_from_facts(layers.recharge, layers.customers)
 
 
-def shared_email_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def shared_email_customers(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """E-mail addresses shared by several subscribers."""
     return analytics.shared_email_customers(_layers(spark, source_dir).customers)
 
 
-def churned_with_recent_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+def churned_with_recent_usage(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Churned subscribers with sessions in the last 30 days of the data."""
     layers = _layers(spark, source_dir)
     return analytics.churned_with_recent_usage(layers.customers, layers.usage)
 
 
-def quota_overage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def quota_overage_by_month(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Subscriber-months above the current plan's data quota."""
     layers = _layers(spark, source_dir)
     return analytics.quota_overage_by_month(layers.usage, layers.customers, layers.plans,
                                             layers.plans_fit_broadcast)
 
 
-def join_cohort_recharge_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def join_cohort_recharge_retention(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Paying subscribers per join-month cohort and month."""
     layers = _layers(spark, source_dir)
     return analytics.join_cohort_recharge_retention(layers.customers, layers.recharge)
 
 
-def complaint_keyword_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def complaint_keyword_counts(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Complaints and mentions per complaint type and remark word."""
     return analytics.complaint_keyword_counts(_layers(spark, source_dir).complaints)
 
 
-def inactive_paying_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def inactive_paying_customers(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Inactive or churned subscribers who still paid."""
     layers = _layers(spark, source_dir)
     return analytics.inactive_paying_customers(layers.customers, layers.recharge)
 
 
-def churn_by_device_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_by_device_type(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Churn per device type."""
     return analytics.churn_by_device_type(_layers(spark, source_dir).churn)
 
 
-def revenue_by_recharge_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_recharge_category(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Successful recharges and revenue per gross-amount band."""
     return analytics.revenue_by_recharge_category(_layers(spark, source_dir).recharge)
 
 
-def usage_by_plan_network(spark: SparkSession, source_dir: str) -> DataFrame:
+def usage_by_plan_network(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Sessions and data per network generation of the billed plan."""
     layers = _layers(spark, source_dir)
     return analytics.usage_by_plan_network(layers.usage, layers.plans, layers.plans_fit_broadcast)
 
 
-def plan_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def plan_performance(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Subscribers, churn, paid revenue and billed usage per tariff plan."""
     layers = _layers(spark, source_dir)
     return analytics.plan_performance(layers.plans, layers.customers, layers.recharge,
                                       layers.usage)
 
 
-def churn_by_preferred_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_by_preferred_channel(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Churn per preferred contact channel."""
     return analytics.churn_by_preferred_channel(_layers(spark, source_dir).churn)
 
@@ -386,12 +387,12 @@ def complaint_reopen_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.complaint_reopen_report(layers.raw(COMPLAINTS), layers.complaints)
 
 
-def plan_change_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+def plan_change_flows(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Moves between tariff plans per pair of plans and month."""
     return analytics.plan_change_flows(_layers(spark, source_dir).recharge)
 
 
-def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_value_segments(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Net revenue, paying months and value band per paying subscriber."""
     layers = _layers(spark, source_dir)
     return analytics.customer_value_segments(layers.customers, layers.recharge)
@@ -451,42 +452,43 @@ def usage_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # approximate, statistical and model-based ---------------------------------------------------
-def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_customers_by_month(spark: SparkSession,
+                                       source_dir: str | TableStore) -> DataFrame:
     """Estimated distinct active subscribers per month."""
     return insights.approx_distinct_customers_by_month(_layers(spark, source_dir).usage)
 
 
-def session_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def session_duration_quantiles(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Approximate session-length percentiles per network type."""
     return insights.session_duration_quantiles(_layers(spark, source_dir).usage)
 
 
-def data_usage_quantiles_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+def data_usage_quantiles_by_plan(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Approximate median and 95th percentile of data per session, per plan name."""
     return insights.data_usage_quantiles_by_plan(_layers(spark, source_dir).usage_gold)
 
 
-def approx_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Subscribers holding at least 1% of all sessions."""
     return insights.approx_heavy_hitters(_layers(spark, source_dir).usage)
 
 
-def usage_spike_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def usage_spike_days(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Days with data volume far above the previous four weeks, per network type."""
     return insights.usage_spike_days(_layers(spark, source_dir).usage)
 
 
-def monthly_data_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_data_forecast(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Three-month data-volume forecast per network type."""
     return insights.monthly_data_forecast(_layers(spark, source_dir).usage)
 
 
-def session_sample_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def session_sample_audit(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """A reproducible one-percent sample of clean sessions."""
     return insights.session_sample_audit(_layers(spark, source_dir).usage)
 
 
-def late_session_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_session_report(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Sessions delivered more than a day behind the latest session time seen."""
     return insights.late_session_report(_layers(spark, source_dir).usage)
 
@@ -512,6 +514,6 @@ def churn_propensity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.overwrite(scores, "churn_scores")
 
 
-def customer_usage_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_usage_clusters(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Five usage clusters of subscribers with sessions."""
     return insights.customer_usage_clusters(_layers(spark, source_dir).usage)
