@@ -11,6 +11,7 @@ import re
 import uuid
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +110,7 @@ def redact(docs: DataFrame) -> DataFrame:
     def start():
         def clean(column: pa.Array, secrets: pa.Array) -> list[pa.Array]:
             texts = column.to_pylist()
-            for row in pa.compute.indices_nonzero(pa.compute.list_value_length(secrets)).to_pylist():
+            for row in pc.indices_nonzero(pa.compute.list_value_length(secrets)).to_pylist():
                 parts, at = [], 0
                 for span in secrets[row].as_py():
                     if span["first"] >= at:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,7 +144,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         windows = _Windows(model) if model.toxic else None
 
         def score(column: pa.Array) -> list[pa.Array]:
-            texts = pa.compute.utf8_lower(column).cast(pa.binary()).to_pylist()
+            texts = pc.utf8_lower(column).cast(pa.binary()).to_pylist()
             share = np.array([windows.share(text) if windows is not None and text else 0.0
                               for text in texts])
             scores = share / (share + model.threshold)
