@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about four megabytes."""
+    """Cut a batch into runs of rows of about a megabyte."""
     step = -(-batch.num_rows // max(1, -(-batch.nbytes // SLICE_BYTES)))
     for low in range(0, batch.num_rows, max(1, step)):
         yield batch.slice(low, step)

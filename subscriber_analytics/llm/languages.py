@@ -23,7 +23,7 @@ from subscriber_analytics.session import join_path
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 # Distinct words whose scores a task remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def learn_languages(docs: DataFrame, vocabulary: bytes | None = None,
                 ids = np.array([i for row in pieces.encode(texts.tolist()) for i in row], np.int64)
                 found, n = np.unique(ids, return_counts=True)
                 yield pa.RecordBatch.from_pydict(
-                    {"lang": [lang] * len(found), "piece": found, "n": n})
+                    {"lang": pa.array([lang] * len(found), pa.string()), "piece": found, "n": n})
 
     counted = (labelled.where(drawn < shares[F.col("lang")]).select("lang", "text")
                .mapInArrow(count, "lang string, piece long, n long")

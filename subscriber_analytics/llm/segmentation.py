@@ -20,7 +20,7 @@ from subscriber_analytics.session import join_path
 # Bits of a random draw.
 BITS = 31
 # Distinct words whose lattices a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 
 def piece_weights(lattice: Lattice, sharpness: float = 1.0) -> np.ndarray:
@@ -50,7 +50,7 @@ class Sampler:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.shares = np.zeros(0, np.int64)
+        self.shares = np.zeros(0, np.uint32)
         self.pieces = self.before = self.last = np.zeros(0, np.int32)
 
     def _learn(self, words: list[str]) -> None:
@@ -65,7 +65,7 @@ class Sampler:
         share = np.cumsum(share)
         share -= np.repeat(np.append(0, share[first[1:] - 1]), width)
         share[first + width - 1] = 1 << BITS
-        self.shares = np.concatenate([self.shares, share])
+        self.shares = np.concatenate([self.shares, share.astype(np.uint32)])
         self.pieces = np.concatenate([self.pieces, piece])
         self.before = np.concatenate([self.before, group[start]])
         self.last = np.concatenate([self.last, group[last]])

@@ -27,7 +27,7 @@ LEAD = b" " * 32
 SAVED_BYTES = 3
 SEGMENT = 5
 ORDINARY_DICTIONARY_BYTES = 1 << 17
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 PARAMETERS = dict(window_log=17, hash_log=17, chain_log=17, search_log=5, min_match=3,
                   target_length=64, strategy=zstandard.STRATEGY_BTULTRA2,
                   write_content_size=0, write_dict_id=0)
