@@ -120,9 +120,10 @@ def search_plan(rows: int, together: np.ndarray, distance: int) -> list[tuple[li
     """Groups of bits with their thresholds, chosen by dynamic programming over the expected
     costs, for the number of groups that comes out cheapest. Groups without a search are left
     out."""
-    share = np.diag(together) / max(1, rows)
+    rows = max(1, rows)
+    share = np.diag(together) / rows
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9))
-    correlation = np.abs(together / max(1, rows) - np.outer(share, share)) / np.outer(spread, spread)
+    correlation = np.abs(together / rows - np.outer(share, share)) / np.outer(spread, spread)
     agree = share ** 2 + (1 - share) ** 2
     plans = []
     for groups in range(1, min(distance + 1, BITS) + 1):
