@@ -1,19 +1,24 @@
 """Table storage in the session catalog: overwrite, read, drop and describe tables.
 
-Tables are written as external tables at explicit paths under a shared root (the session
-warehouse by default), so a new session can replace a table left by an earlier one and a
-rerun always replaces rather than appends. Parquet is the default format; any format Spark
-can write (for example Delta, when its package is installed) can be named instead.
+Each write of a table goes to a new folder under a shared root (the session warehouse by
+default), and the catalog table then points there. Results handed out earlier keep reading the
+folder they were made from, so replacing a table never breaks them; folders of earlier writes can
+be removed once no job reads them any more. Parquet is the default format; any format Spark can
+write (for example Delta, when its package is installed) can be named instead.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.session import join_path, warehouse_dir
 
 GOLD_DATABASE = "telecom_gold"
+DROPPED = "-dropped"
 
 
 class TableStore:
@@ -31,8 +36,33 @@ class TableStore:
         return f"{database or self.database}.{name}"
 
     def path(self, name: str, database: str | None = None) -> str:
+        """The folder that holds one folder for each write of the table."""
         return join_path(self.root, f"{database or self.database}.db", name)
 
+    def _new_version(self) -> str:
+        """A folder name that no other run uses and that sorts after all earlier ones."""
+        return f"write-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def _files(self, path: str):
+        """The file system of a path and the path in its terms."""
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark._jsc.hadoopConfiguration()), found
+
+    def _latest(self, name: str, database: str | None) -> str | None:
+        """The folder of the last complete write, None if there is none or it was dropped."""
+        files, folder = self._files(self.path(name, database))
+        found = sorted((s.getPath().getName() for s in files.listStatus(folder)), reverse=True) \
+            if files.exists(folder) else []
+        for version in found:
+            at = join_path(self.path(name, database), version)
+            if version.endswith(DROPPED):
+                return None
+            if version.startswith("write-") and any(
+                    files.exists(self._files(join_path(at, mark))[1])
+                    for mark in ("_SUCCESS", "_delta_log")):
+                return at
+        return None
+
     def create_database(self, database: str) -> None:
         """Create a namespace if absent (idempotent)."""
         location = join_path(self.root, f"{database}.db")
@@ -44,22 +74,27 @@ class TableStore:
         if database:
             self.create_database(database)
         writer = (df.write.mode("overwrite").format(self.fmt)
-                  .option("path", self.path(name, database)))
+                  .option("path", join_path(self.path(name, database), self._new_version())))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(name, database))
         return self.read(name, database)
 
     def read(self, name: str, database: str | None = None) -> DataFrame:
-        """Read a table by name, or from its location when the catalog does not know it."""
+        """Read a table by name, or from its last write when the catalog does not know it."""
         qualified = self.qualified(name, database)
-        if self.spark.catalog.tableExists(qualified):
-            return self.spark.table(qualified)
-        return self.spark.read.format(self.fmt).load(self.path(name, database))
+        stored = None if self.spark.catalog.tableExists(qualified) else self._latest(name, database)
+        return self.spark.read.format(self.fmt).load(stored) if stored \
+            else self.spark.table(qualified)
 
     def drop(self, name: str, database: str | None = None) -> None:
-        """Remove a table from the catalog if present."""
+        """Remove a table if present. Its files stay for results that still read them, but
+        neither this session nor a new one can read the table any more."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name, database)}")
+        if self._latest(name, database):
+            files, mark = self._files(
+                join_path(self.path(name, database), self._new_version() + DROPPED))
+            files.mkdirs(mark)
 
     def list_databases(self) -> DataFrame:
         return self.spark.sql("SHOW DATABASES")

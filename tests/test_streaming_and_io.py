@@ -7,6 +7,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -183,3 +185,23 @@ def test_continuous_ingest_picks_up_new_files(spark, data_root):
         query.stop()
     got = streaming.usage_stream_ingest(spark, landing, buckets=4).select(*USAGE_COLS)
     assert_same_rows(got.collect(), _expected_usage(spark, source))
+
+
+def test_results_survive_replaced_tables(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    loaded = refresh.bronze_load(spark, source)
+    schema = refresh.bronze_schema_report(spark, source)
+    refreshed = refresh.full_refresh(spark, source)
+    refresh.bronze_load(spark, source)
+    assert loaded.count() == 5 and schema.count() > 50
+    assert len(refreshed.where("row_count > 0").collect()) == 14
+
+
+def test_dropped_table_cannot_be_read(spark):
+    store = TableStore(spark)
+    kept = store.overwrite(spark.range(3), "dropped_for_test")
+    store.drop("dropped_for_test")
+    assert kept.count() == 3
+    with pytest.raises(AnalysisException):
+        store.read("dropped_for_test")
+    assert store.overwrite(spark.range(4), "dropped_for_test").count() == 4
