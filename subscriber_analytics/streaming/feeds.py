@@ -21,15 +21,15 @@ STORE_LAYOUT = 1
 
 def stream_feed(spark: SparkSession, source_dir: str, feed: Feed,
                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """A streaming DataFrame over the feed's files in ``source_dir`` (Parquet, or CSV with a
-    header read with the declared column types)."""
-    reader = (spark.readStream.schema(feed.schema())
-              .option("pathGlobFilter", f"{feed.name}*.{fmt}"))
+    """A streaming DataFrame over the feed in ``source_dir``: files named like it, or folders of
+    part files (Parquet, or CSV with a header read with the declared column types)."""
+    reader = spark.readStream.schema(feed.schema())
+    source = join_path(source_dir, f"{feed.name}*.{fmt}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        return reader.option("header", True).csv(source_dir)
-    return reader.format(fmt).load(source_dir)
+        return reader.option("header", True).csv(source)
+    return reader.format(fmt).load(source)
 
 
 def stream_locations(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:

@@ -205,3 +205,16 @@ def test_dropped_table_cannot_be_read(spark):
     with pytest.raises(AnalysisException):
         store.read("dropped_for_test")
     assert store.overwrite(spark.range(4), "dropped_for_test").count() == 4
+
+
+def test_stream_reads_a_feed_of_part_files(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    landing = tempfile.mkdtemp(prefix="parts-")
+    folder = os.path.join(landing, "internet_usage.parquet")
+    raw = read_feed(spark, source, USAGE)
+    late = F.coalesce(F.col("usage_id"), F.lit(0)) % 2 == 1
+    raw.where(~late).repartition(3).write.parquet(folder)
+    streaming.usage_stream_ingest(spark, landing, buckets=4)
+    raw.where(late).repartition(2).write.mode("append").parquet(folder)
+    got = streaming.usage_stream_ingest(spark, landing, buckets=4).select(*USAGE_COLS)
+    assert_same_rows(got.collect(), _expected_usage(spark, source))
