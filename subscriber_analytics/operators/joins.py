@@ -18,8 +18,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int) -> bool:
-    """True when ``dim`` holds at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    """True when ``dim`` holds at most ``max_rows`` rows; every task counts its own."""
+    return dim.count() <= max_rows
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -55,11 +55,13 @@ def lookup_join(fact: DataFrame, dim: DataFrame, key: str | Sequence[str],
 
 def salted_lookup_join(fact: DataFrame, dim: DataFrame, key: str,
                        dim_cols: Sequence[str] | None, hot_keys: DataFrame,
-                       salt_buckets: int = 32, how: str = "left") -> DataFrame:
-    """``lookup_join`` that spreads the rows of hot keys over ``salt_buckets`` tasks.
+                       tasks: int | None = None, how: str = "left") -> DataFrame:
+    """``lookup_join`` that spreads the rows of hot keys over many tasks.
 
-    ``hot_keys`` (one column, ``key``) lists keys that hold a large share of the fact rows; it
-    is bounded by construction (see ``sketches.hot_keys``) and broadcast. Fact rows of a hot
+    ``hot_keys`` (columns ``key`` and ``share``) lists keys that hold a large share of the fact
+    rows; it is bounded by construction (see ``sketches.hot_keys``) and broadcast. A key gets as
+    many salts as its share of ``tasks`` (by default the number of shuffle partitions), at least
+    two, so each salt carries about as many rows as an ordinary partition. Fact rows of a hot
     key get a salt from a hash of the whole row, so the choice is repeatable when a task is
     retried; the dimension row of each hot key is copied once per salt. Other keys keep salt
     0 and join as usual. The result equals the plain join, row for row.
@@ -68,14 +70,14 @@ def salted_lookup_join(fact: DataFrame, dim: DataFrame, key: str,
     clash = [c for c in cols if c in fact.columns and c != key]
     if clash:
         raise ValueError(f"dimension columns {clash} already exist on the fact side")
-    hot = F.broadcast(hot_keys.select(key).distinct().withColumn("__hot", F.lit(True)))
+    tasks = tasks or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.greatest(F.lit(2), F.ceil(F.col("share") * tasks))
+    hot = F.broadcast(hot_keys.select(key, salts.alias("__salts")))
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     salted_fact = fact.join(hot, key, "left").withColumn(
-        "__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(salt_buckets)))
-        .otherwise(F.lit(0)).cast("int")).drop("__hot")
-    copies = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))) \
-        .otherwise(F.array(F.lit(0)))
+        "__salt", F.coalesce(F.pmod(row_hash, "__salts"), F.lit(0))).drop("__salts")
+    copies = F.sequence(F.lit(0).cast("long"), F.coalesce("__salts", F.lit(1)) - 1)
     salted_dim = (dim.select(key, *cols).join(hot, key, "left")
-                  .withColumn("__salt", F.explode(copies)).drop("__hot"))
+                  .withColumn("__salt", F.explode(copies)).drop("__salts"))
     joined = salted_fact.join(salted_dim, [key, "__salt"], how)
     return joined.select(key, *[c for c in fact.columns if c != key], *cols)

@@ -1,18 +1,16 @@
 """Approximate aggregates that use bounded memory per task at any data size.
 
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), quantiles use its
-Greenwald-Khanna summaries (``percentile_approx``), and frequent items use a mergeable
-Misra-Gries summary built inside each task with pandas and merged by an ordinary
-aggregation, so one pass over the data finds every item above a share of the rows.
+Greenwald-Khanna summaries (``percentile_approx``), and frequent items its mergeable
+frequent-items sketch (``approx_top_k``), so one pass over the data finds every item above a
+share of the rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,77 +28,33 @@ def approx_quantiles(c: str | Column, probabilities: Sequence[float],
     return F.percentile_approx(c, list(probabilities), accuracy)
 
 
-def misra_gries_capacity(support: float, relative_error: float) -> int:
-    """Counters needed so that items with share >= support are counted within the error."""
-    return int(math.ceil(2.0 / (support * relative_error)))
-
-
-def _summarize(column: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            for item, n in pdf[column].value_counts(dropna=True).items():
-                counts[item] = counts.get(item, 0) + int(n)
-            if len(counts) > capacity:
-                values = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
-                cut = int(np.partition(values, len(values) - capacity - 1)
-                          [len(values) - capacity - 1])
-                counts = {k: v - cut for k, v in counts.items() if v > cut}
-        yield pd.DataFrame({
-            "item": pd.array([*counts.keys(), None], dtype="Int64"),
-            "est": pd.array([*counts.values(), seen], dtype="int64"),
-            "is_total": pd.array([False] * len(counts) + [True], dtype="bool"),
-        })
-    return run
-
-
 def frequent_items(df: DataFrame, column: str, support: float,
                    relative_error: float = 0.005) -> DataFrame:
     """Items of an integer column holding at least ``support`` of all rows, in one pass.
 
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters over its rows; the
-    summaries are merged by summing. Estimates undercount by at most n / (capacity + 1), so
-    every item with at least ``support * n`` rows is returned, none with fewer than
-    ``(support - n/(capacity+1)/n) * n``, and each estimate is within ``relative_error``.
+    Every task keeps a sketch of bounded size, so the result is one row per frequent item
+    however many items there are. Counts are never too low, and too high by at most
+    ``relative_error * support`` of all rows; NULL is no item but counts as a row.
     Returns (item, approx_count, share, n).
     """
-    capacity = misra_gries_capacity(support, relative_error)
-    summaries = df.select(F.col(column).cast("long").alias(column)).mapInPandas(
-        _summarize(column, capacity), "item long, est long, is_total boolean")
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("est").alias("est"))
-    checkpoint_dir(df.sparkSession)
-    merged = merged.checkpoint(eager=True)
-    n = merged.where(F.col("is_total")).agg(F.sum("est")).scalar()
-    slack = n / F.lit(capacity + 1)
-    threshold = F.lit(support) * n - slack
-    return (merged.where(~F.col("is_total") & (F.col("est") >= threshold))
-            .select(F.col("item"), F.col("est").cast("double").alias("approx_count"),
-                    (F.col("est") / n).alias("share"), n.alias("n")))
-
-
-# Below this many rows a hot key cannot slow a join noticeably, so no hot-key pass is made.
-SALTING_MIN_ROWS = 5_000_000
+    tracked = math.ceil(3.5 / (support * relative_error))
+    most = 2 * math.ceil(1 / support)
+    found = (df.select(F.col(column).cast("long").alias("item"))
+             .agg(F.expr(f"approx_top_k(item, {most}, {max(tracked, most)})").alias("top"),
+                  F.count(F.lit(1)).alias("n")))
+    return (found.select("n", F.inline("top"))
+            .where(F.col("item").isNotNull() & (F.col("count") >= F.lit(support) * F.col("n")))
+            .select("item", F.col("count").cast("double").alias("approx_count"),
+                    (F.col("count") / F.col("n")).alias("share"), "n"))
 
 
 def hot_keys(df: DataFrame, column: str, share: float = 0.001,
              relative_error: float = 0.1) -> DataFrame:
-    """Keys of an integer column holding at least ``share`` of the rows (at most 1/share keys).
+    """Keys of an integer column holding at least ``share`` of the rows, with their ``share``.
 
-    A hint for skew handling: one bounded-memory pass, checkpointed so later joins reuse it.
+    There are at most about 1/share of them. The result is checkpointed: both sides of a salted
+    join must see the same keys and shares.
     """
+    checkpoint_dir(df.sparkSession)
     found = frequent_items(df, column, share, relative_error)
-    return found.select(F.col("item").alias(column))
-
-
-def hot_keys_if_large(df: DataFrame, column: str, min_rows: int = SALTING_MIN_ROWS,
-                      share: float = 0.001) -> DataFrame | None:
-    """``hot_keys`` for tables of at least ``min_rows`` rows, else None (no salting needed).
-
-    The size test reads at most ``min_rows`` rows' worth of the table, and a stored Parquet
-    table answers it from file metadata.
-    """
-    if df.limit(min_rows).count() < min_rows:
-        return None
-    return hot_keys(df, column, share)
+    return found.select(F.col("item").alias(column), "share").checkpoint(eager=True)

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from subscriber_analytics.operators.joins import fits_broadcast
-from subscriber_analytics.operators.sketches import hot_keys_if_large
+from subscriber_analytics.operators.sketches import hot_keys
 from subscriber_analytics.plans import gold, silver
 from subscriber_analytics.sources.catalog import GOLD_DATABASE, TableStore, add_lineage
 from subscriber_analytics.sources.feeds import (
@@ -88,17 +88,17 @@ class Layers:
     def plans_fit_broadcast(self) -> bool:
         """Whether the plan catalogue is small enough to copy to every executor.
 
-        The raw feed is counted (reading at most the bound plus one row): cleaning only drops
-        or merges rows, so the silver catalogue is never larger.
+        The raw feed is counted: cleaning only drops or merges rows, so the silver catalogue is
+        never larger.
         """
         return fits_broadcast(self.bronze(PLANS), gold.PLAN_BROADCAST_ROWS)
 
     def hot_customers(self, feed: Feed) -> DataFrame | None:
-        """Customers holding at least 0.1% of a large fact feed's raw rows, when splitting is
-        on; None for small feeds, where a hot account cannot hold up a join."""
+        """Customers holding at least 0.1% of a fact feed's raw rows, None when splitting is
+        off."""
         if not self.split_hot_keys:
             return None
-        return hot_keys_if_large(self.raw(feed), "customer_id")
+        return hot_keys(self.raw(feed), "customer_id")
 
     # gold -----------------------------------------------------------------------------
     @cached_property
@@ -166,7 +166,7 @@ class StoredLayers(Layers):
 
     @cached_property
     def plans_fit_broadcast(self) -> bool:
-        """The stored silver catalogue is counted directly (reading at most bound + 1 rows)."""
+        """The stored silver catalogue is counted directly."""
         return fits_broadcast(self.plans, gold.PLAN_BROADCAST_ROWS)
 
     @cached_property

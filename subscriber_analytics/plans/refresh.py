@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.operators.dedup import dedup_by_key
-from subscriber_analytics.operators.sketches import hot_keys_if_large
+from subscriber_analytics.operators.sketches import hot_keys
 from subscriber_analytics.plans import gold, silver
 from subscriber_analytics.sources.bucketed import BucketedTable
 from subscriber_analytics.sources.catalog import (
@@ -58,11 +58,15 @@ def bronze_load(spark: SparkSession, source_dir: str, store: TableStore | None =
 
 def bronze_schema_report(spark: SparkSession, source_dir: str,
                          store: TableStore | None = None) -> DataFrame:
-    """Load bronze, then list each bronze table's columns with position and type."""
-    store = store or TableStore(spark)
-    write_bronze(spark, source_dir, store)
-    parts = [describe_schema(store.read(feed.bronze_table), feed.bronze_table)
-             for feed in FEEDS]
+    """Each bronze table's columns with position and type, without writing any table.
+
+    With a ``store`` its bronze tables are described, else those a load of the feeds in
+    ``source_dir`` would write.
+    """
+    parts = [describe_schema(
+        store.read(feed.bronze_table) if store
+        else add_lineage(read_feed(spark, source_dir, feed), feed.source), feed.bronze_table)
+        for feed in FEEDS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -86,7 +90,7 @@ def full_refresh(spark: SparkSession, source_dir: str, store: TableStore | None
     plans = store.read("silver_plans")
     facts = {name: store.read(name) for name in
              ("silver_recharge", "silver_usage", "silver_complaints")}
-    hot = {name: (hot_keys_if_large(df, "customer_id") if split_hot_keys else None)
+    hot = {name: (hot_keys(df, "customer_id") if split_hot_keys else None)
            for name, df in facts.items()}
     store.create_database(GOLD_DATABASE)
     built = {

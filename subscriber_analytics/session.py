@@ -48,14 +48,14 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
-                   min_partitions: int = 200, max_partitions: int = 100_000) -> dict[str, str]:
+                   min_partitions: int = 200) -> dict[str, str]:
     """Shuffle and scan sizing for an input of ``input_bytes`` (compressed Parquet).
 
     Shuffle partitions start at roughly one per ``target_partition_bytes`` of input so a
     partition fits executor memory with room to spare; adaptive execution then coalesces
     small ones and splits skewed ones at run time.
     """
-    partitions = max(min_partitions, min(max_partitions, input_bytes // target_partition_bytes))
+    partitions = max(min_partitions, input_bytes // target_partition_bytes)
     return {
         "spark.sql.shuffle.partitions": str(int(partitions)),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),

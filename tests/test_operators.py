@@ -186,7 +186,7 @@ def test_salted_lookup_join_equals_the_plain_join(spark):
     dim = spark.createDataFrame([(k, f"name{k}") for k in (1, 2, 3, 7)], "k long, name string")
     hot = hot_keys(fact, "k", share=0.05)
     assert 7 in [r.k for r in hot.collect()]
-    salted = salted_lookup_join(fact, dim, "k", ["name"], hot, salt_buckets=8)
+    salted = salted_lookup_join(fact, dim, "k", ["name"], hot, tasks=40)
     plain = lookup_join(fact, dim, "k", ["name"])
     assert salted.columns == plain.columns
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()),
@@ -236,7 +236,7 @@ def test_hot_keys_survive_dedup_and_salted_join(spark):
                                 "k long, name string")
     hot = hot_keys(df, "k", share=0.01)
     assert [r.k for r in hot.collect()] == [42]
-    salted = salted_lookup_join(df, dim, "k", ["name"], hot, salt_buckets=16)
+    salted = salted_lookup_join(df, dim, "k", ["name"], hot, tasks=50)
     plain = lookup_join(df, dim, "k", ["name"])
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()),
                                                                    key=str)

@@ -11,7 +11,7 @@ def test_scale_settings_size_partitions_from_input():
     small = scale_settings(10 * MB)
     assert small["spark.sql.shuffle.partitions"] == "200"
     big = scale_settings(100 * 1024 ** 4)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
     mid = scale_settings(1024 ** 4)
     assert int(mid["spark.sql.shuffle.partitions"]) == 4096
     assert mid["spark.sql.files.maxPartitionBytes"] == str(256 * MB)
