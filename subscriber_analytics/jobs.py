@@ -76,7 +76,7 @@ JOBS: dict[str, Job] = {
     "usage_by_plan_network": layer_jobs.usage_by_plan_network,
     "plan_performance": layer_jobs.plan_performance,
     "churn_by_preferred_channel": layer_jobs.churn_by_preferred_channel,
-    "complaint_reopen_report": layer_jobs.complaint_reopen_report,
+    "complaint_update_report": layer_jobs.complaint_update_report,
     "plan_change_flows": layer_jobs.plan_change_flows,
     "customer_value_segments": layer_jobs.customer_value_segments,
     "raw_feed_validation": layer_jobs.raw_feed_validation,

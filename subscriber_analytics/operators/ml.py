@@ -44,8 +44,9 @@ def _labelled(features: DataFrame, categorical: Sequence[str], label: str) -> Da
 
 def _pipeline(categorical: Sequence[str], numeric: Sequence[str], max_iter: int = 100,
               reg_param: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep")
-                for c in categorical]
+    indexer = StringIndexer(inputCols=list(categorical),
+                            outputCols=[f"{c}__idx" for c in categorical],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical],
                             outputCols=[f"{c}__vec" for c in categorical],
                             handleInvalid="keep")
@@ -53,7 +54,7 @@ def _pipeline(categorical: Sequence[str], numeric: Sequence[str], max_iter: int
                                 outputCol="__features")
     model = LogisticRegression(featuresCol="__features", labelCol="__label",
                                maxIter=max_iter, regParam=reg_param, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train_and_score(features: DataFrame, key: str, label: str, categorical: Sequence[str],
@@ -107,13 +108,13 @@ def _assign(df: DataFrame, zcols: Sequence[str], centers: list[list[float]]) ->
 
 
 def kmeans_clusters(df: DataFrame, columns: Sequence[str], k: int = 5, seed: int = 7,
-                    max_rounds: int = 50) -> DataFrame:
+                    max_rounds: int = 1000) -> DataFrame:
     """Cluster rows into k groups on standardised ``columns``; adds ``cluster`` (0..k-1).
 
     Spark ML's k-means (k-means|| start) finds the centers; Lloyd rounds then run until the
     assignment is stable, so every center is the mean of its members and every row sits in
     the cluster of its nearest center. An empty cluster is re-seeded with the row farthest
-    from its own center.
+    from its own center. Raises an error if ``max_rounds`` rounds leave it unstable.
     """
     checkpoint_dir(df.sparkSession)
     z = standardize(df.checkpoint(eager=True), columns)
@@ -123,7 +124,6 @@ def kmeans_clusters(df: DataFrame, columns: Sequence[str], k: int = 5, seed: int
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centers) < k:
         centers.append(centers[-1])
-    assigned = None
     for _ in range(max_rounds):
         assigned = _assign(z, zcols, centers)
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect()
@@ -139,9 +139,9 @@ def kmeans_clusters(df: DataFrame, columns: Sequence[str], k: int = 5, seed: int
                 new[i] = point
         moved = max(abs(a - b) for old, cur in zip(centers, new) for a, b in zip(old, cur))
         if moved <= 1e-12:
-            break
+            return assigned.drop(*zcols)
         centers = new
-    return assigned.drop(*zcols)
+    raise RuntimeError(f"clusters still change after {max_rounds} rounds")
 
 
 def _farthest(assigned: DataFrame, zcols: Sequence[str], centers: list[list[float]],

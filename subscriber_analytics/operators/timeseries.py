@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,22 +42,24 @@ def spikes_over_baseline(daily: DataFrame, group: Sequence[str], day: str, value
 
 
 def linear_trend_forecast(monthly: DataFrame, group: Sequence[str], month: str, value: str,
-                          horizon: int = 3) -> DataFrame:
-    """Least-squares line through each group's monthly values, extended ``horizon`` months.
+                          last_month: Column, horizon: int = 3) -> DataFrame:
+    """Least-squares line through each group's monthly values, read off for the ``horizon``
+    months after ``last_month``, which are the same for every group.
 
     Fit with the built-in regression aggregates over one row per group and month; returns
     group columns, the forecast month (first day), the forecast value and the months fitted.
     """
-    idx = F.months_between(F.col(month), F.lit("1970-01-01")).cast("int")
-    fit = (monthly.withColumn("__m", idx)
+    def index(day: Column) -> Column:
+        return F.months_between(day, F.lit("1970-01-01")).cast("int")
+
+    fit = (monthly.withColumn("__m", index(F.col(month)))
            .groupBy(*group)
            .agg(F.regr_slope(F.col(value), F.col("__m")).alias("slope"),
                 F.regr_intercept(F.col(value), F.col("__m")).alias("intercept"),
                 F.avg(value).alias("__mean"),
-                F.max("__m").alias("__last"), F.max(month).alias("__last_month"),
                 F.count(F.lit(1)).alias("months_fitted")))
-    ahead = fit.withColumn("__step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    line = F.col("intercept") + F.col("slope") * (F.col("__last") + F.col("__step"))
+    ahead = (fit.withColumn("__step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+             .withColumn(month, F.add_months(last_month, F.col("__step"))))
+    line = F.col("intercept") + F.col("slope") * index(F.col(month))
     predicted = F.coalesce(line, F.col("__mean"))
-    return ahead.select(*group, F.add_months("__last_month", F.col("__step")).alias(month),
-                        predicted.alias(f"forecast_{value}"), "months_fitted")
+    return ahead.select(*group, month, predicted.alias(f"forecast_{value}"), "months_fitted")

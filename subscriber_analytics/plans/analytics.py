@@ -510,27 +510,28 @@ def churn_by_preferred_channel(churn: DataFrame) -> DataFrame:
     return _churn_rate_by(churn, "preferred_channel")
 
 
-def complaint_reopen_report(raw_complaints: DataFrame, complaints: DataFrame) -> DataFrame:
-    """Per complaint type: tickets, tickets delivered again in a differing version, and the
-    mean growth of resolution days between a reopened ticket's versions.
+def complaint_update_report(raw_complaints: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Per complaint type: tickets, tickets delivered again in a differing version (an update,
+    mostly an open ticket that was closed), and the mean span of resolution days between an
+    updated ticket's versions. A missing resolution time counts as 0 days.
 
     Raw rows are first reduced to distinct versions per ticket (exact copies collapse in each
     task), then to one summary row per ticket, which meets the silver ticket for its type.
     """
     valid = raw_complaints.where(F.col("customer_id").isNotNull())
     versions = valid.groupBy(*valid.columns).agg(_count().alias("__copies"))
+    days = F.coalesce("resolution_days", F.lit(0))
     per_ticket = (versions.groupBy("complaint_id")
                   .agg(_count().alias("__versions"),
-                       (F.max("resolution_days") - F.min("resolution_days"))
-                       .alias("__extra_days")))
+                       (F.max(days) - F.min(days)).alias("__extra_days")))
     typed = complaints.select("complaint_id", "complaint_type").join(per_ticket, "complaint_id")
-    reopened = F.col("__versions") > 1
+    updated = F.col("__versions") > 1
     return (typed.groupBy("complaint_type")
             .agg(_count().alias("tickets"),
-                 F.count_if(reopened).alias("reopened_tickets"),
-                 F.avg(F.when(reopened, F.col("__extra_days"))).alias("avg_extra_days"))
-            .withColumn("reopen_rate", fn.ratio("reopened_tickets", "tickets"))
-            .select("complaint_type", "tickets", "reopened_tickets", "reopen_rate",
+                 F.count_if(updated).alias("updated_tickets"),
+                 F.avg(F.when(updated, F.col("__extra_days"))).alias("avg_extra_days"))
+            .withColumn("update_rate", fn.ratio("updated_tickets", "tickets"))
+            .select("complaint_type", "tickets", "updated_tickets", "update_rate",
                     "avg_extra_days"))
 
 
@@ -558,17 +559,18 @@ def customer_value_segments(customers: DataFrame, recharge: DataFrame) -> DataFr
     """Each paying subscriber's net revenue to date, paying months, mean monthly revenue and
     value band, to rank customers for retention offers.
 
-    Payments are summarised per customer and month first, then per customer; subscribers
-    absent from the master are left out.
+    Payments are summarised per customer and month first, then per customer. Payments without a
+    date count in the revenue but name no month; a subscriber with no others has a monthly revenue
+    of all of them. Subscribers absent from the master are left out.
     """
     total, has_nan = fn.decimal_parts("net_revenue")
-    monthly = (successful_recharges(recharge).where(F.col("recharge_day").isNotNull())
+    monthly = (successful_recharges(recharge)
                .groupBy("customer_id", fn.month_start("recharge_day").alias("month"))
                .agg(total.alias("__exact"), has_nan.alias("__nan")))
     per_customer = (monthly.groupBy("customer_id")
                     .agg(fn.decimal_total(F.sum("__exact"), F.max("__nan")).alias("net_revenue"),
-                         _count().alias("paying_months")))
+                         F.count("month").alias("paying_months")))
     known = per_customer.join(customers.select("customer_id"), "customer_id")
-    mean = F.col("net_revenue") / F.col("paying_months")
+    mean = F.col("net_revenue") / F.greatest("paying_months", F.lit(1))
     return known.select("customer_id", "net_revenue", "paying_months",
                         mean.alias("monthly_revenue"), fn.value_band(mean).alias("value_band"))

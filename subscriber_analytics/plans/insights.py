@@ -78,15 +78,18 @@ def usage_spike_days(usage: DataFrame, baseline_days: int = 28,
 def monthly_data_forecast(usage: DataFrame, horizon: int = 3) -> DataFrame:
     """Linear-trend forecast of total gigabytes per network type for the next months.
 
-    Fitted on complete calendar months only: the last month of the data is left out when it
-    is still running (its last session day is not the month's last day).
+    Only the last month of the whole feed is left out of the fit, and only while it is still
+    running (its last session day is not the month's last day). Every network type is forecast
+    for the same months, those after the last session.
     """
     clean = usage.where(F.col("usage_date").isNotNull() & ~F.isnan("data_used_gb"))
     monthly = (clean.groupBy("network_type", fn.month_start("usage_date").alias("month"))
                .agg(fn.sum_hundredths("data_used_gb").alias("data_gb"),
                     F.max("usage_date").alias("__last_day")))
-    complete = monthly.where(F.col("__last_day") == F.last_day("month")).drop("__last_day")
-    return linear_trend_forecast(complete, ["network_type"], "month", "data_gb", horizon)
+    end = monthly.agg(F.max("__last_day")).scalar()
+    complete = monthly.where((F.last_day("month") <= end)).drop("__last_day")
+    return linear_trend_forecast(complete, ["network_type"], "month", "data_gb",
+                                 fn.month_start(end), horizon)
 
 
 def session_sample_audit(usage: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -111,6 +114,10 @@ def late_session_report(usage: DataFrame, lag_hours: float = 24.0) -> DataFrame:
                        F.col("high_mark").cast("timestamp"), "lag_hours")
 
 
+# The quota that the plan catalogue gives for plans without one.
+UNLIMITED_QUOTA_GB = 999
+
+
 def churn_features(customers: DataFrame, plans: DataFrame, usage: DataFrame,
                    recharge: DataFrame, complaints: DataFrame,
                    plans_broadcast: bool | int = True) -> DataFrame:
@@ -135,6 +142,7 @@ def churn_features(customers: DataFrame, plans: DataFrame, usage: DataFrame,
     df = lookup_join(df, paid, "customer_id")
     df = lookup_join(df, tickets, "customer_id")
     end = F.date_add(sessions.agg(F.max("last_usage")).scalar(), 1)
+    unlimited = F.col("data_quota_gb") == UNLIMITED_QUOTA_GB
     return df.select(
         "customer_id", "churn_flag",
         fn.age_group("age").alias("age_band"),
@@ -142,7 +150,9 @@ def churn_features(customers: DataFrame, plans: DataFrame, usage: DataFrame,
         "device_type", "preferred_channel",
         F.coalesce(F.col("plan_type"), F.lit("missing")).alias("plan_type"),
         F.coalesce(F.col("monthly_price"), F.lit(0.0)).alias("monthly_price"),
-        F.least(F.coalesce(F.col("data_quota_gb"), F.lit(0.0)), F.lit(100.0)).alias("quota_gb"),
+        F.when(unlimited, 0.0).otherwise(F.coalesce("data_quota_gb", F.lit(0.0)))
+        .alias("quota_gb"),
+        F.when(unlimited, 1.0).otherwise(0.0).alias("unlimited_data"),
         F.log1p(F.coalesce(F.col("sessions"), F.lit(0))).alias("log_sessions"),
         F.log1p(F.coalesce(F.col("total_gb"), F.lit(0.0))).alias("log_total_gb"),
         F.coalesce(F.col("avg_minutes"), F.lit(0.0)).alias("avg_minutes"),
@@ -157,8 +167,8 @@ def churn_features(customers: DataFrame, plans: DataFrame, usage: DataFrame,
 
 
 CHURN_CATEGORICAL = ("age_band", "gender", "device_type", "preferred_channel", "plan_type")
-CHURN_NUMERIC = ("monthly_price", "quota_gb", "log_sessions", "log_total_gb", "avg_minutes",
-                 "log_recharges", "revenue", "complaints", "days_since_usage",
+CHURN_NUMERIC = ("monthly_price", "quota_gb", "unlimited_data", "log_sessions", "log_total_gb",
+                 "avg_minutes", "log_recharges", "revenue", "complaints", "days_since_usage",
                  "days_since_recharge", "tenure_days")
 
 

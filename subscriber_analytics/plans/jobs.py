@@ -381,10 +381,10 @@ def churn_by_preferred_channel(spark: SparkSession, source_dir: str | TableStore
     return analytics.churn_by_preferred_channel(_layers(spark, source_dir).churn)
 
 
-def complaint_reopen_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tickets delivered again in a differing version, per complaint type."""
+def complaint_update_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets updated after their first delivery, per complaint type."""
     layers = _layers(spark, source_dir)
-    return analytics.complaint_reopen_report(layers.raw(COMPLAINTS), layers.complaints)
+    return analytics.complaint_update_report(layers.raw(COMPLAINTS), layers.complaints)
 
 
 def plan_change_flows(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
@@ -494,15 +494,17 @@ def late_session_report(spark: SparkSession, source_dir: str | TableStore) -> Da
 
 
 def churn_propensity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Churn likelihood per subscriber; stores tables churn_scores and churn_model_metrics
-    (ROC AUC over all flagged customers, and on a held-out fifth)."""
+    """Churn likelihood per subscriber; stores tables churn_features (read by every training
+    step), churn_scores and churn_model_metrics (ROC AUC over all flagged customers, and on a
+    held-out fifth)."""
     layers = _layers(spark, source_dir)
     features = insights.churn_features(layers.customers, layers.plans, layers.usage,
                                        layers.recharge, layers.complaints,
                                        layers.plans_fit_broadcast)
+    store = TableStore(spark)
+    features = store.overwrite(features, "churn_features")
     scores, auc = insights.churn_propensity_scores(features)
     held_out = insights.churn_holdout_auc(features)
-    store = TableStore(spark)
     counted = scores.agg(F.count(F.lit(1)).alias("scored_customers"))
     metrics = counted.select(
         F.explode(F.array(

@@ -51,26 +51,27 @@ def test_forecast_extends_a_least_squares_line(layers):
     rows = insights.monthly_data_forecast(layers.usage).collect()
     clean = layers.usage.where(F.col("usage_date").isNotNull() & ~F.isnan("data_used_gb"))
     monthly = defaultdict(dict)
-    last_day = defaultdict(dict)
+    end = clean.agg(F.max("usage_date")).first()[0]
     for r in clean.select("network_type", "usage_date", "data_used_gb").collect():
         m = r.usage_date.replace(day=1)
         monthly[r.network_type][m] = monthly[r.network_type].get(m, 0) + r.data_used_gb
-        last_day[r.network_type][m] = max(last_day[r.network_type].get(m, r.usage_date),
-                                          r.usage_date)
     by_net = defaultdict(list)
     for r in rows:
         by_net[r.network_type].append(r)
     assert set(by_net) == set(monthly)
     for net, months in monthly.items():
-        complete = sorted(m for m in months
-                          if last_day[net][m].day == calendar.monthrange(m.year, m.month)[1])
+        running = end.day < calendar.monthrange(end.year, end.month)[1]
+        complete = sorted(m for m in months if not running or m < end.replace(day=1))
         x = np.array([(m.year - 1970) * 12 + m.month - 1 for m in complete], dtype=float)
         y = np.array([months[m] for m in complete])
         slope, intercept = np.polyfit(x, y, 1)
         forecasts = sorted(by_net[net], key=lambda r: r.month)
-        assert len(forecasts) == 3
+        assert {r.months_fitted for r in forecasts} == {len(complete)}
+        last = (end.year - 1970) * 12 + end.month - 1
+        assert [(r.month.year - 1970) * 12 + r.month.month - 1 for r in forecasts] == \
+            [last + 1, last + 2, last + 3]
         for step, r in enumerate(forecasts, start=1):
-            line = intercept + slope * (x[-1] + step)
+            line = intercept + slope * (last + step)
             assert r.forecast_data_gb == pytest.approx(line, rel=1e-6)
 
 
