@@ -79,6 +79,9 @@ JOBS: dict[str, Job] = {
     "complaint_update_report": layer_jobs.complaint_update_report,
     "plan_change_flows": layer_jobs.plan_change_flows,
     "customer_value_segments": layer_jobs.customer_value_segments,
+    "monthly_churn_rate": layer_jobs.monthly_churn_rate,
+    "complaint_before_churn": layer_jobs.complaint_before_churn,
+    "failed_payment_recovery": layer_jobs.failed_payment_recovery,
     "raw_feed_validation": layer_jobs.raw_feed_validation,
     "null_profile": layer_jobs.null_profile,
     "duplicate_key_report": layer_jobs.duplicate_key_report,

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.plans import analytics, insights, quality, refresh, reports
+from subscriber_analytics.plans import (
+    analytics, insights, quality, refresh, reports, retention,
+)
 from subscriber_analytics.plans.layers import Layers
 from subscriber_analytics.sources.catalog import GOLD_DATABASE, TableStore
 from subscriber_analytics.sources.feeds import (
-    COMPLAINTS, CUSTOMERS, FEEDS, PLANS, RECHARGE, USAGE,
+    COMPLAINTS, CUSTOMERS, FEEDS, PLANS, RECHARGE, USAGE, read_churn_dates,
 )
 
 
@@ -398,6 +400,25 @@ def customer_value_segments(spark: SparkSession, source_dir: str | TableStore) -
     return analytics.customer_value_segments(layers.customers, layers.recharge)
 
 
+# retention --------------------------------------------------------------------------------
+def monthly_churn_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriber base month by month, with who joined, who left and the churn rate."""
+    return retention.monthly_churn_rate(_layers(spark, source_dir).customers,
+                                        read_churn_dates(spark, source_dir))
+
+
+def complaint_before_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complaints of churned subscribers per type and months before they left."""
+    layers = _layers(spark, source_dir)
+    return retention.complaint_before_churn(
+        layers.customers, read_churn_dates(spark, source_dir), layers.complaints)
+
+
+def failed_payment_recovery(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
+    """Failed payments made good within a week, and money that stays lost, per channel."""
+    return retention.failed_payment_recovery(_layers(spark, source_dir).recharge)
+
+
 # data quality -----------------------------------------------------------------------------
 def _raw_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     layers = _layers(spark, source_dir)

@@ -132,3 +132,10 @@ def read_feed(spark: SparkSession, source_dir: str, feed: Feed | str,
     casts = {c: df[c].try_cast(_TYPES[t]) for c, t in declared.items()
              if c in current and current[c] != _TYPES[t]}
     return df.withColumns(casts) if casts else df
+
+
+def read_churn_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days on which subscribers left (``customer_id``, ``churn_date`` as text), delivered
+    beside the feeds."""
+    return (spark.read.parquet(join_path(source_dir, "churn_dates.parquet"))
+            .select("customer_id", "churn_date"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-FEED_TABLES = ("customers", "plans", "internet_usage", "recharge", "complaints")
+FEED_TABLES = ("customers", "plans", "internet_usage", "recharge", "complaints", "churn_dates")
 
 
 def duckdb_rows(source_dir: str, sql: str, tables=FEED_TABLES) -> tuple[list[str], list[tuple]]:
