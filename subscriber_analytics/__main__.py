@@ -4,6 +4,7 @@
     python -m subscriber_analytics JOB SOURCE_DIR [--rows N] [--master local[*]]
     python -m subscriber_analytics JOB --from-tables     (reports over stored silver and gold)
     python -m subscriber_analytics JOB SOURCE_DIR --explain   (the physical plan)
+    python -m subscriber_analytics full_refresh SOURCE_DIR --format csv
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import argparse
 
 from subscriber_analytics.jobs import JOBS
+from subscriber_analytics.plans.layers import Layers
 from subscriber_analytics.session import build_session
 from subscriber_analytics.sources.catalog import TableStore
 
@@ -26,6 +28,8 @@ def main(argv: list[str] | None = None) -> None:
                         help="read the silver and gold tables stored by full_refresh")
     parser.add_argument("--explain", action="store_true",
                         help="print the physical plan instead of the rows")
+    parser.add_argument("--format", default="parquet",
+                        help="format of the raw feeds, for example csv (not for streaming jobs)")
     args = parser.parse_args(argv)
     if args.job == "list":
         width = max(len(name) for name in JOBS)
@@ -37,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("give a known job name and a source folder (or --from-tables)")
     spark = build_session(master=args.master)
     source = TableStore(spark) if args.from_tables else args.source_dir
+    if args.format != "parquet" and not args.from_tables:
+        source = Layers(spark, args.source_dir, args.format)
     result = JOBS[args.job](spark, source)
     if args.explain:
         result.explain(mode="formatted")

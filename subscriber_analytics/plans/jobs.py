@@ -3,7 +3,8 @@
 Report jobs build the layers they need lazily from the raw feeds and return the report as a
 DataFrame; nothing runs until the caller acts on it. Report and analytics jobs also accept a
 ``TableStore`` in place of the folder: they then read the silver and gold tables a
-``full_refresh`` stored, which is how scheduled reports should run on large data. Jobs whose
+``full_refresh`` stored, which is how scheduled reports should run on large data. Feeds in another
+format than Parquet are passed as ``Layers(spark, folder, "csv")`` in place of the folder. Jobs whose
 purpose is to store a table write it into the session catalog and return the stored table.
 """
 
@@ -22,8 +23,10 @@ from subscriber_analytics.sources.feeds import (
 )
 
 
-def _layers(spark: SparkSession, source_dir: str | TableStore) -> Layers:
+def _layers(spark: SparkSession, source_dir: str | TableStore | Layers) -> Layers:
     """Layers built from a folder of raw feeds, or read from a store a refresh filled."""
+    if isinstance(source_dir, Layers):
+        return source_dir
     if isinstance(source_dir, TableStore):
         return Layers.from_tables(spark, source_dir)
     return Layers(spark, source_dir)
@@ -64,8 +67,9 @@ def _store_gold(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return TableStore(spark).overwrite(df, name, GOLD_DATABASE)
 
 
-def _gold_layers(spark: SparkSession, source_dir: str) -> Layers:
-    return Layers(spark, source_dir, split_hot_keys=True)
+def _gold_layers(spark: SparkSession, source_dir: str | Layers) -> Layers:
+    feeds = _layers(spark, source_dir)
+    return Layers(spark, feeds.source_dir, feeds.fmt, split_hot_keys=True)
 
 
 def gold_customer_churn_analysis_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -241,7 +245,7 @@ def recharge_success_rate_by_channel(spark: SparkSession,
 
 def plan_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts billed on a plan other than the subscriber's current plan."""
-    layers = Layers(spark, source_dir, split_hot_keys=True)
+    layers = _gold_layers(spark, source_dir)
     return analytics.plan_mismatch_report(layers.usage, layers.recharge, layers.customers,
                                           layers.hot_customers(USAGE),
                                           layers.hot_customers(RECHARGE))
@@ -403,15 +407,16 @@ def customer_value_segments(spark: SparkSession, source_dir: str | TableStore) -
 # retention --------------------------------------------------------------------------------
 def monthly_churn_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subscriber base month by month, with who joined, who left and the churn rate."""
-    return retention.monthly_churn_rate(_layers(spark, source_dir).customers,
-                                        read_churn_dates(spark, source_dir))
+    layers = _layers(spark, source_dir)
+    return retention.monthly_churn_rate(layers.customers,
+                                        read_churn_dates(spark, layers.source_dir))
 
 
 def complaint_before_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Complaints of churned subscribers per type and months before they left."""
     layers = _layers(spark, source_dir)
     return retention.complaint_before_churn(
-        layers.customers, read_churn_dates(spark, source_dir), layers.complaints)
+        layers.customers, read_churn_dates(spark, layers.source_dir), layers.complaints)
 
 
 def failed_payment_recovery(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
@@ -452,9 +457,10 @@ def usage_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # loads and refreshes ----------------------------------------------------------------------
-def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def bronze_load(spark: SparkSession, source_dir: str | Layers) -> DataFrame:
     """Load the five raw feeds into bronze tables."""
-    return refresh.bronze_load(spark, source_dir)
+    feeds = _layers(spark, source_dir)
+    return refresh.bronze_load(spark, feeds.source_dir, fmt=feeds.fmt)
 
 
 def bronze_schema_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -462,9 +468,10 @@ def bronze_schema_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.bronze_schema_report(spark, source_dir)
 
 
-def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, source_dir: str | Layers) -> DataFrame:
     """Rebuild all 14 tables in layer order."""
-    return refresh.full_refresh(spark, source_dir)
+    feeds = _layers(spark, source_dir)
+    return refresh.full_refresh(spark, feeds.source_dir, fmt=feeds.fmt)
 
 
 def usage_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -112,6 +112,34 @@ def full_refresh(spark: SparkSession, source_dir: str, store: TableStore | None
     return _count_rows(store, tables, labels)
 
 
+def stored_column_profile(store: TableStore) -> DataFrame:
+    """What each column of the 14 stored tables holds: type, rows, NULLs and characters of text.
+
+    One row per table and column, ``load_date`` left out; ``text_length`` is NULL for columns that
+    are not text. Every table is read once.
+    """
+    tables = ([(f.bronze_table, None) for f in FEEDS] + [(f.silver_table, None) for f in FEEDS]
+              + [(name, GOLD_DATABASE) for name in GOLD_TABLES])
+    parts = []
+    for name, database in tables:
+        table = store.read(name, database).drop("load_date")
+        columns = []
+        for field in table.schema.fields:
+            kind, c = field.dataType.simpleString(), F.col(field.name)
+            length = F.coalesce(F.sum(F.char_length(c)), F.lit(0)) if kind == "string" \
+                else F.lit(None)
+            columns.append(F.struct(
+                F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"),
+                F.lit(kind).alias("data_type"), F.count(F.lit(1)).alias("row_count"),
+                F.count_if(c.isNull()).alias("null_count"),
+                length.cast("long").alias("text_length")))
+        parts.append(table.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # keyed merges -------------------------------------------------------------------------
 RAW_NETWORK = "network_type_raw"
 

@@ -93,9 +93,19 @@ FEEDS: tuple[Feed, ...] = (CUSTOMERS, PLANS, USAGE, RECHARGE, COMPLAINTS)
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 
+# What Spark's CSV reader puts into empty fields to tell them from empty text; no text looks so.
+NO_VALUE = "\0no value\0"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV file with a header; with a schema no inference pass is made."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    """Read a CSV file, or a folder of them, with headers; with a schema no inference pass is made.
+
+    Values may be quoted, with quotes doubled inside, and may hold line breaks. An empty field is
+    NULL and a quoted empty one is empty text. One file is read by one task, so a large feed
+    should arrive as a folder of part files.
+    """
+    reader = spark.read.options(header=True, mode="PERMISSIVE", escape='"', multiLine=True,
+                                nullValue=NO_VALUE)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
