@@ -46,7 +46,7 @@ def _packed(vectors: DataFrame, key: str) -> DataFrame:
             matrix[np.arange(matrix.shape[1]) < widths[:, None]] = terms.flatten().to_numpy()
             ids = table["id"].to_numpy().astype(np.int64)
             return pa.RecordBatch.from_pydict({
-                "first": ids[:1], "ids": [ids.tobytes()], "terms": [matrix.tobytes()]})
+                "ids": [ids.tobytes()], "terms": [matrix.tobytes()]})
 
         parts, n = [], 0
         for batch in batches:
@@ -59,11 +59,10 @@ def _packed(vectors: DataFrame, key: str) -> DataFrame:
         if n:
             yield row(parts)
 
-    schema = "first long, ids binary, terms binary"
     ranges = max(1, math.ceil(vectors.count() / RANGE))
-    packed = (vectors.repartitionByRange(ranges, "id").sortWithinPartitions("id")
-              .mapInArrow(pack, schema).checkpoint())
-    return packed.withColumn(key, F.row_number().over(Window.orderBy("first")) - 1).drop("first")
+    return (vectors.repartitionByRange(ranges, "id").sortWithinPartitions("id")
+            .mapInArrow(pack, "ids binary, terms binary")
+            .withColumn(key, F.monotonically_increasing_id()).checkpoint())
 
 
 def _matrix(ids: bytes, terms: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,12 +130,9 @@ def top_scores(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFra
     groups = _packed(queries.select("id", "terms").dropna(), "group").select(
         "group", F.col("ids").alias("query_ids"), F.col("terms").alias("query_terms"))
 
-    def numbers(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)) if count else
-                         F.array().cast("array<int>"))
-
-    meetings = (ranges.withColumn("group", numbers(groups.count()))
-                .join(groups.withColumn("range", numbers(ranges.count())), ["range", "group"])
+    # Only the keys are copied to every task; the matrices stay spread.
+    meetings = (ranges.crossJoin(F.broadcast(groups.select("group")))
+                .join(groups.crossJoin(F.broadcast(ranges.select("range"))), ["range", "group"])
                 .select("ids", "terms", "query_ids", "query_terms"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

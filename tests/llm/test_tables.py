@@ -139,3 +139,12 @@ def test_search_finds_the_exact_best(spark, monkeypatch):
     few = table.where("id < 3")
     assert search.top_scores(few, few).count() == 6
     assert search.top_scores(table.limit(0), table).count() == 0
+
+
+def test_search_keeps_vectors_spread(spark):
+    table = spark.range(20_000).select("id", F.array(F.col("id") % 7.0).alias("terms"))
+    found = search.top_scores(table, table.where("id % 5000 = 0"), 2)
+    assert "SinglePartition" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.query_id, r.rank, r.id) for r in found.collect()} == {
+        (q, rank, [6, 13][rank - 1]) for q in range(5000, 20_000, 5000) for rank in (1, 2)} | {
+        (0, rank, [1, 2][rank - 1]) for rank in (1, 2)}
