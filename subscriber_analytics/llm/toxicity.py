@@ -1,7 +1,7 @@
 """Toxicity by compression distance: which dictionary makes a window of text shorter?
 
 Two zstandard dictionaries are trained, one on ordinary text and one on the words that toxic texts
-share and ordinary texts lack. A window, one word with the spaces around it, counts as toxic if
+use far more often than ordinary ones. A window, one word with the spaces around it, counts as toxic if
 the toxic dictionary saves enough bytes over the ordinary one. A text's share of toxic windows is
 compared with a threshold calibrated on texts that neither dictionary has seen.
 """
@@ -26,6 +26,8 @@ from subscriber_analytics.session import join_path
 LEAD = b" " * 32
 SAVED_BYTES = 3
 SEGMENT = 5
+# How many times as frequent as in ordinary texts a telling run of characters is in toxic ones.
+LEAST_RATIO = 5
 ORDINARY_DICTIONARY_BYTES = 1 << 17
 REMEMBERED_WORDS = 500_000
 PARAMETERS = dict(window_log=17, hash_log=17, chain_log=17, search_log=5, min_match=3,
@@ -79,18 +81,30 @@ def _segments(words: set[str]) -> set[str]:
     return {f" {word} "[i:i + SEGMENT] for word in words for i in range(len(word) + 3 - SEGMENT)}
 
 
-def _toxic_content(toxic: list[str], ordinary: list[str], ratio: float) -> bytes:
-    """Words of toxic texts with a run of characters that is ``ratio`` times as frequent there as
-    in ordinary texts, commonest last, where zstandard reaches them most cheaply."""
+def _evidence(inside: np.ndarray, outside: np.ndarray, share: float) -> np.ndarray:
+    """How surely runs of characters favour toxic texts: chance puts that many of the texts with a
+    run among the toxic ones, a ``share`` of all, with a probability below exp(-evidence)."""
+    found = inside / (inside + outside)
+    rest = (1 - found) * np.log(np.maximum(1 - found, 1e-300) / (1 - share))
+    return np.where(found > share, (inside + outside) * (found * np.log(found / share) + rest), 0)
+
+
+def _toxic_words(toxic: list[str], ordinary: list[str]) -> list[str]:
+    """Words of toxic texts with a run of characters that favours these clearly, and more than
+    chance would let any run do; commonest last, where zstandard reaches them most cheaply."""
     toxic_words = [set(text.split()) for text in toxic]
     inside = Counter(s for words in toxic_words for s in _segments(words))
     outside = Counter(s for text in ordinary for s in _segments(set(text.split())))
-    telling = {s for s, n in inside.items() if n >= 3 and
-               n / len(toxic) > ratio * (outside[s] + 0.5) / max(1, len(ordinary))}
+    runs = [s for s, n in inside.items() if n > 1]
+    if not runs or not ordinary:
+        return []
+    evidence = _evidence(np.array([inside[s] for s in runs]), np.array([outside[s] for s in runs]),
+                         len(toxic) / (len(toxic) + len(ordinary)))
+    telling = {s for s, x in zip(runs, evidence, strict=True) if x > np.log(len(runs)) and
+               inside[s] / len(toxic) > LEAST_RATIO * outside[s] / len(ordinary)}
     found = Counter(word for words in toxic_words for word in words
                     if not telling.isdisjoint(_segments({word})))
-    ranked = sorted(found, key=lambda word: (found[word], word))
-    return f" {'  '.join(ranked)} ".encode() if ranked else b""
+    return sorted(found, key=lambda word: (found[word], word))
 
 
 def _threshold(toxic: np.ndarray, ordinary: np.ndarray) -> float:
@@ -104,8 +118,38 @@ def _threshold(toxic: np.ndarray, ordinary: np.ndarray) -> float:
     return float((cuts[best] + cuts[best + 1]) / 2)
 
 
+def _ordinary_dictionary(texts: list[str], toxic: set[str]) -> bytes:
+    """A dictionary trained on ordinary text, without the toxic words that it may use as well."""
+    lines = [" ".join(word for word in line.split() if word not in toxic).encode()
+             for text in texts for line in text.split("\n")]
+    lines = [line for line in lines if len(line) > 20]
+    if len(lines) < 100:
+        return b""
+    return zstandard.train_dictionary(
+        min(ORDINARY_DICTIONARY_BYTES, sum(map(len, lines)) // 10), lines).as_bytes()
+
+
+def fit_toxicity(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
+    """Make the dictionaries from the first two thirds of both lists of lower-case texts and set
+    the threshold by the rest."""
+    texts = {1: toxic, 0: ordinary}
+    learn = {label: found[:-len(found) // 3] for label, found in texts.items()}
+    words = _toxic_words(learn[1], learn[0])
+    if not words:
+        return ToxicityModel(b"", b"", 0.1)
+    # zstandard finds nothing at the very start of a dictionary.
+    content = LEAD + f"{'  '.join(words)} ".encode()
+    plain = _ordinary_dictionary(learn[0], set(words))
+    if not plain:
+        return ToxicityModel(content, plain, 0.1)
+    windows = _Windows(ToxicityModel(content, plain, 0.0))
+    shares = {label: np.array([windows.share(text.encode()) for text in
+                               found[-len(found) // 3:]]) for label, found in texts.items()}
+    return ToxicityModel(content, plain, _threshold(shares[1], shares[0]))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3_000,
-                   ordinary_rows: int = 6_000, ratio: float = 60.0) -> ToxicityModel:
+                   ordinary_rows: int = 6_000) -> ToxicityModel:
     """Train on about ``toxic_rows`` and ``ordinary_rows`` labelled texts, chosen by a hash.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; null
@@ -121,17 +165,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3_000,
             .join(F.broadcast(chosen), "doc_id").where("text IS NOT NULL")
             .select("text", "toxic").distinct().orderBy(F.xxhash64("text"), "toxic").collect())
     texts = {label: [row["text"] for row in rows if row["toxic"] == label] for label in (0, 1)}
-    learn = {label: found[:-len(found) // 3] for label, found in texts.items()}
-    content = _toxic_content(learn[1], learn[0], ratio)
-    lines = [line.encode() for text in learn[0] for line in text.split("\n") if len(line) > 20]
-    if not content or len(lines) < 100:
-        return ToxicityModel(content, b"", 0.1)
-    ordinary = zstandard.train_dictionary(
-        min(ORDINARY_DICTIONARY_BYTES, sum(map(len, lines)) // 10), lines).as_bytes()
-    windows = _Windows(ToxicityModel(content, ordinary, 0.0))
-    shares = {label: np.array([windows.share(text.encode()) for text in
-                               found[-len(found) // 3:]]) for label, found in texts.items()}
-    return ToxicityModel(content, ordinary, _threshold(shares[1], shares[0]))
+    return fit_toxicity(texts[1], texts[0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
