@@ -123,10 +123,12 @@ def _ordinary_dictionary(texts: list[str], toxic: set[str]) -> bytes:
     lines = [" ".join(word for word in line.split() if word not in toxic).encode()
              for text in texts for line in text.split("\n")]
     lines = [line for line in lines if len(line) > 20]
-    if len(lines) < 100:
-        return b""
-    return zstandard.train_dictionary(
-        min(ORDINARY_DICTIONARY_BYTES, sum(map(len, lines)) // 10), lines).as_bytes()
+    try:
+        return zstandard.train_dictionary(
+            min(ORDINARY_DICTIONARY_BYTES, sum(map(len, lines)) // 10), lines).as_bytes()
+    except (zstandard.ZstdError, ValueError):
+        # Too little text to choose from serves whole.
+        return b"\n".join(lines)[-ORDINARY_DICTIONARY_BYTES:]
 
 
 def fit_toxicity(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
@@ -140,8 +142,6 @@ def fit_toxicity(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     # zstandard finds nothing at the very start of a dictionary.
     content = LEAD + f"{'  '.join(words)} ".encode()
     plain = _ordinary_dictionary(learn[0], set(words))
-    if not plain:
-        return ToxicityModel(content, plain, 0.1)
     windows = _Windows(ToxicityModel(content, plain, 0.0))
     shares = {label: np.array([windows.share(text.encode()) for text in
                                found[-len(found) // 3:]]) for label, found in texts.items()}
