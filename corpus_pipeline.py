@@ -32,11 +32,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once if it repeats.
 
-    Documents without an id cannot be told apart and go.
+    Id and text together name a document, so missing and shared ids lose none; documents without
+    an id come last.
     """
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return (docs.join(first, "doc_id", "left_semi").withColumn("_copy", copy)
+    named = docs.withColumn("_key", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    groups = near_duplicate_groups(named.select(F.col("_key").alias("doc_id"), "text"))
+    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_key"))
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return (named.join(first, "_key", "left_semi").withColumn("_copy", copy)
             .where("_copy = 1").select(docs.columns))
 
 
