@@ -18,15 +18,14 @@ from subscriber_analytics.llm.segmentation import encode_documents
 from subscriber_analytics.llm.simhash import near_duplicate_groups
 from subscriber_analytics.session import checkpoint_dir, join_path
 
-# A language must be likelier than all others together.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a clear language among those labelled."""
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED)
-                       & (F.col("score") > LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    """Drop documents without letters; without labelled languages nothing else is known to go."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    return identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(
+        docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
