@@ -7,21 +7,22 @@ the piece lattice gives; the language under which the text is likeliest wins.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.llm.batches import add_columns
-from subscriber_analytics.llm.lattice import distinct_words, lattice_of, read_model
+from subscriber_analytics.llm.lattice import by_length, distinct_words, lattice_of, read_model
 from subscriber_analytics.session import join_path
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+# Letters by Unicode category: neither digits nor numerals such as a half or a Roman twelve.
+LETTER = regex.compile(r"\p{L}")
 # Distinct words whose scores a task remembers before it starts anew.
 REMEMBERED_WORDS = 500_000
 
@@ -87,15 +88,15 @@ class _Scorer:
         words, order, counts = distinct_words(texts)
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        new = [word for word in words if word not in self.known]
-        if new:
+        for new in by_length([word for word in words if word not in self.known]):
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)),
                                   strict=True))
             edges = self.lattice.edges(new)
             # A character outside the vocabulary counts as the unknown piece, number 0.
             weights = self.model.probabilities[np.maximum(edges[2], 0)]
-            total = self.lattice.forward(edges, weights)[edges[4]]
-            self.scores = np.concatenate([self.scores, np.log(total)])
+            total, factor = self.lattice.forward(edges, weights)
+            scores = np.log(total[edges[4]]) if factor is None else factor[edges[4]]
+            self.scores = np.concatenate([self.scores, scores])
         rows = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         out = np.zeros((len(texts), len(self.model.languages)))
         filled = counts > 0

@@ -18,9 +18,10 @@ import sentencepiece
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-# A word with the space before it, spare spaces, or a line break. Runs of more than 32 characters
-# without a space are cut, which keeps products of probabilities within a double's range.
-WORD = re.compile(r" ?[^ \n]{1,32}| {1,16}(?= )|[ \n]")
+# A word with the spaces before it, spaces at the end of a line, or a line break.
+WORD = re.compile(r" *[^ \n]+| +|\n")
+# Up to so many characters, products of probabilities stay within a double's range.
+SHORT = 32
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -104,16 +105,29 @@ class Lattice:
         bounds = np.flatnonzero(np.diff(depth, prepend=0, append=-1))
         return start + shift, to + shift, piece, bounds, stop + np.arange(len(words), dtype=np.int32)
 
-    def forward(self, edges: tuple[np.ndarray, ...], weights: np.ndarray) -> np.ndarray:
-        """Summed weight of all segmentations up to each node; ``weights`` (piece or row of
-        pieces) are given per edge."""
+    def forward(self, edges: tuple[np.ndarray, ...], weights: np.ndarray
+                ) -> tuple[np.ndarray, np.ndarray | None]:
+        """Summed weight of all segmentations up to each node, and the logarithm of the factor it
+        was divided by, None if all words are short.
+
+        ``weights`` (piece or row of pieces) are given per edge. In a long word each sum becomes 1
+        and its logarithm moves to the factor, so that no sum grows too small.
+        """
         start, end, _, bounds, last = edges
         total = np.ones((last[-1] + 1, *weights.shape[1:]))
+        factor = np.zeros_like(total) if len(bounds) > SHORT + 1 else None
         for low, high in zip(bounds[:-1], bounds[1:], strict=True):
             first = np.flatnonzero(np.diff(end[low:high], prepend=-1))
             reached = total[start[low:high]] * weights[low:high]
-            total[end[low:high][first]] = np.add.reduceat(reached, first)
-        return total
+            to = end[low:high][first]
+            if factor is None:
+                total[to] = np.add.reduceat(reached, first)
+            else:
+                # Factors are compared with that of the node before, which no edge starts behind.
+                before = factor[end[low:high] - 1]
+                reached *= np.exp(factor[start[low:high]] - before)
+                factor[to] = before[first] + np.log(np.add.reduceat(reached, first))
+        return total, factor
 
 
 @lru_cache(maxsize=1)
@@ -122,6 +136,13 @@ def lattice_of(model: bytes) -> Lattice:
     return Lattice(model)
 
 
+def by_length(words: list[str]) -> list[list[str]]:
+    """Short words and long ones, whose sums take more work; neither list is empty."""
+    short = [word for word in words if len(word) <= SHORT]
+    long = [word for word in words if len(word) > SHORT]
+    return [part for part in (short, long) if part]
+
+
 def distinct_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct words, the number of each word in reading order, and the words of each text."""
     found = [WORD.findall(text) for text in texts]

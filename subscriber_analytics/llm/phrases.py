@@ -24,7 +24,9 @@ from subscriber_analytics.session import checkpoint_dir, join_path
 LONGEST = 4
 NO_LANGUAGE = "und"
 # Text counted at once in a task; longer texts are cut where a phrase can't continue.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_500_000
+# Phrases that a task passes on at once.
+ROWS = 50_000
 # Sets of phrases have a fixed size. Two phrases that share a bit make more phrases be counted, no
 # fewer.
 SET_BITS = 25
@@ -140,9 +142,11 @@ def count_phrases(docs: DataFrame, **how: int | PhraseSet) -> DataFrame:
     """
     def rows(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         for length, phrases, counts in phrases_in(texts, lang, **how):
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(lang, len(phrases)), pa.repeat(pa.scalar(length, pa.int32()), len(phrases)),
-                 phrases.cast(pa.string()), pa.array(counts)], ["lang", "words", "phrase", "f"])
+            for low in range(0, len(phrases), ROWS):
+                own = phrases[low:low + ROWS].cast(pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(own)), pa.repeat(pa.scalar(length, pa.int32()), len(own)),
+                     own, pa.array(counts[low:low + ROWS])], ["lang", "words", "phrase", "f"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}

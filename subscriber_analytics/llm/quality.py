@@ -110,5 +110,6 @@ def ablation(ledger: DataFrame, policy: int = CURRENT_POLICY) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality ledger of all documents with the verdicts of the first and current policy."""
     docs = spark.read.parquet(join_path(sf_dir, "documents.parquet")).select("doc_id", "text")
-    return (quality_ledger(docs).drop("text")
-            .withColumn("base_failed", ~passes(1)).withColumn("kept", passes()))
+    counts = [name for name in MEASURES if name != "n_lines"]
+    return quality_ledger(docs).select("doc_id", *counts, (~passes(1)).alias("base_failed"),
+                                       passes().alias("kept"), "n_lines", "failures")

@@ -88,9 +88,11 @@ def update_ledger(versions: DataFrame, ledger: str, first: bool = False) -> Data
 def with_secrets(versions: DataFrame, findings: DataFrame) -> DataFrame:
     """Add ``secrets`` to every version: the findings of its content, an empty list if none.
 
-    Only contents with secrets are joined. A column of that name is replaced.
+    Only contents with secrets are joined, each once, even if scans that ran at the same time wrote
+    it twice. A column of that name is replaced.
     """
-    hits = findings.where(F.size("secrets") > 0).withColumnRenamed("blob", "_blob")
+    hits = (findings.where(F.size("secrets") > 0).dropDuplicates(["blob"])
+            .withColumnRenamed("blob", "_blob"))
     return (versions.drop("secrets").withColumn("_blob", _blob()).join(hits, "_blob", "left")
             .drop("_blob")
             .withColumn("secrets", F.coalesce("secrets", F.array().cast(SPANS))))

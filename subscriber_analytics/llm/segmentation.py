@@ -14,7 +14,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from subscriber_analytics.llm.batches import add_columns
-from subscriber_analytics.llm.lattice import Lattice, distinct_words, lattice_of, read_model
+from subscriber_analytics.llm.lattice import (
+    Lattice,
+    by_length,
+    distinct_words,
+    lattice_of,
+    read_model,
+)
 from subscriber_analytics.session import join_path
 
 # Bits of a random draw.
@@ -56,11 +62,14 @@ class Sampler:
     def _learn(self, words: list[str]) -> None:
         edges = start, end, piece, _, last = self.lattice.edges(words)
         weights = self.weights[np.maximum(piece, 0)]
-        total = self.lattice.forward(edges, weights)
+        total, factor = self.lattice.forward(edges, weights)
         first = np.flatnonzero(np.diff(end, prepend=-1))
         group = np.full(len(total), -1, np.int32)
         group[end[first]] = len(self.pieces) + first
-        share = (total[start] * weights / total[end] * (1 << BITS)).astype(np.int64)
+        share = total[start] * weights / total[end]
+        if factor is not None:
+            share *= np.exp(factor[start] - factor[end])
+        share = (share * (1 << BITS)).astype(np.int64)
         width = np.diff(first, append=len(end))
         share = np.cumsum(share)
         share -= np.repeat(np.append(0, share[first[1:] - 1]), width)
@@ -77,8 +86,7 @@ class Sampler:
         words, order, counts = distinct_words(texts)
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        new = [word for word in words if word not in self.known]
-        if new:
+        for new in by_length([word for word in words if word not in self.known]):
             self._learn(new)
         rows = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         group = self.last[rows[order]]

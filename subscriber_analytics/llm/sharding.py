@@ -130,9 +130,9 @@ def shuffle_into_shards(df: DataFrame, shards: int, key: str = "doc_id",
         parted.groupBy(F.col("_in").cast("long").alias("part")).agg(F.count("*").alias("rows")),
         shards, seed)
     place = F.row_number().over(Window.partitionBy("_in").orderBy("_deal"))
-    dealt = (parted.join(matrix.withColumnRenamed("part", "_in"), "_in").withColumn("_n", place)
-             .withColumn("shard", F.size(F.filter("bounds", lambda b: b < F.col("_n"))))
-             .drop("_in", "_deal", "_n", "bounds"))
+    dealt = (parted.join(matrix.toDF("_in", "_bounds"), "_in").withColumn("_n", place)
+             .withColumn("shard", F.size(F.filter("_bounds", lambda b: b < F.col("_n"))))
+             .drop("_in", "_deal", "_n", "_bounds"))
     checkpoint_dir(df.sparkSession)
     return (running_sum(dealt.checkpoint(), ["shard"], "_slot", "_one", "slot", rows)
             .drop("_slot", "_one"))

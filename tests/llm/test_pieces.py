@@ -82,3 +82,39 @@ def test_languages_of_held_out_documents(spark, data_root):
     found = document_languages(spark, f"{data_root}/sf0.01").join(docs, "doc_id")
     rows = found.where("held_out").collect()
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows)
+
+
+def plain_likelihood(lattice, weights, word):
+    """The logarithm of the summed weight of all segmentations, one character after the other."""
+    ids = {piece: i for i, piece in enumerate(lattice.bytes) if i >= 259}
+    logs = [0.0]
+    for end in range(1, len(word) + 1):
+        parts = [logs[start] + math.log(weights[ids[word[start:end].encode()]])
+                 for start in range(max(0, end - 20), end) if word[start:end].encode() in ids]
+        logs.append(max(parts) + math.log(sum(math.exp(part - max(parts)) for part in parts)))
+    return logs[-1]
+
+
+def test_long_words_are_segmented_whole():
+    model = read_model()
+    lattice = lattice_of(model)
+    weights = np.random.default_rng(4).dirichlet(np.ones(lattice.size), 2).T
+    scorer = _Scorer(LanguageModel(model, ["a", "b"], weights))
+    sampler = Sampler(lattice, piece_weights(lattice))
+    for word in ("international" * 5, "nation" * 900, " " * 40 + "the", "自由民主" * 50):
+        got = scorer.texts([word])[0]
+        assert np.allclose(got, [plain_likelihood(lattice, w, word) for w in weights.T])
+        # Many draws put a piece across any place, the 32nd character included.
+        places = set()
+        for seed in range(30):
+            ids, _ = sampler.sample([word], np.array([seed], np.uint64))
+            cuts = np.cumsum([len(lattice.bytes[i].decode()) for i in ids])
+            assert cuts[-1] == len(word)
+            places.add(32 in cuts)
+        assert not word.startswith("nation") or False in places
+
+
+def test_numerals_are_no_letters(spark, odd_docs):
+    docs = spark.createDataFrame([("½ ² ① Ⅷ 7",), ("½ a",), ("ª",)], "text string")
+    found = identify_languages(docs, learn_languages(odd_docs)).collect()
+    assert [row.lang_pred == "und" for row in found] == [True, False, False]

@@ -148,3 +148,8 @@ def test_search_keeps_vectors_spread(spark):
     assert {(r.query_id, r.rank, r.id) for r in found.collect()} == {
         (q, rank, [6, 13][rank - 1]) for q in range(5000, 20_000, 5000) for rank in (1, 2)} | {
         (0, rank, [1, 2][rank - 1]) for rank in (1, 2)}
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit(1).alias("bounds"))
+    assert sharding.shuffle_into_shards(docs, 3).where("bounds = 1").count() == 50
