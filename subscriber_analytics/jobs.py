@@ -82,6 +82,11 @@ JOBS: dict[str, Job] = {
     "monthly_churn_rate": layer_jobs.monthly_churn_rate,
     "complaint_before_churn": layer_jobs.complaint_before_churn,
     "failed_payment_recovery": layer_jobs.failed_payment_recovery,
+    "customer_history": layer_jobs.customer_history,
+    "gold_network_analysis": layer_jobs.gold_network_analysis_job,
+    "usage_by_area": layer_jobs.usage_by_area,
+    "complaint_hotspots": layer_jobs.complaint_hotspots,
+    "lapsed_plan_usage": layer_jobs.lapsed_plan_usage,
     "raw_feed_validation": layer_jobs.raw_feed_validation,
     "null_profile": layer_jobs.null_profile,
     "duplicate_key_report": layer_jobs.duplicate_key_report,

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.plans import (
-    analytics, insights, quality, refresh, reports, retention,
+    analytics, history, insights, network, quality, refresh, reports, retention,
 )
 from subscriber_analytics.plans.layers import Layers
 from subscriber_analytics.sources.catalog import GOLD_DATABASE, TableStore
 from subscriber_analytics.sources.feeds import (
-    COMPLAINTS, CUSTOMERS, FEEDS, PLANS, RECHARGE, USAGE, read_churn_dates,
+    COMPLAINTS, CUSTOMERS, FEEDS, PLANS, RECHARGE, USAGE, read_churn_dates, read_side_table,
 )
 
 
@@ -479,6 +479,48 @@ def usage_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.usage_incremental_merge(spark, source_dir)
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each subscriber with the days it was valid; replaces table
+    customer_history."""
+    layers = _layers(spark, source_dir)
+    extracts = read_side_table(spark, layers.source_dir, "customer_extracts")
+    return TableStore(spark).overwrite(history.customer_history(layers.customers, extracts),
+                                       "customer_history")
+
+
+# network ----------------------------------------------------------------------------------
+def _network(spark: SparkSession, layers: Layers) -> DataFrame:
+    return network.gold_network_analysis(layers.usage, *[
+        read_side_table(spark, layers.source_dir, name)
+        for name in ("session_towers", "towers", "locations")])
+
+
+def gold_network_analysis_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions with the tower that served them and its location; replaces the gold table."""
+    return TableStore(spark).overwrite(_network(spark, _layers(spark, source_dir)),
+                                       "gold_network_analysis", GOLD_DATABASE)
+
+
+def usage_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, subscribers and data per state, city, zone and tower status."""
+    return network.usage_by_area(_network(spark, _layers(spark, source_dir)))
+
+
+def complaint_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complaints per type and tower that last served the subscriber."""
+    layers = _layers(spark, source_dir)
+    return network.complaint_hotspots(
+        layers.complaints, layers.usage,
+        read_side_table(spark, layers.source_dir, "session_towers"),
+        read_side_table(spark, layers.source_dir, "towers"))
+
+
+def lapsed_plan_usage(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
+    """Prepaid data use on days that no payment covered, per subscriber."""
+    layers = _layers(spark, source_dir)
+    return network.lapsed_plan_usage(layers.usage, layers.recharge, layers.plans)
+
+
 # approximate, statistical and model-based ---------------------------------------------------
 def approx_distinct_customers_by_month(spark: SparkSession,
                                        source_dir: str | TableStore) -> DataFrame:

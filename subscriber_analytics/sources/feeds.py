@@ -149,3 +149,8 @@ def read_churn_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     beside the feeds."""
     return (spark.read.parquet(join_path(source_dir, "churn_dates.parquet"))
             .select("customer_id", "churn_date"))
+
+
+def read_side_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A table delivered beside the feeds, for instance ``towers`` or ``customer_extracts``."""
+    return spark.read.parquet(join_path(source_dir, f"{name}.parquet"))

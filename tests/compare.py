@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-FEED_TABLES = ("customers", "plans", "internet_usage", "recharge", "complaints", "churn_dates")
+FEED_TABLES = ("customers", "plans", "internet_usage", "recharge", "complaints", "churn_dates",
+               "customer_extracts", "session_towers", "towers", "locations")
 
 
 def duckdb_rows(source_dir: str, sql: str, tables=FEED_TABLES) -> tuple[list[str], list[tuple]]:
