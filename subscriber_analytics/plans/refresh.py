@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from subscriber_analytics.operators.dedup import dedup_by_key
 from subscriber_analytics.operators.sketches import hot_keys
 from subscriber_analytics.plans import gold, silver
-from subscriber_analytics.sources.bucketed import BucketedTable
+from subscriber_analytics.sources.bucketed import BUCKET, SPAN, BucketedTable
 from subscriber_analytics.sources.catalog import (
     GOLD_DATABASE, TableStore, add_lineage, describe_schema,
 )
@@ -164,7 +164,7 @@ def silver_usage_store_rows(raw_valid: DataFrame) -> DataFrame:
 
 
 def merge_usage_batch(table: BucketedTable, raw_batch: DataFrame) -> list[int]:
-    """Upsert one batch of raw sessions into a bucketed silver usage table.
+    """Upsert one batch of raw sessions into a keyed silver usage table.
 
     Invalid rows are dropped, the batch's survivors are merged with the stored rows of the
     same keys, and the silver rule picks one row per usage_id. Merging a batch twice
@@ -176,7 +176,7 @@ def merge_usage_batch(table: BucketedTable, raw_batch: DataFrame) -> list[int]:
 
 
 def usage_incremental_merge(spark: SparkSession, source_dir: str, split_before: str = "2024-01-01",
-                            root: str | None = None, buckets: int = 16) -> DataFrame:
+                            root: str | None = None, span: int = SPAN) -> DataFrame:
     """Load sessions in two batches by session date text and merge the second into the first.
 
     Batch one holds rows whose session_date sorts before ``split_before``; batch two holds
@@ -187,7 +187,7 @@ def usage_incremental_merge(spark: SparkSession, source_dir: str, split_before:
     second = raw.where(~(F.col("session_date") < split_before)
                        | F.col("session_date").isNull())
     root = root or TableStore(spark).path("silver_usage_incremental")
-    table = BucketedTable(spark, root, USAGE.key, buckets)
+    table = BucketedTable(spark, root, USAGE.key, span)
     valid_first = silver.valid_usage(first)
     first_rows = usage_survivors(silver_usage_store_rows(valid_first))
     table.replace(first_rows)
@@ -212,7 +212,7 @@ def upsert_customers(table: BucketedTable, extract: DataFrame, load_time=None) -
         return table.upsert(fresh.withColumn("__origin", F.lit(0)),
                             lambda rows: newest_wins(rows).withColumn("__origin", F.lit(1)))
     table.replace(fresh.withColumn("__origin", F.lit(1)))
-    return list(range(table.buckets))
+    return sorted(r[0] for r in table.bucket_of(fresh).select(BUCKET).distinct().collect())
 
 
 def stored_customers(table: BucketedTable) -> DataFrame:
@@ -220,6 +220,6 @@ def stored_customers(table: BucketedTable) -> DataFrame:
 
 
 def customers_table(spark: SparkSession, root: str | None = None,
-                    buckets: int = 16) -> BucketedTable:
+                    span: int = SPAN) -> BucketedTable:
     path = root or join_path(TableStore(spark).path("silver_customers_merged"))
-    return BucketedTable(spark, path, CUSTOMERS.key, buckets)
+    return BucketedTable(spark, path, CUSTOMERS.key, span)

@@ -98,3 +98,9 @@ def join_path(root: str, *parts: str) -> str:
     """Join path segments for local paths and URIs alike."""
     root = root.rstrip("/")
     return "/".join([root, *[p.strip("/") for p in parts]])
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system of a path, and the path in its terms."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.session import join_path, warehouse_dir
+from subscriber_analytics.session import file_system, join_path, warehouse_dir
 
 GOLD_DATABASE = "telecom_gold"
 DROPPED = "-dropped"
@@ -43,14 +43,9 @@ class TableStore:
         """A folder name that no other run uses and that sorts after all earlier ones."""
         return f"write-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def _files(self, path: str):
-        """The file system of a path and the path in its terms."""
-        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return found.getFileSystem(self.spark._jsc.hadoopConfiguration()), found
-
     def _latest(self, name: str, database: str | None) -> str | None:
         """The folder of the last complete write, None if there is none or it was dropped."""
-        files, folder = self._files(self.path(name, database))
+        files, folder = file_system(self.spark, self.path(name, database))
         found = sorted((s.getPath().getName() for s in files.listStatus(folder)), reverse=True) \
             if files.exists(folder) else []
         for version in found:
@@ -58,7 +53,7 @@ class TableStore:
             if version.endswith(DROPPED):
                 return None
             if version.startswith("write-") and any(
-                    files.exists(self._files(join_path(at, mark))[1])
+                    files.exists(file_system(self.spark, join_path(at, mark))[1])
                     for mark in ("_SUCCESS", "_delta_log")):
                 return at
         return None
@@ -92,7 +87,7 @@ class TableStore:
         neither this session nor a new one can read the table any more."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name, database)}")
         if self._latest(name, database):
-            files, mark = self._files(
+            files, mark = file_system(self.spark, 
                 join_path(self.path(name, database), self._new_version() + DROPPED))
             files.mkdirs(mark)
 

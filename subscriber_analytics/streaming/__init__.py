@@ -1,4 +1,4 @@
-"""Streaming jobs: feeds read as file streams, merged into bucketed silver stores."""
+"""Streaming jobs: feeds read as file streams, merged into silver stores kept by key range."""
 
 from subscriber_analytics.streaming.jobs import (
     daily_revenue_stream, daily_usage_stream, heavy_session_alerts, start_usage_ingest,

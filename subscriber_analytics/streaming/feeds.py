@@ -16,7 +16,7 @@ from subscriber_analytics.sources.feeds import Feed
 
 
 # Layout version of the stream stores; a new layout starts a new store beside the old one.
-STORE_LAYOUT = 1
+STORE_LAYOUT = 2
 
 
 def stream_feed(spark: SparkSession, source_dir: str, feed: Feed,

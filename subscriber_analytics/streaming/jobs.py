@@ -2,16 +2,16 @@
 
 Each job reads its feed as a stream and handles every micro-batch in ``foreachBatch``:
 
-1. the batch's valid rows are merged into a bucketed silver store with the silver rule (the
-   row that sorts first wins, whatever the arrival order), touching only the key buckets
+1. the batch's valid rows are merged into a keyed silver store with the silver rule (the
+   row that sorts first wins, whatever the arrival order), touching only the key ranges
    present in the batch;
-2. a derived view (daily totals, alerts) is recomputed for exactly those buckets and the
-   matching bucket folders of the view are replaced.
+2. a derived view (daily totals, alerts) is recomputed for exactly those ranges and the
+   matching folders of the view are replaced.
 
 Progress is kept in the stream checkpoint, so a restart resumes with the first batch not yet
 committed. Both steps are idempotent (merging the same rows again, or recomputing the same
-buckets, changes nothing), so a batch replayed after a failure is neither lost nor counted
-twice. Late rows simply land in their own day's bucket whenever they arrive.
+ranges, changes nothing), so a batch replayed after a failure is neither lost nor counted
+twice. Late rows simply land in their own day whenever they arrive.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from subscriber_analytics import functions as fn
 from subscriber_analytics.operators.dedup import dedup_by_key
@@ -30,7 +31,7 @@ from subscriber_analytics.plans.refresh import (
     RAW_NETWORK, merge_usage_batch, silver_usage_store_rows,
 )
 from subscriber_analytics.session import checkpoint_dir, join_path
-from subscriber_analytics.sources.bucketed import BUCKET, BucketedTable, overwrite_buckets
+from subscriber_analytics.sources.bucketed import BUCKET, SPAN, BucketedTable, overwrite_buckets
 from subscriber_analytics.sources.feeds import RECHARGE, USAGE
 from subscriber_analytics.streaming.feeds import stream_feed, stream_locations
 
@@ -57,8 +58,8 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None],
 
 
 def _with_placeholders(view: DataFrame, touched: list[int], spark: SparkSession) -> DataFrame:
-    """Add one placeholder row per touched bucket, so a bucket left empty is still replaced."""
-    marks = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+    """Add one placeholder row per touched range, so a range left empty is still replaced."""
+    marks = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} bigint")
     empty = {c: F.lit(None).cast(view.schema[c].dataType) for c in view.columns if c != BUCKET}
     placeholders = marks.select(*[empty[c].alias(c) if c != BUCKET else F.col(BUCKET)
                                   for c in view.columns], F.lit(True).alias(SENTINEL))
@@ -69,7 +70,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException:
         return False
 
 
@@ -93,11 +94,11 @@ def _store_rows(table: BucketedTable, touched: list[int]) -> DataFrame:
 
 
 # session feed -----------------------------------------------------------------------------
-def usage_stream_ingest(spark: SparkSession, source_dir: str, buckets: int = 16,
+def usage_stream_ingest(spark: SparkSession, source_dir: str, span: int = SPAN,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a silver usage table current from the session feed read as a stream."""
     table_path, state = stream_locations(spark, "usage_stream_ingest", source_dir)
-    table = BucketedTable(spark, join_path(table_path, "silver_usage"), USAGE.key, buckets)
+    table = BucketedTable(spark, join_path(table_path, "silver_usage"), USAGE.key, span)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_usage_batch(table, batch)
@@ -110,7 +111,7 @@ def usage_stream_ingest(spark: SparkSession, source_dir: str, buckets: int = 16,
 
 
 def start_usage_ingest(spark: SparkSession, source_dir: str, every: str = "1 minute",
-                       buckets: int = 16,
+                       span: int = SPAN,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep silver usage current continuously: new session files are merged every ``every``.
 
@@ -118,7 +119,7 @@ def start_usage_ingest(spark: SparkSession, source_dir: str, every: str = "1 min
     two can take turns; read the table with ``usage_stream_ingest`` or ``BucketedTable``.
     """
     table_path, state = stream_locations(spark, "usage_stream_ingest", source_dir)
-    table = BucketedTable(spark, join_path(table_path, "silver_usage"), USAGE.key, buckets)
+    table = BucketedTable(spark, join_path(table_path, "silver_usage"), USAGE.key, span)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_usage_batch(table, batch)
@@ -128,7 +129,7 @@ def start_usage_ingest(spark: SparkSession, source_dir: str, every: str = "1 min
 
 
 def daily_usage_partials(rows: DataFrame) -> DataFrame:
-    """Per bucket, customer and day: sessions, exact gigabytes (hundredths), NaN flag, minutes."""
+    """Per key range, customer and day: sessions, exact gigabytes (hundredths), NaN flag, minutes."""
     gb = F.col("data_used_gb")
     return (rows.where(F.col("usage_date").isNotNull())
             .groupBy(BUCKET, "customer_id", "usage_date")
@@ -138,11 +139,11 @@ def daily_usage_partials(rows: DataFrame) -> DataFrame:
                  F.sum("session_duration_min").cast("bigint").alias("total_minutes")))
 
 
-def daily_usage_stream(spark: SparkSession, source_dir: str, buckets: int = 16,
+def daily_usage_stream(spark: SparkSession, source_dir: str, span: int = SPAN,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-customer daily data totals from the session feed read as a stream."""
     table_path, state = stream_locations(spark, "daily_usage_stream", source_dir)
-    table = BucketedTable(spark, join_path(table_path, "silver_usage"), USAGE.key, buckets)
+    table = BucketedTable(spark, join_path(table_path, "silver_usage"), USAGE.key, span)
     view_path = join_path(table_path, "daily_partials")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -164,14 +165,14 @@ def daily_usage_stream(spark: SparkSession, source_dir: str, buckets: int = 16,
 
 
 def heavy_session_alerts(spark: SparkSession, source_dir: str, threshold_gb: float = 5.0,
-                         buckets: int = 16, max_files_per_trigger: int | None = None) -> DataFrame:
+                         span: int = SPAN, max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert per silver session of ``threshold_gb`` or more, with the current plan quota.
 
-    Alerts are kept per key bucket and recomputed when a bucket changes, so each session
+    Alerts are kept per key range and recomputed when a range changes, so each session
     has at most one alert, also across restarts and late replacements.
     """
     table_path, state = stream_locations(spark, "heavy_session_alerts", source_dir)
-    table = BucketedTable(spark, join_path(table_path, "silver_usage"), USAGE.key, buckets)
+    table = BucketedTable(spark, join_path(table_path, "silver_usage"), USAGE.key, span)
     view_path = join_path(table_path, "alerts")
     layers = Layers(spark, source_dir)
     quota = (layers.customers.select("customer_id", F.col("plan_id").alias("current_plan_id"))
@@ -215,12 +216,12 @@ def _recharge_store_rows(raw_valid: DataFrame) -> DataFrame:
     return labelled.select(*cols)
 
 
-def daily_revenue_stream(spark: SparkSession, source_dir: str, buckets: int = 16,
+def daily_revenue_stream(spark: SparkSession, source_dir: str, span: int = SPAN,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily successful-recharge revenue from the payment feed read as a stream."""
     table_path, state = stream_locations(spark, "daily_revenue_stream", source_dir)
     table = BucketedTable(spark, join_path(table_path, "silver_recharge"), RECHARGE.key,
-                          buckets)
+                          span)
     view_path = join_path(table_path, "daily_partials")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

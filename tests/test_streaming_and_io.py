@@ -3,6 +3,7 @@
 The split feeds below are cut from the test tables by the tests themselves.
 """
 
+import glob
 import os
 import shutil
 import tempfile
@@ -15,6 +16,7 @@ from compare import assert_same_rows
 from subscriber_analytics import streaming
 from subscriber_analytics.plans import refresh, silver
 from subscriber_analytics.plans.layers import Layers
+from subscriber_analytics.sources import bucketed
 from subscriber_analytics.sources.bucketed import BucketedTable
 from subscriber_analytics.sources.catalog import TableStore
 from subscriber_analytics.sources.feeds import FEEDS, RECHARGE, USAGE, read_feed
@@ -46,11 +48,11 @@ def test_stream_ingest_survives_restarts(spark, data_root):
     for i, (path, name) in enumerate(files):
         shutil.copy(path, os.path.join(landing, name))
         if i in (1, 3):
-            result = streaming.usage_stream_ingest(spark, landing, buckets=8,
+            result = streaming.usage_stream_ingest(spark, landing, span=1_000,
                                                    max_files_per_trigger=1)
     got = result.select(*USAGE_COLS).collect()
     assert_same_rows(got, _expected_usage(spark, source))
-    again = streaming.usage_stream_ingest(spark, landing, buckets=8).select(*USAGE_COLS)
+    again = streaming.usage_stream_ingest(spark, landing, span=1_000).select(*USAGE_COLS)
     assert_same_rows(again.collect(), got)
 
 
@@ -59,7 +61,7 @@ def test_daily_revenue_stream_matches_batch(spark, data_root):
     landing = tempfile.mkdtemp(prefix="landing-")
     for path, name in _split_feed(spark, source, RECHARGE, tempfile.mkdtemp(prefix="split-"), 3):
         shutil.copy(path, os.path.join(landing, name))
-    got = streaming.daily_revenue_stream(spark, landing, buckets=4, max_files_per_trigger=1)
+    got = streaming.daily_revenue_stream(spark, landing, span=1_000, max_files_per_trigger=1)
     layers = Layers(spark, source)
     paid = layers.recharge.where((F.col("status") == "SUCCESS") & F.col("recharge_day").isNotNull())
     expected = paid.groupBy("recharge_day").agg(
@@ -72,7 +74,7 @@ def test_merging_a_batch_twice_changes_nothing(spark, data_root):
     source = os.path.join(data_root, "odd")
     raw = read_feed(spark, source, USAGE)
     table = BucketedTable(spark, os.path.join(tempfile.mkdtemp(prefix="merge-"), "t"),
-                          USAGE.key, 8)
+                          USAGE.key, 1_000)
     refresh.merge_usage_batch(table, raw.where(F.col("session_date") < "2024-01-01"))
     second = raw.where(~(F.col("session_date") < "2024-01-01") | F.col("session_date").isNull())
     refresh.merge_usage_batch(table, second)
@@ -82,18 +84,58 @@ def test_merging_a_batch_twice_changes_nothing(spark, data_root):
     assert_same_rows(once, _expected_usage(spark, source))
 
 
+def _keyed(spark, rows, path, span=10):
+    table = bucketed.BucketedTable(spark, path, "id", span)
+
+    def upsert(low, high, value):
+        new = spark.range(low, high).select("id", F.lit(value).alias("value"))
+        return table.upsert(new, lambda both: both.groupBy("id").agg(F.max("value").alias("value")))
+
+    assert upsert(0, rows, 1) == list(range(rows // 10))
+    return table, upsert
+
+
+def test_new_keys_rewrite_the_last_ranges_only(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="ranges-"), "t")
+    _, upsert = _keyed(spark, 50, path)
+    before = {file: os.path.getmtime(file) for file in glob.glob(f"{path}/*/*.parquet")}
+    assert upsert(45, 65, 2) == [4, 5, 6]
+    kept = [file for file in before if os.path.exists(file)]
+    assert {os.path.dirname(file)[-1] for file in kept} == set("0123")
+    assert all(os.path.getmtime(file) == before[file] for file in kept)
+
+
+def test_stopped_replacement_loses_no_row(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="stopped-"), "t")
+    table, upsert = _keyed(spark, 50, path)
+
+    def stop(spark, written, path):
+        shutil.rmtree(os.path.join(path, "key_range=1"))
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(bucketed, "_replace", stop)
+        with pytest.raises(RuntimeError):
+            upsert(10, 30, 2)
+    assert table.read().count() == 40
+    upsert(49, 50, 3)
+    upsert(49, 51, 3)
+    got = {row.id: row.value for row in table.read().collect()}
+    assert got == {i: 1 + (10 <= i < 30) + 2 * (i >= 49) for i in range(51)}
+
+
 def test_incremental_merge_equals_full_load_for_any_split(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     for split in ("2023-06-01", "2024-01-01"):
         root = os.path.join(tempfile.mkdtemp(prefix="incr-"), "t")
-        got = refresh.usage_incremental_merge(spark, source, split, root=root, buckets=4)
+        got = refresh.usage_incremental_merge(spark, source, split, root=root, span=1_000)
         assert_same_rows(got.select(*USAGE_COLS).collect(), _expected_usage(spark, source))
 
 
 def test_customer_upsert_updates_and_adds(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     raw = read_feed(spark, source, "customers")
-    table = refresh.customers_table(spark, os.path.join(tempfile.mkdtemp(prefix="ups-"), "t"), 4)
+    table = refresh.customers_table(spark, os.path.join(tempfile.mkdtemp(prefix="ups-"), "t"), 1_000)
     refresh.upsert_customers(table, raw.where(F.col("join_date") < "2021-01-01"))
     refresh.upsert_customers(table, raw)
     cols = [c for c in Layers(spark, source).customers.columns if c != "load_date"]
@@ -175,7 +217,7 @@ def test_continuous_ingest_picks_up_new_files(spark, data_root):
     landing = tempfile.mkdtemp(prefix="continuous-")
     files = _split_feed(spark, source, USAGE, tempfile.mkdtemp(prefix="split-"), 2)
     shutil.copy(files[0][0], os.path.join(landing, files[0][1]))
-    query = streaming.start_usage_ingest(spark, landing, every="1 second", buckets=4)
+    query = streaming.start_usage_ingest(spark, landing, every="1 second", span=1_000)
     try:
         query.processAllAvailable()
         shutil.copy(files[1][0], os.path.join(landing, files[1][1]))
@@ -183,7 +225,7 @@ def test_continuous_ingest_picks_up_new_files(spark, data_root):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = streaming.usage_stream_ingest(spark, landing, buckets=4).select(*USAGE_COLS)
+    got = streaming.usage_stream_ingest(spark, landing, span=1_000).select(*USAGE_COLS)
     assert_same_rows(got.collect(), _expected_usage(spark, source))
 
 
@@ -214,7 +256,7 @@ def test_stream_reads_a_feed_of_part_files(spark, data_root):
     raw = read_feed(spark, source, USAGE)
     late = F.coalesce(F.col("usage_id"), F.lit(0)) % 2 == 1
     raw.where(~late).repartition(3).write.parquet(folder)
-    streaming.usage_stream_ingest(spark, landing, buckets=4)
+    streaming.usage_stream_ingest(spark, landing, span=1_000)
     raw.where(late).repartition(2).write.mode("append").parquet(folder)
-    got = streaming.usage_stream_ingest(spark, landing, buckets=4).select(*USAGE_COLS)
+    got = streaming.usage_stream_ingest(spark, landing, span=1_000).select(*USAGE_COLS)
     assert_same_rows(got.collect(), _expected_usage(spark, source))
