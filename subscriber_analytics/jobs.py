@@ -82,6 +82,7 @@ JOBS: dict[str, Job] = {
     "monthly_churn_rate": layer_jobs.monthly_churn_rate,
     "complaint_before_churn": layer_jobs.complaint_before_churn,
     "failed_payment_recovery": layer_jobs.failed_payment_recovery,
+    "churn_early_warning": layer_jobs.churn_early_warning,
     "customer_history": layer_jobs.customer_history,
     "gold_network_analysis": layer_jobs.gold_network_analysis_job,
     "usage_by_area": layer_jobs.usage_by_area,

@@ -479,6 +479,19 @@ def usage_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.usage_incremental_merge(spark, source_dir)
 
 
+def churn_early_warning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk of leaving within 90 days as of a past day, per subscriber; replaces tables
+    churn_early_warning and churn_early_warning_quality (area under the ROC curve)."""
+    layers = _layers(spark, source_dir)
+    store = TableStore(spark)
+    scores = store.overwrite(retention.churn_early_warning(
+        layers.customers, read_churn_dates(spark, layers.source_dir), layers.plans, layers.usage,
+        layers.recharge, layers.complaints), "churn_early_warning")
+    store.overwrite(retention.area_under_roc(scores, "churn_risk", "left_within_90_days"),
+                    "churn_early_warning_quality")
+    return scores
+
+
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each subscriber with the days it was valid; replaces table
     customer_history."""

@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscriber_analytics import functions as fn
+from subscriber_analytics.operators.ml import train_and_score
+from subscriber_analytics.plans.insights import (
+    CHURN_CATEGORICAL, CHURN_NUMERIC, churn_features,
+)
 
 
 def _with_leave_day(customers: DataFrame, churn_dates: DataFrame) -> DataFrame:
@@ -110,3 +114,64 @@ def failed_payment_recovery(recharge: DataFrame, days: int = 7) -> DataFrame:
                     fn.ratio("recovered", "failed").alias("recovery_rate"),
                     fn.ratio("__waited", "recovered").alias("avg_days_to_recovery"),
                     "lost_amount"))
+
+
+def churn_early_warning(customers: DataFrame, churn_dates: DataFrame, plans: DataFrame,
+                        usage: DataFrame, recharge: DataFrame, complaints: DataFrame,
+                        days: int = 90) -> DataFrame:
+    """Each subscriber's risk of leaving within ``days`` days after a cut-off day, beside whether
+    they did.
+
+    The cut-off is ``days`` before the last day anyone left, so that the outcome is known. The model
+    learns from a day as long before it: from what was known then, and from who had left by the
+    cut-off. Nothing that happened later has a part in the risk, nor do today's flags for churn and
+    activity. Scored are subscribers who had joined and not left by the cut-off; those flagged as
+    churned without a leave day are left out. Without any leave day nobody is scored.
+    """
+    base = _with_leave_day(customers, churn_dates)
+    cut_off = base.agg(F.date_sub(F.max("leave_day"), days)).first()[0]
+    at = F.lit(cut_off).cast("date")
+    before = F.date_sub(at, days)
+
+    def known_on(day: Column) -> DataFrame:
+        """Features of those who had joined, from facts up to the day."""
+        return churn_features(customers.where(F.col("join_date") <= day), plans,
+                              usage.where(F.col("usage_date") <= day),
+                              recharge.where(F.col("recharge_day") <= day),
+                              complaints.where(F.col("complaint_day") <= day)).drop("churn_flag")
+
+    left = (churn_dates.withColumn("left", fn.parse_date("churn_date")).where(F.col("left") <= at)
+            .groupBy("customer_id").agg(F.max("left").alias("left")))
+    learned = (known_on(before).join(left, "customer_id", "left")
+               .where(F.col("left").isNull() | (F.col("left") > before))
+               .select("*", F.col("left").isNotNull().cast("int").alias("leaves"),
+                       F.lit(None).cast("boolean").alias("left_later")).drop("left"))
+    outcomes = (base.where((F.col("leave_day") > at) | F.col("leave_day").isNull()
+                           & (F.coalesce("churn_flag", F.lit(0)) != 1))
+                .select("customer_id", F.lit(None).cast("int").alias("leaves"),
+                        F.col("leave_day").isNotNull().alias("left_later")))
+    rows = learned.unionByName(known_on(at).join(outcomes, "customer_id"))
+    schema = ("customer_id bigint, cut_off date, churn_risk double, "
+              "left_within_90_days boolean")
+    if cut_off is None:
+        return customers.sparkSession.createDataFrame([], schema)
+    # Rows of the earlier day have ``leaves`` and teach; those of the cut-off are scored.
+    scores, _ = train_and_score(rows.withColumn("row", F.struct("customer_id", "left_later")),
+                                "row", "leaves", CHURN_CATEGORICAL, CHURN_NUMERIC)
+    return scores.where("row.left_later IS NOT NULL").select(
+        "row.customer_id", at.alias("cut_off"), F.col("score").alias("churn_risk"),
+        F.col("row.left_later").alias("left_within_90_days"))
+
+
+def area_under_roc(scores: DataFrame, score: str, outcome: str) -> DataFrame:
+    """One row: the share of all pairs of a true and a false outcome in which the true one has the
+    higher ``score``, ties counting half, as ``area_under_roc``; NULL without such pairs.
+
+    Scores are compared in steps of a millionth, so a running sum over few rows is enough.
+    """
+    steps = scores.groupBy(F.round(score, 6).alias("step")).agg(
+        F.count_if(outcome).cast("double").alias("good"),
+        F.count_if(~F.col(outcome)).cast("double").alias("bad"))
+    below = F.sum("bad").over(Window.orderBy("step")) - F.col("bad") / 2
+    return steps.withColumn("won", F.col("good") * below).agg(F.try_divide(
+        F.sum("won"), F.sum("good") * F.sum("bad")).alias("area_under_roc"))

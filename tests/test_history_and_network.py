@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from subscriber_analytics.plans import history, network
+from subscriber_analytics.plans import history, network, retention
 from subscriber_analytics.plans.layers import Layers
 from subscriber_analytics.sources.feeds import read_side_table
 
@@ -74,3 +74,35 @@ def test_overlapping_payments_cover_their_union(spark):
     days = 9 + 26
     assert network.lapsed_plan_usage(usage, recharge, plans).collect() == [
         (1, days, days * 1.25, day("2024-01-11"), day("2024-02-17"))]
+
+
+def test_later_rows_change_no_early_warning(spark, data_root):
+    layers = Layers(spark, f"{data_root}/sf0.001")
+    dates = read_side_table(spark, layers.source_dir, "churn_dates")
+
+    def scores(keep):
+        rows = retention.churn_early_warning(
+            layers.customers.withColumn("is_active", F.lit(None).cast("boolean")), dates,
+            layers.plans, layers.usage.where(keep("usage_date")),
+            layers.recharge.where(keep("recharge_day")),
+            layers.complaints.where(keep("complaint_day"))).collect()
+        return {row.customer_id: row for row in rows}
+
+    every = scores(lambda c: F.lit(True))
+    cut_off = next(iter(every.values())).cut_off
+    early = scores(lambda c: F.col(c) <= cut_off)
+    assert every and set(every) == set(early)
+    assert all(0 <= row.churn_risk <= 1 and abs(row.churn_risk - early[key].churn_risk) < 1e-6
+               and row.left_within_90_days == early[key].left_within_90_days
+               for key, row in every.items())
+    assert retention.churn_early_warning(
+        layers.customers, dates.limit(0), layers.plans, layers.usage, layers.recharge,
+        layers.complaints).count() == 0
+
+
+def test_area_under_roc_counts_pairs(spark):
+    rows = [(0.1, False), (0.4, True), (0.4, False), (0.9, True), (0.2, True)]
+    scores = spark.createDataFrame(rows, "score double, outcome boolean")
+    pairs = [(a > b) + (a == b) / 2 for a, x in rows if x for b, y in rows if not y]
+    found = retention.area_under_roc(scores, "score", "outcome").first()[0]
+    assert abs(found - sum(pairs) / len(pairs)) < 1e-12
