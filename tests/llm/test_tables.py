@@ -141,6 +141,30 @@ def test_search_finds_the_exact_best(spark, monkeypatch):
     assert search.top_scores(table.limit(0), table).count() == 0
 
 
+def test_search_sends_queries_only_where_they_may_win(spark, monkeypatch):
+    monkeypatch.setattr(search, "RANGE", 50)
+    monkeypatch.setattr(search, "BLOCK", 10)
+    monkeypatch.setattr(search, "VISITORS", 7)
+    sent = []
+    visits = search.further_visits
+    monkeypatch.setattr(search, "further_visits",
+                        lambda *given: sent.append(visits(*given)) or sent[-1])
+    # Twenty clusters of a hundred vectors, each cluster along an axis of its own.
+    vectors = {i: [100.0 + i % 7 if i // 100 == axis else i % 3 for axis in range(20)]
+               for i in range(2000)}
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in vectors.items()],
+                                  "id long, terms array<double>")
+    got = search.top_scores(table.union(table.where("id = 7")), table.where("id % 40 = 0"), 3)
+    want = []
+    for q in range(0, 2000, 40):
+        scores = sorted([(-sum(map(math.prod, zip(vectors[q], v, strict=True))), i)
+                         for i, v in [*vectors.items(), (7, vectors[7])] if i != q])
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:3], 1)]
+    assert sorted(map(tuple, got.collect())) == [(q, r, i, int(s)) for q, r, i, s in want]
+    # Fifty queries and forty ranges: most of the 2,000 meetings are ruled out beforehand.
+    assert sent[0].count() <= 400
+
+
 def test_search_keeps_vectors_spread(spark):
     table = spark.range(20_000).select("id", F.array(F.col("id") % 7.0).alias("terms"))
     found = search.top_scores(table, table.where("id % 5000 = 0"), 2)
