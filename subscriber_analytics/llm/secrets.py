@@ -7,8 +7,10 @@ are joined back to all of them.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,29 +21,54 @@ from subscriber_analytics.llm.batches import add_columns
 from subscriber_analytics.session import checkpoint_dir, join_path
 
 # Raise the version with every change of the rules: stored blobs are then scanned anew.
-RULES_VERSION = 1
+RULES_VERSION = 2
 # Kind, pattern, the group that must have a least length, and that length.
 RULES = (
     ("assign", rb"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
                rb"([A-Za-z0-9+/_.=-]+)", 2, 8),
     ("access", rb"AKIA[A-Z0-9]+", 0, 16),
     ("hex", rb"[0-9a-f]{32,}", 0, 32),
+    ("private_key", rb"-----BEGIN (?:[A-Z0-9]+ ){0,3}PRIVATE KEY-----[^-]*+(?:-(?!----)[^-]*+)*+"
+                    rb"-----END (?:[A-Z0-9]+ ){0,3}PRIVATE KEY-----", 0, 0),
+    ("web_token", rb"(?<![\w-])eyJ[\w-]+\.eyJ[\w-]+\.([\w-]+)", 1, 16),
+    ("url_login", rb"(?<=://)[^\s/:@]{1,200}:([^\s/@]{1,200})(?=@)", 1, 1),
+    ("random", rb"(?<![\w+-])[\w+-]{32,}", 0, 32),
 )
 KINDS = tuple(kind for kind, *_ in RULES)
+# Kinds that are reported by number and digest.
+COUNTED = KINDS[:3]
 SPANS = "array<struct<kind: string, first: int, last: int>>"
-# A text without any of these has no assignment, and looking for them is fast.
-KEYWORDS = (b"passw", b"secret", b"token", b"apikey", b"api_key")
+# A text without any of a kind's hints, in lower case, has none of it; looking for them is fast.
+HINTS = {"assign": (b"passw", b"secret", b"token", b"apikey", b"api_key"),
+         "private_key": (b"private key-----",), "web_token": (b"eyj",), "url_login": (b"://",)}
+# Random strings of letters and digits have more bits a character than words joined by hyphens.
+RANDOM_BITS = 4.4
+
+
+def looks_random(token: bytes | bytearray) -> bool:
+    """Whether a string has digits, small and capital letters, and evenly spread characters."""
+    if token.isalpha() or token.upper() == token or token.lower() == token \
+            or not any(48 <= c <= 57 for c in token):
+        return False
+    counts = Counter(token).values()
+    return -sum(n / len(token) * math.log2(n / len(token)) for n in counts) >= RANDOM_BITS
 
 
 def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
-    """Kind, start and end of each secret in code points, by start, then by order of the rules."""
+    """Kind, start and end of each secret in code points, by start, then by order of the rules.
+
+    Strings that only look random count outside all other findings.
+    """
     found = []
-    lowered = text.lower()
+    lowered, rest = text.lower(), bytearray(text)
     for rank, (kind, pattern, group, least) in enumerate(RULES):
-        if kind == "assign" and not any(word in lowered for word in KEYWORDS):
+        if kind in HINTS and not any(hint in lowered for hint in HINTS[kind]):
             continue
-        for match in re.finditer(pattern, text):
-            if len(match[group]) >= least:
+        if kind == "random":
+            for start, end, _ in found:
+                rest[start:end] = b" " * (end - start)
+        for match in re.finditer(pattern, rest if kind == "random" else text):
+            if len(match[group]) >= least and (kind != "random" or looks_random(match[0])):
                 found.append((*match.span(), rank))
     spans, chars, at = [], 0, 0
     for start, end, rank in sorted(found, key=lambda span: (span[0], span[2])):
@@ -128,13 +155,18 @@ def redact(docs: DataFrame) -> DataFrame:
             .withColumn("text", F.col("_clean")).select(columns))
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["first"], s["last"])), ",")
+
+
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The secrets in every document: how many of each kind, and all spans in order."""
+    """The secrets in every document: how many of the counted kinds, their digest, and all spans
+    in order."""
     docs = spark.read.parquet(join_path(sf_dir, "documents.parquet")).select("doc_id", "text")
     found = with_secrets(docs, update_ledger(docs, new_ledger(spark), first=True))
-    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(
-        ":", s["kind"], s["first"], s["last"])), ",")
     counts = [F.expr(f"CAST(size(filter(secrets, s -> s.kind = '{kind}')) AS LONG)")
-              .alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"),
-                        spans.alias("spans"))
+              .alias(f"n_{kind}") for kind in COUNTED]
+    counted = F.filter("secrets", lambda s: s["kind"].isin(*COUNTED))
+    return found.select("doc_id", *counts, F.sha2(_listed(counted), 256).alias("base_sha256"),
+                        _listed(F.col("secrets")).alias("spans"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.llm.batches import add_columns
-from subscriber_analytics.llm.components import connected_components
+from subscriber_analytics.llm.components import connected_components, join_groups
 from subscriber_analytics.session import checkpoint_dir, join_path
 
 BITS = 64
@@ -239,13 +239,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, distance: int = 4) ->
     """
     checkpoint_dir(docs.sparkSession)
     marked = add_fingerprints(docs.select("doc_id", "text"), words).drop("text").checkpoint()
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
+    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"),
+                                               F.count("*").alias("size")).checkpoint()
+    texts, documents = prints.agg(F.count("*"), F.sum("size")).first()
     joined = connected_components(near_duplicate_links(prints, distance))
     grouped = (prints.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-               .withColumn("component", F.coalesce("component", "fingerprint")))
-    names = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    return marked.join(grouped.join(names, "component").select("fingerprint", "component_id"),
-                       "fingerprint").select("doc_id", "fingerprint", "component_id")
+               .withColumn("component", F.coalesce("component", "fingerprint"))
+               .withColumnRenamed("size", "copies"))
+    names = grouped.groupBy("component").agg(F.min("least").alias("component_id"),
+                                             F.count("*").alias("size"))
+    named = join_groups(grouped, names, "component", texts).select(
+        "fingerprint", "component_id", F.col("copies").alias("size"))
+    return join_groups(marked, named, "fingerprint", documents or 0).select(
+        "doc_id", "fingerprint", "component_id")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subscriber_analytics.llm import mixing, search, sharding, simhash
+from subscriber_analytics.llm.components import connected_components, join_groups
 from subscriber_analytics.llm.components import connected_components
 
 
@@ -117,6 +118,22 @@ def test_near_duplicates_of_odd_texts(odd_docs, no_docs):
     assert simhash.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_large_groups_are_spread(spark):
+    # A star, a chain and pairs: one node has most of the links.
+    links = ([(0, i) for i in range(1, 3000)] + [(i, i + 1) for i in range(5000, 5040)]
+             + [(i, i + 1) for i in range(6000, 8000, 2)])
+    found = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert {tuple(row) for row in found.collect()} == (
+        {(i, 0) for i in range(1, 3000)} | {(i, 5000) for i in range(5001, 5041)}
+        | {(i + 1, i) for i in range(6000, 8000, 2)})
+    rows = spark.range(4000).select((F.col("id") % 2 * F.col("id")).alias("g"), "id")
+    groups = rows.groupBy("g").agg(F.min("id").alias("least"), F.count("*").alias("size"))
+    joined = join_groups(rows, groups, "g", 4000)
+    assert joined.count() == 4000 and joined.where("g = 0 AND least = 0").count() == 2000
+    spread = joined.where("g = 0").select(F.spark_partition_id()).distinct().count()
+    assert spread > 1
+
+
 def test_search_finds_the_exact_best(spark, monkeypatch):
     monkeypatch.setattr(search, "RANGE", 50)
     monkeypatch.setattr(search, "BLOCK", 8)
