@@ -88,6 +88,8 @@ JOBS: dict[str, Job] = {
     "usage_by_area": layer_jobs.usage_by_area,
     "complaint_hotspots": layer_jobs.complaint_hotspots,
     "lapsed_plan_usage": layer_jobs.lapsed_plan_usage,
+    "tower_peak_load": layer_jobs.tower_peak_load,
+    "rolling_active_subscribers": layer_jobs.rolling_active_subscribers,
     "raw_feed_validation": layer_jobs.raw_feed_validation,
     "null_profile": layer_jobs.null_profile,
     "duplicate_key_report": layer_jobs.duplicate_key_report,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.plans import (
-    analytics, history, insights, network, quality, refresh, reports, retention,
+    activity, analytics, history, insights, network, quality, refresh, reports, retention,
 )
 from subscriber_analytics.plans.layers import Layers
 from subscriber_analytics.sources.catalog import GOLD_DATABASE, TableStore
@@ -528,12 +528,27 @@ def complaint_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
         read_side_table(spark, layers.source_dir, "towers"))
 
 
+def tower_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each tower's busiest hour and the share of its capacity used then."""
+    layers = _layers(spark, source_dir)
+    return network.tower_peak_load(layers.usage, *[
+        read_side_table(spark, layers.source_dir, name) for name in ("session_towers", "towers")])
+
+
 def lapsed_plan_usage(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
     """Prepaid data use on days that no payment covered, per subscriber."""
     layers = _layers(spark, source_dir)
     return network.lapsed_plan_usage(layers.usage, layers.recharge, layers.plans)
 
 
+def rolling_active_subscribers(spark: SparkSession, source_dir: str | TableStore) -> DataFrame:
+    """Daily, weekly and monthly active subscribers; replaces table active_subscribers_daily, from
+    which ``activity.active_between`` answers any other period."""
+    summaries = TableStore(spark).overwrite(
+        activity.daily_summaries(_layers(spark, source_dir).usage), "active_subscribers_daily")
+    return activity.rolling_active_subscribers(summaries)
+
+
 # approximate, statistical and model-based ---------------------------------------------------
 def approx_distinct_customers_by_month(spark: SparkSession,
                                        source_dir: str | TableStore) -> DataFrame:

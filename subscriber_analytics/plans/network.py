@@ -130,3 +130,73 @@ def lapsed_plan_usage(usage: DataFrame, recharge: DataFrame, plans: DataFrame) -
             .agg(F.sum("sessions").alias("uncovered_sessions"),
                  (F.coalesce(F.sum("hundredths"), F.lit(0)) / F.lit(100.0)).alias("uncovered_gb"),
                  F.min("day").alias("first_day"), F.max("day").alias("last_day")))
+
+
+HOUR = 3600
+EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
+
+def tower_peak_load(usage: DataFrame, session_towers: DataFrame, towers: DataFrame) -> DataFrame:
+    """Each tower's busiest clock hour and the share of its capacity used then.
+
+    A session's megabytes are spread evenly over its minutes. It adds two rows, however long it is:
+    one for the hour in which it starts and one for the hour in which it ends, each with what it
+    moves less than a full hour and the change of the hourly rate. Running sums of the rates give
+    the load of every hour. Sums are decimals, so what a session adds at its start is taken off
+    exactly at its end. Sessions without a time of day, or with a size that is no number, are left
+    out.
+    """
+    timed = usage.where(r"session_date RLIKE '^\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d$'").where(
+        ~F.isnan("data_used_mb")).select(
+        "usage_id", F.coalesce("data_used_mb", F.lit(0.0)).alias("mb"),
+        (F.greatest(F.coalesce("session_duration_min", F.lit(0)), F.lit(0)).cast("long") * 60)
+        .alias("seconds"), fn.parse_session_time("session_date").alias("time"))
+    served = (timed.where("time IS NOT NULL")
+              .withColumn("start", F.expr(f"timestampdiff(SECOND, {EPOCH}, time)"))
+              .join(one_per_key(session_towers).where("tower_id IS NOT NULL"), "usage_id"))
+
+    def exact(value):
+        return value.cast("decimal(38,12)")
+
+    lasting = F.col("seconds") > 0
+    end = F.col("start") + F.col("seconds")
+    rate = F.col("mb") / F.col("seconds")
+    first, last = F.floor(F.col("start") / HOUR), F.floor((end - 1) / HOUR)
+    full = F.when(lasting, exact(rate * HOUR)).otherwise(exact(F.lit(0)))
+    change = F.when(lasting, 1).otherwise(0)
+    starts = F.struct(
+        first.alias("hour"), F.lit(1).alias("sessions"), change.alias("running"),
+        full.alias("rate"), exact(F.when(lasting, rate * ((first + 1) * HOUR - F.col("start")))
+                                  .otherwise(F.col("mb"))).alias("part"))
+    ends = F.struct(
+        last.alias("hour"), F.lit(0).alias("sessions"), (-change).alias("running"),
+        (-full).cast("decimal(38,12)").alias("rate"),
+        exact(-rate * ((last + 1) * HOUR - end)).alias("part"))
+    changes = (served.select("tower_id", F.explode(F.when(lasting, F.array(starts, ends))
+                                                   .otherwise(F.array(starts))).alias("c"))
+               .select("tower_id", "c.*").groupBy("tower_id", "hour")
+               .agg(*[F.sum(c).alias(c) for c in ("sessions", "running", "rate", "part")]))
+
+    order = Window.partitionBy("tower_id").orderBy("hour")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = F.sum("rate").over(so_far)
+    loads = changes.select(
+        "tower_id", "hour", "sessions", (after - F.col("rate") + F.col("part")).alias("load"),
+        after.alias("after"), F.sum("running").over(so_far).alias("running"),
+        F.lead("hour").over(order).alias("next"))
+    # Until the next change every hour has the same load; the first of them stands for all.
+    steady = (F.col("running") > 0) & (F.col("next") > F.col("hour") + 1)
+    hours = F.array(F.struct("hour", F.col("load").cast("double").alias("mb"), "sessions"),
+                    F.when(steady, F.struct((F.col("hour") + 1).alias("hour"),
+                                            F.col("after").cast("double").alias("mb"),
+                                            F.lit(0).cast("long").alias("sessions"))))
+    peaks = (loads.select("tower_id", F.explode(F.array_compact(hours)).alias("h"))
+             .groupBy("tower_id").agg(
+                 F.sum("h.sessions").alias("sessions"),
+                 F.max_by("h", F.struct(F.round("h.mb", 3), -F.col("h.hour"))).alias("peak")))
+    capacity = F.when(F.col("capacity_mbps") != 0, F.col("capacity_mbps"))
+    return peaks.join(one_per_key(towers).select("tower_id", "capacity_mbps"), "tower_id").select(
+        "tower_id", "sessions",
+        F.expr(f"timestampadd(HOUR, peak.hour, {EPOCH})").cast("timestamp").alias("peak_hour"),
+        F.col("peak.mb").alias("peak_mb"),
+        (F.col("peak.mb") * 8 / HOUR / capacity).alias("utilisation"))
