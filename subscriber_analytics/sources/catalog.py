@@ -9,6 +9,7 @@ write (for example Delta, when its package is installed) can be named instead.
 
 from __future__ import annotations
 
+import datetime
 import time
 import uuid
 
@@ -43,20 +44,34 @@ class TableStore:
         """A folder name that no other run uses and that sorts after all earlier ones."""
         return f"write-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def _latest(self, name: str, database: str | None) -> str | None:
-        """The folder of the last complete write, None if there is none or it was dropped."""
+    def _versions(self, name: str, database: str | None) -> list[str]:
+        """The names of a table's complete writes and drops, newest first."""
         files, folder = file_system(self.spark, self.path(name, database))
         found = sorted((s.getPath().getName() for s in files.listStatus(folder)), reverse=True) \
             if files.exists(folder) else []
-        for version in found:
-            at = join_path(self.path(name, database), version)
-            if version.endswith(DROPPED):
-                return None
-            if version.startswith("write-") and any(
-                    files.exists(file_system(self.spark, join_path(at, mark))[1])
-                    for mark in ("_SUCCESS", "_delta_log")):
-                return at
-        return None
+        return [version for version in found if version.startswith("write-") and (
+            version.endswith(DROPPED) or any(
+                files.exists(file_system(self.spark, join_path(
+                    self.path(name, database), version, mark))[1])
+                for mark in ("_SUCCESS", "_delta_log")))]
+
+    def _latest(self, name: str, database: str | None) -> str | None:
+        """The folder of the last complete write, None if there is none or it was dropped."""
+        found = self._versions(name, database)
+        return join_path(self.path(name, database), found[0]) \
+            if found and not found[0].endswith(DROPPED) else None
+
+    def superseded(self, name: str, age: datetime.timedelta,
+                   database: str | None = None) -> list[str]:
+        """Folders of writes that a later write or drop, begun at least ``age`` ago, replaced.
+
+        No new job reads them. They can be removed by whoever runs the storage, once no job that
+        started before the replacement is left; the library removes none.
+        """
+        until = time.time_ns() - int(age.total_seconds() * 1e9)
+        found = self._versions(name, database)
+        old = [version for version in found if int(version.split("-")[1]) <= until]
+        return [join_path(self.path(name, database), version) for version in old[1:]]
 
     def create_database(self, database: str) -> None:
         """Create a namespace if absent (idempotent)."""

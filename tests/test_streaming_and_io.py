@@ -3,6 +3,7 @@
 The split feeds below are cut from the test tables by the tests themselves.
 """
 
+import datetime
 import glob
 import os
 import shutil
@@ -260,3 +261,17 @@ def test_stream_reads_a_feed_of_part_files(spark, data_root):
     raw.where(late).repartition(2).write.mode("append").parquet(folder)
     got = streaming.usage_stream_ingest(spark, landing, span=1_000).select(*USAGE_COLS)
     assert_same_rows(got.collect(), _expected_usage(spark, source))
+
+
+def test_replaced_folders_are_listed_and_the_current_one_is_not(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    now, day = datetime.timedelta(0), datetime.timedelta(days=1)
+    assert store.superseded("versions_listed", now) == []
+    for n in (1, 2, 3):
+        store.overwrite(spark.range(n), "versions_listed")
+    listed = store.superseded("versions_listed", now)
+    assert [spark.read.parquet(folder).count() for folder in listed] == [2, 1]
+    assert store.superseded("versions_listed", day) == []
+    assert store.read("versions_listed").count() == 3
+    store.drop("versions_listed")
+    assert len(store.superseded("versions_listed", now)) == 3
