@@ -99,6 +99,7 @@ JOBS: dict[str, Job] = {
     "bronze_schema_report": layer_jobs.bronze_schema_report,
     "full_refresh": layer_jobs.full_refresh,
     "usage_incremental_merge": layer_jobs.usage_incremental_merge,
+    "gold_incremental_refresh": layer_jobs.gold_incremental_refresh,
     "approx_distinct_customers_by_month": layer_jobs.approx_distinct_customers_by_month,
     "session_duration_quantiles": layer_jobs.session_duration_quantiles,
     "data_usage_quantiles_by_plan": layer_jobs.data_usage_quantiles_by_plan,

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.plans import (
-    activity, analytics, history, insights, network, quality, refresh, reports, retention,
+    activity, analytics, history, incremental, insights, network, quality, refresh, reports,
+    retention,
 )
 from subscriber_analytics.plans.layers import Layers
 from subscriber_analytics.sources.catalog import GOLD_DATABASE, TableStore
@@ -479,6 +480,27 @@ def usage_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.usage_incremental_merge(spark, source_dir)
 
 
+def gold_incremental_refresh(spark: SparkSession, source_dir: str | Layers,
+                             since: str = "2024-12-01") -> DataFrame:
+    """Load the facts dated before ``since``, merge all others and the subscriber extracts as one
+    batch, and list every gold row that changed.
+
+    ``incremental.merge_batch`` does the same for batches as they arrive.
+    """
+    layers = _layers(spark, source_dir)
+    store = incremental.KeyedStore(spark)
+    early, late = {}, {}
+    for feed in FEEDS:
+        rows = layers.raw(feed)
+        early[feed.name] = rows
+        if feed in (USAGE, RECHARGE, COMPLAINTS):
+            is_early = F.coalesce(F.col(feed.date_column) < since, F.lit(False))
+            early[feed.name], late[feed.name] = rows.where(is_early), rows.where(~is_early)
+    incremental.load(store, early)
+    return incremental.merge_batch(
+        store, late, read_side_table(spark, layers.source_dir, "customer_extracts"))
+
+
 def churn_early_warning(spark: SparkSession, source_dir: str) -> DataFrame:
     """Risk of leaving within 90 days as of a past day, per subscriber; replaces tables
     churn_early_warning and churn_early_warning_quality (area under the ROC curve)."""
