@@ -114,4 +114,5 @@ JOBS: dict[str, Job] = {
     "daily_usage_stream": streaming.daily_usage_stream,
     "daily_revenue_stream": streaming.daily_revenue_stream,
     "heavy_session_alerts": streaming.heavy_session_alerts,
+    "quota_alert_stream": streaming.quota_alert_stream,
 }

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -200,6 +200,79 @@ def heavy_session_alerts(spark: SparkSession, source_dir: str, threshold_gb: flo
     return _read_view(spark, view_path, empty)
 
 
+def monthly_usage_partials(rows: DataFrame) -> DataFrame:
+    """Per key range, customer and month: exact data use in hundredths of a gigabyte."""
+    return (_countable(rows).groupBy(BUCKET, "customer_id", "month")
+            .agg(F.sum("hundredths").alias("hundredths")))
+
+
+def _countable(rows: DataFrame) -> DataFrame:
+    """Sessions that count toward a month's quota: with an id, a day and a known amount of data."""
+    gb = F.col("data_used_gb")
+    return (rows.where(F.col("usage_id").isNotNull() & F.col("usage_date").isNotNull()
+                       & ~F.isnan(gb))
+            .select(BUCKET, "usage_id", "customer_id",
+                    F.trunc("usage_date", "month").alias("month"),
+                    F.round(gb * 100).cast("long").alias("hundredths")))
+
+
+def quota_crossings(sessions: DataFrame, partials: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The session with which each subscriber's use of a month first passed the quota.
+
+    Running totals go by session id. Totals per key range (``partials``) tell in which range a quota
+    was passed; only there are single sessions added up, so the largest account costs no more than
+    one range of sessions.
+    """
+    def above(total: Column) -> Column:
+        return total / F.lit(100.0) > F.col("data_quota_gb")
+
+    month = ["customer_id", "month"]
+    so_far = F.sum("hundredths").over(Window.partitionBy(*month).orderBy(BUCKET))
+    passed = (partials.withColumn("so_far", so_far).join(quotas, "customer_id")
+              .where(above(F.col("so_far")))
+              .groupBy(*month, "data_quota_gb")
+              .agg(F.min(F.struct(BUCKET, (F.col("so_far") - F.col("hundredths")).alias("before")))
+                   .alias("first"))
+              .select(*month, "data_quota_gb", "first.*"))
+    in_order = Window.partitionBy(*month).orderBy("usage_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (_countable(sessions).join(passed, [BUCKET, *month])
+            .withColumn("total", F.col("before") + F.sum("hundredths").over(in_order))
+            .where(above(F.col("total"))).groupBy(*month, "data_quota_gb")
+            .agg(F.min(F.struct("usage_id", "total")).alias("first"))
+            .select(*month, "first.usage_id", "data_quota_gb",
+                    (F.col("first.total") / F.lit(100.0)).alias("used_gb")))
+
+
+def quota_alert_stream(spark: SparkSession, source_dir: str, span: int = SPAN,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """One alert per subscriber and month whose data use passed the quota of the current plan.
+
+    Sessions and their totals are kept across restarts. Late sessions count toward their own month,
+    and a session delivered again in another form corrects its alert.
+    """
+    table_path, state = stream_locations(spark, "quota_alert_stream", source_dir)
+    table = BucketedTable(spark, join_path(table_path, "silver_usage"), USAGE.key, span)
+    view_path = join_path(table_path, "monthly_partials")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = merge_usage_batch(table, batch)
+        if touched:
+            partials = monthly_usage_partials(_store_rows(table, touched))
+            overwrite_buckets(_with_placeholders(partials, touched, spark), view_path)
+
+    run_stream(stream_feed(spark, source_dir, USAGE, max_files_per_trigger), handle,
+               join_path(state, "source"))
+    layers = Layers(spark, source_dir)
+    quotas = (layers.customers.select("customer_id", "plan_id")
+              .join(layers.plans.select("plan_id", "data_quota_gb"), "plan_id").drop("plan_id"))
+    if not table.exists():
+        nothing = _empty_usage_store(spark)
+        return quota_crossings(nothing, monthly_usage_partials(nothing), quotas)
+    partials = spark.read.parquet(view_path).where(~F.col(SENTINEL))
+    return quota_crossings(spark.read.parquet(table.path), partials, quotas)
+
+
 # payment feed -----------------------------------------------------------------------------
 def _recharge_survivors(rows: DataFrame) -> DataFrame:
     raw = rows.select(f"{RAW_ROW}.*")

@@ -57,6 +57,32 @@ def test_stream_ingest_survives_restarts(spark, data_root):
     assert_same_rows(again.collect(), got)
 
 
+def test_quota_alerts_survive_restarts_and_late_sessions(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for name in ("customers", "plans"):
+        shutil.copy(os.path.join(source, f"{name}.parquet"), landing)
+    files = _split_feed(spark, source, USAGE, tempfile.mkdtemp(prefix="split-"), 3)
+    for i in (2, 0, 1):
+        shutil.copy(files[i][0], os.path.join(landing, files[i][1]))
+        got = streaming.quota_alert_stream(spark, landing, span=2_000).collect()
+
+    quotas = {c.customer_id: p.data_quota_gb
+              for p in Layers(spark, source).plans.collect()
+              for c in Layers(spark, source).customers.where(F.col("plan_id") == p.plan_id)
+              .select("customer_id").collect()}
+    totals, expected = {}, {}
+    sessions = (Layers(spark, source).usage.orderBy("usage_id")
+                .where("usage_id IS NOT NULL AND usage_date IS NOT NULL AND NOT isnan(data_used_gb)"))
+    for row in sessions.collect():
+        month = (row.customer_id, row.usage_date.replace(day=1))
+        totals[month] = round(totals.get(month, 0.0) + row.data_used_gb, 2)
+        if row.customer_id in quotas and totals[month] > quotas[row.customer_id]:
+            expected.setdefault(month, (*month, row.usage_id, quotas[row.customer_id],
+                                        totals[month]))
+    assert expected and sorted(map(tuple, got)) == sorted(expected.values())
+
+
 def test_daily_revenue_stream_matches_batch(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     landing = tempfile.mkdtemp(prefix="landing-")
