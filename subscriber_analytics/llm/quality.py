@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 from subscriber_analytics.llm.batches import add_columns
 from subscriber_analytics.session import join_path
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
+            "n_marks", "n_bullet_lines", "n_cut_lines")
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
+# Digits and punctuation: printable ASCII but letters.
+MARKS = bytes(c for c in range(33, 127) if not chr(c).isalpha())
+BULLETS = tuple(mark.encode() for mark in ("-", "*", "•"))
+ELLIPSES = tuple(mark.encode() for mark in ("...", "…"))
 
 # Each rule fails where its condition holds; its bit is its place in this list, so new rules go
 # to the end.
@@ -31,14 +36,19 @@ RULES = {
     "symbols": "10 * n_symbols > n_words",
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "long_words": "word_chars > 15 * n_words",
+    "few_letters": "10 * n_marks > 4 * word_chars",
+    "bullet_lines": "n_lines > 2 AND 10 * n_bullet_lines > 9 * n_lines",
+    "cut_lines": "n_lines > 2 AND 10 * n_cut_lines > 3 * n_lines",
 }
 
 # Policies by version: the rules whose failure drops a document.
 POLICIES = {
     1: ("too_short", "repeated_phrases"),
     2: ("too_short", "repeated_phrases", "symbols", "repeated_lines", "long_words"),
+    3: ("too_short", "repeated_phrases", "symbols", "repeated_lines", "long_words", "few_letters",
+        "bullet_lines", "cut_lines"),
 }
-CURRENT_POLICY = 2
+CURRENT_POLICY = 3
 
 
 def bits(rules: tuple[str, ...]) -> int:
@@ -61,7 +71,10 @@ def _measure(text: bytes) -> tuple[int, ...]:
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
     return (len(words), len(text) - len(text.translate(None, SPACES)),
             len(text) - len(text.translate(None, SYMBOLS)), len(lines),
-            len(lines) - len(set(lines)), repeated_words(words))
+            len(lines) - len(set(lines)), repeated_words(words),
+            len(text) - len(text.translate(None, MARKS)),
+            sum(line.lstrip().startswith(BULLETS) for line in lines),
+            sum(line.rstrip().endswith(ELLIPSES) for line in lines))
 
 
 def quality_ledger(docs: DataFrame) -> DataFrame:
@@ -110,6 +123,7 @@ def ablation(ledger: DataFrame, policy: int = CURRENT_POLICY) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality ledger of all documents with the verdicts of the first and current policy."""
     docs = spark.read.parquet(join_path(sf_dir, "documents.parquet")).select("doc_id", "text")
-    counts = [name for name in MEASURES if name != "n_lines"]
+    later = ["n_lines", "n_marks", "n_bullet_lines", "n_cut_lines"]
+    counts = [name for name in MEASURES if name not in later]
     return quality_ledger(docs).select("doc_id", *counts, (~passes(1)).alias("base_failed"),
-                                       passes().alias("kept"), "n_lines", "failures")
+                                       passes().alias("kept"), *later, "failures")
