@@ -89,22 +89,26 @@ def failed_payment_recovery(recharge: DataFrame, days: int = 7) -> DataFrame:
     """How many failed payments the same subscriber makes good within ``days`` days, how soon,
     and how much money stays lost, per channel of the failure.
 
-    Each day with a successful payment is noted for the days it can make good, so failures find
-    the earliest one by an ordinary join on subscriber and day. Amounts that are not a number are
+    Payments are counted per subscriber and day first. Going back in time over a subscriber's days, the
+    earliest success seen so far is the next one after a failure, so nothing is joined or copied and
+    a subscriber's days are few however many payments were made. Amounts that are not a number are
     left out of the money lost.
     """
-    dated = recharge.where(F.col("recharge_day").isNotNull())
+    failure = F.col("status") == "FAILED"
     amount, _ = fn.decimal_parts("amount")
-    failed = (dated.where(F.col("status") == "FAILED")
-              .groupBy("customer_id", "channel", "recharge_day")
-              .agg(F.count(F.lit(1)).alias("count"), amount.alias("amount")))
-    paid = dated.where(F.col("status") == "SUCCESS").select("customer_id", "recharge_day").distinct()
-    recovery = (paid.select("customer_id", F.col("recharge_day").alias("paid_day"), F.explode(
-        F.sequence(F.date_sub("recharge_day", days), "recharge_day")).alias("recharge_day"))
-        .groupBy("customer_id", "recharge_day").agg(F.min("paid_day").alias("paid_day")))
+    daily = (recharge.where(F.col("recharge_day").isNotNull()
+                            & F.col("status").isin("FAILED", "SUCCESS"))
+             .groupBy("customer_id", "recharge_day", failure.alias("failure"),
+                      F.when(failure, F.col("channel")).alias("channel"))
+             .agg(F.count(F.lit(1)).alias("count"), amount.alias("amount")))
+    latest_first = Window.partitionBy("customer_id").orderBy(F.desc("recharge_day"))
+    next_paid = F.min(F.when(~F.col("failure"), F.col("recharge_day"))).over(latest_first)
+    failed = (daily.withColumn("next_paid", next_paid).where("failure")
+              .withColumn("paid_day", F.when(F.datediff("next_paid", "recharge_day") <= days,
+                                             F.col("next_paid"))))
     lost = F.col("paid_day").isNull()
     waited = F.datediff("paid_day", "recharge_day") * F.col("count")
-    return (failed.join(recovery, ["customer_id", "recharge_day"], "left").groupBy("channel")
+    return (failed.groupBy("channel")
             .agg(F.sum("count").alias("failed"),
                  F.coalesce(F.sum(F.when(~lost, F.col("count"))), F.lit(0)).alias("recovered"),
                  F.sum(waited).alias("__waited"),

@@ -6,6 +6,7 @@ import os
 
 from subscriber_analytics.plans import jobs
 from subscriber_analytics.plans.layers import Layers
+from subscriber_analytics.plans.retention import failed_payment_recovery
 
 
 def plan_text(df) -> str:
@@ -57,3 +58,17 @@ def test_reports_without_customer_columns_never_scan_customers(spark, data_root)
                 jobs.revenue_by_plan, jobs.arpu_by_plan_month, jobs.usage_kpis,
                 jobs.complaints_by_type, jobs.preview_rows):
         assert "customers.parquet" not in plan_text(job(spark, source)), job.__name__
+
+
+def test_payment_recovery_copies_no_payments(spark):
+    # Payments made up for the test: two failures made good by one success, one too early, one lost.
+    rows = [(1, "App", "FAILED", 1, 5.0), (1, "Web", "FAILED", 3, 7.0), (1, "Web", "SUCCESS", 8, 9.0),
+            (1, "App", "FAILED", 9, 2.5), (2, "App", "FAILED", 1, 1.5), (2, "App", "SUCCESS", 9, 1.5)]
+    payments = spark.createDataFrame(rows, "customer_id long, channel string, status string, "
+                                           "day int, amount double").selectExpr(
+        "*", "make_date(2024, 5, day) AS recharge_day")
+    found = failed_payment_recovery(payments)
+    assert {tuple(r) for r in found.collect()} == {
+        ("App", 3, 1, 1 / 3, 7.0, 4.0), ("Web", 1, 1, 1.0, 5.0, 0.0)}
+    text = plan_text(found)
+    assert "Join" not in text and "Generate" not in text
