@@ -66,6 +66,9 @@ def train_and_score(features: DataFrame, key: str, label: str, categorical: Sequ
     numeric columns must be free of NULL. Returns (key, score) for all rows and the area
     under the ROC curve over the labelled rows.
     """
+    # Training reads the rows several times; what they are derived from is read once.
+    checkpoint_dir(features.sparkSession)
+    features = features.checkpoint()
     filled = features.fillna({c: "missing" for c in categorical})
     labelled = _labelled(features, categorical, label)
     fitted = _pipeline(categorical, numeric, max_iter, reg_param).fit(labelled)

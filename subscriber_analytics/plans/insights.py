@@ -118,22 +118,44 @@ def late_session_report(usage: DataFrame, lag_hours: float = 24.0) -> DataFrame:
 UNLIMITED_QUOTA_GB = 999
 
 
-def churn_features(customers: DataFrame, plans: DataFrame, usage: DataFrame,
-                   recharge: DataFrame, complaints: DataFrame,
-                   plans_broadcast: bool | int = True) -> DataFrame:
-    """One row per silver customer with attributes, plan and activity; never the churn label
-    or anything derived from it, nor the activity flag."""
-    sessions = (usage.groupBy("customer_id")
+def customer_activity(usage: DataFrame, recharge: DataFrame, complaints: DataFrame,
+                      *by: str) -> list[DataFrame]:
+    """Totals of sessions, successful payments and complaints, per customer and ``by``."""
+    sessions = (usage.groupBy("customer_id", *by)
                 .agg(F.count(F.lit(1)).alias("sessions"),
                      F.sum(F.when(~F.isnan("data_used_gb"), F.col("data_used_gb")))
                      .alias("total_gb"),
-                     F.avg("session_duration_min").alias("avg_minutes"),
+                     F.sum("session_duration_min").alias("minutes"),
+                     F.count("session_duration_min").alias("timed"),
                      F.max("usage_date").alias("last_usage")))
-    paid = (successful_recharges(recharge).groupBy("customer_id")
+    paid = (successful_recharges(recharge).groupBy("customer_id", *by)
             .agg(F.count(F.lit(1)).alias("recharges"),
                  F.sum("net_revenue").alias("revenue"),
                  F.max("recharge_day").alias("last_recharge")))
-    tickets = complaints.groupBy("customer_id").agg(F.count(F.lit(1)).alias("complaints"))
+    tickets = complaints.groupBy("customer_id", *by).agg(F.count(F.lit(1)).alias("complaints"))
+    return [sessions, paid, tickets]
+
+
+def merged_activity(totals: DataFrame, *by: str) -> DataFrame:
+    """Totals per customer from totals that are also told apart by ``by``."""
+    columns = [c for c in totals.columns if c not in ("customer_id", *by)]
+    return totals.groupBy("customer_id").agg(*[
+        (F.max if c.startswith("last_") else F.sum)(c).alias(c) for c in columns])
+
+
+def churn_features(customers: DataFrame, plans: DataFrame, usage: DataFrame,
+                   recharge: DataFrame, complaints: DataFrame,
+                   plans_broadcast: bool | int = True) -> DataFrame:
+    """One row per silver customer with attributes, plan and activity; never the churn label
+    or anything derived from it, nor the activity flag."""
+    return features_from_activity(customers, plans, *customer_activity(usage, recharge, complaints),
+                                  plans_broadcast=plans_broadcast)
+
+
+def features_from_activity(customers: DataFrame, plans: DataFrame, sessions: DataFrame,
+                           paid: DataFrame, tickets: DataFrame,
+                           plans_broadcast: bool | int = True) -> DataFrame:
+    """``churn_features`` from the totals of ``customer_activity``."""
     base = customers.select("customer_id", "age", "gender", "device_type", "preferred_channel",
                             "plan_id", "join_date", "churn_flag")
     df = lookup_join(base, plans, "plan_id", ["plan_type", "monthly_price", "data_quota_gb"],
@@ -155,7 +177,7 @@ def churn_features(customers: DataFrame, plans: DataFrame, usage: DataFrame,
         F.when(unlimited, 1.0).otherwise(0.0).alias("unlimited_data"),
         F.log1p(F.coalesce(F.col("sessions"), F.lit(0))).alias("log_sessions"),
         F.log1p(F.coalesce(F.col("total_gb"), F.lit(0.0))).alias("log_total_gb"),
-        F.coalesce(F.col("avg_minutes"), F.lit(0.0)).alias("avg_minutes"),
+        F.coalesce(F.try_divide("minutes", "timed"), F.lit(0.0)).alias("avg_minutes"),
         F.log1p(F.coalesce(F.col("recharges"), F.lit(0))).alias("log_recharges"),
         F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
         F.coalesce(F.col("complaints"), F.lit(0)).cast("double").alias("complaints"),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from subscriber_analytics import functions as fn
 from subscriber_analytics.operators.ml import train_and_score
 from subscriber_analytics.plans.insights import (
-    CHURN_CATEGORICAL, CHURN_NUMERIC, churn_features,
+    CHURN_CATEGORICAL, CHURN_NUMERIC, customer_activity, features_from_activity, merged_activity,
 )
+from subscriber_analytics.session import checkpoint_dir
 
 
 def _with_leave_day(customers: DataFrame, churn_dates: DataFrame) -> DataFrame:
@@ -137,16 +138,30 @@ def churn_early_warning(customers: DataFrame, churn_dates: DataFrame, plans: Dat
     at = F.lit(cut_off).cast("date")
     before = F.date_sub(at, days)
 
-    def known_on(day: Column) -> DataFrame:
+    schema = ("customer_id bigint, cut_off date, churn_risk double, "
+              "left_within_90_days boolean")
+    if cut_off is None:
+        return customers.sparkSession.createDataFrame([], schema)
+
+    def up_to_cut_off(facts: DataFrame, day: str) -> DataFrame:
+        return facts.where(F.col(day) <= at).withColumn("early", F.col(day) <= before)
+
+    # Facts are read once for both days.
+    checkpoint_dir(customers.sparkSession)
+    activity = [totals.checkpoint() for totals in customer_activity(
+        up_to_cut_off(usage, "usage_date"), up_to_cut_off(recharge, "recharge_day"),
+        up_to_cut_off(complaints, "complaint_day"), "early")]
+
+    def known_on(day: Column, activity: list[DataFrame]) -> DataFrame:
         """Features of those who had joined, from facts up to the day."""
-        return churn_features(customers.where(F.col("join_date") <= day), plans,
-                              usage.where(F.col("usage_date") <= day),
-                              recharge.where(F.col("recharge_day") <= day),
-                              complaints.where(F.col("complaint_day") <= day)).drop("churn_flag")
+        return features_from_activity(
+            customers.where(F.col("join_date") <= day), plans,
+            *[merged_activity(totals, "early") for totals in activity]).drop("churn_flag")
 
     left = (churn_dates.withColumn("left", fn.parse_date("churn_date")).where(F.col("left") <= at)
             .groupBy("customer_id").agg(F.max("left").alias("left")))
-    learned = (known_on(before).join(left, "customer_id", "left")
+    learned = (known_on(before, [totals.where("early") for totals in activity])
+               .join(left, "customer_id", "left")
                .where(F.col("left").isNull() | (F.col("left") > before))
                .select("*", F.col("left").isNotNull().cast("int").alias("leaves"),
                        F.lit(None).cast("boolean").alias("left_later")).drop("left"))
@@ -154,11 +169,7 @@ def churn_early_warning(customers: DataFrame, churn_dates: DataFrame, plans: Dat
                            & (F.coalesce("churn_flag", F.lit(0)) != 1))
                 .select("customer_id", F.lit(None).cast("int").alias("leaves"),
                         F.col("leave_day").isNotNull().alias("left_later")))
-    rows = learned.unionByName(known_on(at).join(outcomes, "customer_id"))
-    schema = ("customer_id bigint, cut_off date, churn_risk double, "
-              "left_within_90_days boolean")
-    if cut_off is None:
-        return customers.sparkSession.createDataFrame([], schema)
+    rows = learned.unionByName(known_on(at, activity).join(outcomes, "customer_id"))
     # Rows of the earlier day have ``leaves`` and teach; those of the cut-off are scored.
     scores, _ = train_and_score(rows.withColumn("row", F.struct("customer_id", "left_later")),
                                 "row", "leaves", CHURN_CATEGORICAL, CHURN_NUMERIC)

@@ -11,6 +11,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from subscriber_analytics.operators.dedup import dedup_by_key
+from subscriber_analytics.operators.ml import train_and_score
 from subscriber_analytics.operators.ranking import rank_within_groups, running_max_before
 from subscriber_analytics.operators.sampling import sample_by_key
 from subscriber_analytics.operators.sketches import frequent_items
@@ -240,3 +241,18 @@ def test_hot_keys_survive_dedup_and_salted_join(spark):
     plain = lookup_join(df, dim, "k", ["name"])
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()),
                                                                    key=str)
+
+
+def test_model_reads_what_features_come_from_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        derived.add(1)
+        return float(value)
+
+    rows = (spark.range(60).withColumn("value", counted("id"))
+            .selectExpr("id", "value", "if(id % 2 = 0, 'a', 'b') AS kind", "int(id > 30) AS label"))
+    scores, _ = train_and_score(rows, "id", "label", ["kind"], ["value"])
+    assert scores.count() == 60 and scores.agg(F.max("score")).first()[0] > 0.5
+    assert derived.value == 60
