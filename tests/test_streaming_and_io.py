@@ -301,3 +301,9 @@ def test_replaced_folders_are_listed_and_the_current_one_is_not(spark, tmp_path)
     assert store.read("versions_listed").count() == 3
     store.drop("versions_listed")
     assert len(store.superseded("versions_listed", now)) == 3
+
+
+def test_stored_tables_are_packed_tightly(spark, tmp_path):
+    stored = TableStore(spark, str(tmp_path)).overwrite(spark.range(9), "packed_numbers")
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
+    assert stored.count() == 9
