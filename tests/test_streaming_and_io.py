@@ -4,6 +4,7 @@ The split feeds below are cut from the test tables by the tests themselves.
 """
 
 import datetime
+import functools
 import glob
 import os
 import shutil
@@ -303,6 +304,23 @@ def test_replaced_folders_are_listed_and_the_current_one_is_not(spark, tmp_path)
     assert len(store.superseded("versions_listed", now)) == 3
 
 
+def test_large_upserts_are_spread_over_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "enough_partitions",
+                        functools.partial(bucketed.enough_partitions, rows_per_partition=20))
+    setting = "spark.sql.adaptive.enabled"
+    adaptive, partitions = spark.conf.get(setting), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(setting, "false")
+    try:
+        table = bucketed.BucketedTable(spark, str(tmp_path / "keyed"), "id")
+        table.upsert(spark.range(400).repartition(3), lambda rows: rows.distinct())
+        assert len(table.read().inputFiles()) == 20
+        table.upsert(spark.range(200, 800), lambda rows: rows.distinct())
+    finally:
+        spark.conf.set(setting, adaptive)
+    assert table.read().count() == 800
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_stored_tables_are_packed_tightly(spark, tmp_path):
     stored = TableStore(spark, str(tmp_path)).overwrite(spark.range(9), "packed_numbers")
     assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
