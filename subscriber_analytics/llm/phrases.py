@@ -2,15 +2,17 @@
 
 A sample of the documents proposes phrases that may be frequent. One pass over all documents then
 counts exactly these and their negative border: every other phrase that occurs and whose shorter
-parts are all proposed. A border phrase that proves frequent may have longer frequent phrases that
-nobody counted; another pass then counts every phrase left out whose parts are all frequent or
-left out themselves, which closes the search. The sample thus decides how much is counted, never
+parts are all proposed. It counts hashes, since most of these phrases prove rare and their text is
+never needed; phrases that share a hash count together, so no frequent phrase is missed. The last
+pass counts the text of what may be frequent. A border phrase that proves frequent may have longer
+frequent phrases whose hashes nobody counted, so this pass also counts every phrase left out whose
+parts are all frequent or left out themselves. The sample thus decides how much is counted, never
 the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ ROWS = 50_000
 # Sets of phrases have a fixed size. Two phrases that share a bit make more phrases be counted, no
 # fewer.
 SET_BITS = 25
+# Of a phrase's hash, as many bits as tell most phrases apart; fewer are quicker to move.
+HASH_BITS = 40
 BASE = 0xD6E8FEB86659FD93
 POWERS = np.array([pow(BASE, i, 1 << 64) for i in range(LONGEST)], np.uint64)
 # Marks where phrases end; no word contains it.
@@ -44,38 +48,30 @@ def word_hashes(words: list[bytes], lang: str) -> np.ndarray:
 
 
 class PhraseSet:
-    """Phrases as bits chosen by hash: it may seem to hold others, but has all that it was given.
+    """Phrases as two bits each, chosen by hash: it may seem to hold others, but has all that it was
+    given.
 
-    The hash of a phrase is the sum of its words' hashes, each times a power of ``BASE``.
+    The hash of a phrase is the sum of its words' hashes, each times a power of ``BASE``. Its first
+    ``HASH_BITS`` count; ``hashes`` has these.
     """
 
-    def __init__(self, phrases: DataFrame):
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                hashes = np.array([(word_hashes(phrase.encode().split(b" "), lang)
-                                    * POWERS[:1 + phrase.count(" ")]).sum()
-                                   for lang, phrase in zip(batch["lang"].to_pylist(),
-                                                           batch["phrase"].to_pylist(),
-                                                           strict=True)], np.uint64)
-                yield pa.RecordBatch.from_pydict({"bit": _bit(hashes).astype(np.int64)})
-
+    def __init__(self, hashes: DataFrame):
+        bit = F.explode(F.array(F.shiftright("hash", HASH_BITS - SET_BITS),
+                                F.col("hash").bitwiseAND((1 << SET_BITS) - 1)))
         one = F.expr("shiftleft(1L, CAST(bit & 63 AS INT))")
-        found = (phrases.select("lang", "phrase").mapInArrow(place, "bit long")
+        found = (hashes.select(bit.alias("bit"))
                  .groupBy(F.shiftright("bit", 6).alias("place")).agg(F.bit_or(one).alias("bits"))
                  .toArrow())
         self.bits = np.zeros(1 << SET_BITS - 6, np.uint64)
         self.bits[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        bit = _bit(hashes)
-        return self.bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
-
-    def covers(self, other: PhraseSet) -> bool:
-        return not (other.bits & ~self.bits).any()
+        first = hashes >> np.uint64(64 - SET_BITS)
+        second = hashes >> np.uint64(64 - HASH_BITS) & np.uint64((1 << SET_BITS) - 1)
+        return self._holds(first) & self._holds(second)
 
-
-def _bit(hashes: np.ndarray) -> np.ndarray:
-    return hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SET_BITS)
+    def _holds(self, bit: np.ndarray) -> np.ndarray:
+        return self.bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
 
 
 def _runs(text: bytes) -> Iterator[bytes]:
@@ -87,67 +83,73 @@ def _runs(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
-def phrases_in(texts: list[bytes], lang: str, longest: int = LONGEST,
-               proposed: PhraseSet | None = None, frequent: PhraseSet | None = None
-               ) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-    """Length, phrases and counts, for each length, in texts that ``_runs`` prepared.
-
-    Without ``proposed`` every phrase is counted, else those whose parts are all proposed. With
-    ``frequent``, those of the latter that proved frequent, only phrases that were left out so far
-    are counted, if their parts are frequent or were left out, too.
-    """
+def _coded(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words in texts that ``_runs`` prepared, and the place of each in them; -1 ends a phrase."""
     # Texts end like phrases do, so none continues into the next.
     words = (b" . ".join(texts).replace(END, b" . ") + b" .").split()
     coded = pa.array(words, pa.binary()).dictionary_encode()
-    vocabulary, at = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    ending = pc.index(vocabulary, END).as_py()
-    counts = np.bincount(at, minlength=len(vocabulary))
-    n, counts[ending] = len(at) - counts[ending], 0
-    if not n:
+    at = coded.indices.to_numpy().astype(np.int64)
+    at[at == pc.index(coded.dictionary, END).as_py()] = -1
+    return coded.dictionary, at
+
+
+def hashes_in(texts: list[bytes], lang: str, longest: int = LONGEST,
+              proposed: PhraseSet | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of phrases and their counts in texts that ``_runs`` prepared.
+
+    Without ``proposed`` every phrase is counted, else those whose parts are all proposed.
+    """
+    vocabulary, at = _coded(texts)
+    own = hashes = word_hashes(vocabulary.to_pylist(), lang)[at]
+    counted = at >= 0
+    found = [hashes[counted]]
+    for length in range(2, longest + 1):
+        # A phrase is its first words and its last words, one less each.
+        fit = counted if proposed is None else counted & proposed.has(hashes)
+        counted = fit[:-1] & fit[1:]
+        hashes = hashes[:-1] + own[length - 1:] * POWERS[length - 1]
+        found.append(hashes[counted])
+    return np.unique(np.concatenate(found) >> np.uint64(64 - HASH_BITS), return_counts=True)
+
+
+def phrases_in(texts: list[bytes], lang: str, frequent: PhraseSet,
+               proposed: PhraseSet) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Phrases and counts, for each length, in texts that ``_runs`` prepared.
+
+    Counts phrases in ``frequent`` and those that ``hashes_in`` leaves out with ``proposed``, if
+    the same holds for their parts. The empty phrase has the number of words.
+    """
+    vocabulary, at = _coded(texts)
+    words = at[at >= 0]
+    if not len(words):
         return
-    if frequent is None:
-        yield 0, pa.array([b""]), np.array([n])
-        real = np.flatnonzero(counts)
-        yield 1, vocabulary.take(pa.array(real)), counts[real]
+    yield pa.array([b""]), np.array([len(words)])
+    counts = np.bincount(words, minlength=len(vocabulary))
     hashes = own_hashes = word_hashes(vocabulary.to_pylist(), lang)
     phrases, last = vocabulary, np.arange(len(vocabulary))
     left_out = np.zeros(len(vocabulary), bool)
-    at[at == ending] = -1
-    for length in range(2, longest + 1):
-        likely = np.ones(len(phrases), bool) if proposed is None else proposed.has(hashes)
-        fit = likely if frequent is None else left_out | frequent.has(hashes)
-        # A phrase is its first words and its last words, one less each.
+    for length in range(1, LONGEST + 1):
+        fit = (left_out | frequent.has(hashes)) & (counts > 0)
+        new = np.flatnonzero(fit)
+        yield phrases.take(pa.array(new)), counts[new]
         places = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0) & fit[at[:-1]] & fit[at[1:]])
-        if not len(places):
+        if length == LONGEST or not len(places):
             return
         pairs, which, counts = np.unique(at[places] * len(phrases) + at[places + 1],
                                          return_inverse=True, return_counts=True)
         head, tail = np.divmod(pairs, len(phrases))
         at = np.full(len(at), -1)
         at[places] = which
-        known = likely & ~left_out
+        known = proposed.has(hashes) & ~left_out
         last, left_out = last[tail], ~(known[head] & known[tail])
-        hashes = hashes[head] + own_hashes[last] * POWERS[length - 1]
+        hashes = hashes[head] + own_hashes[last] * POWERS[length]
         phrases = pc.binary_join_element_wise(phrases.take(pa.array(head)),
                                               vocabulary.take(pa.array(last)), b" ")
-        new = np.flatnonzero(left_out) if frequent else np.arange(len(phrases))
-        yield length, phrases.take(pa.array(new)), counts[new]
 
 
-def count_phrases(docs: DataFrame, **how: int | PhraseSet) -> DataFrame:
-    """``lang``, ``words``, ``phrase`` and ``f``, its exact number of occurrences in ``docs``.
-
-    The row with 0 words holds the number of all words of the language. ``how`` chooses the
-    phrases as ``phrases_in`` does.
-    """
-    def rows(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        for length, phrases, counts in phrases_in(texts, lang, **how):
-            for low in range(0, len(phrases), ROWS):
-                own = phrases[low:low + ROWS].cast(pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(own)), pa.repeat(pa.scalar(length, pa.int32()), len(own)),
-                     own, pa.array(counts[low:low + ROWS])], ["lang", "words", "phrase", "f"])
-
+def _in_slices(docs: DataFrame, rows: Callable[[str, list[bytes]], Iterator[pa.RecordBatch]],
+               schema: str) -> DataFrame:
+    """What ``rows`` makes of a language's texts, a slice of bounded size at a time."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
         size = 0
@@ -163,9 +165,41 @@ def count_phrases(docs: DataFrame, **how: int | PhraseSet) -> DataFrame:
         for each in waiting.items():
             yield from rows(*each)
 
-    return (docs.select("lang", "text").where("text <> ''")
-            .mapInArrow(count, "lang string, words int, phrase string, f long")
-            .groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f")))
+    return docs.select("lang", "text").where("text <> ''").mapInArrow(count, schema)
+
+
+def frequent_hashes(docs: DataFrame, least: float, longest: int = LONGEST,
+                    proposed: PhraseSet | None = None) -> PhraseSet:
+    """The phrases that ``hashes_in`` counts and whose hash occurs ``least`` times or more."""
+    def rows(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = hashes_in(texts, lang, longest, proposed)
+        for low in range(0, len(hashes), ROWS):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[low:low + ROWS].view(np.int64)),
+                 pa.array(counts[low:low + ROWS])], ["hash", "f"])
+
+    return PhraseSet(_in_slices(docs, rows, "hash long, f long")
+                     .groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
+
+
+def count_phrases(docs: DataFrame, frequent: PhraseSet, proposed: PhraseSet) -> DataFrame:
+    """``lang``, ``words``, ``phrase`` and ``f``, its exact number of occurrences in ``docs``.
+
+    The row with 0 words holds the number of all words of the language. The phrases are those that
+    ``phrases_in`` chooses.
+    """
+    def rows(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        for phrases, counts in phrases_in(texts, lang, frequent, proposed):
+            for low in range(0, len(phrases), ROWS):
+                own = phrases[low:low + ROWS].cast(pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(own)), own, pa.array(counts[low:low + ROWS])],
+                    ["lang", "phrase", "f"])
+
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return (_in_slices(docs, rows, "lang string, phrase string, f long")
+            .groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+            .select("lang", words.alias("words"), "phrase", "f"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, sample: float = 1 / 8) -> DataFrame:
@@ -177,15 +211,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30, sample: float = 1 / 8) ->
     """
     checkpoint_dir(docs.sparkSession)
     drawn = F.pmod(F.xxhash64(*docs.columns), F.lit(1_000_003)) < sample * 1_000_003
-    proposed = PhraseSet(count_phrases(docs.where(drawn), longest=LONGEST - 1).where(
-        (F.col("words") > 0) & (F.col("f") >= max(2, least * sample / 2))))
-    found = (count_phrases(docs, proposed=proposed)
-             .where((F.col("f") >= least) | (F.col("words") == 0)).checkpoint())
-    frequent = PhraseSet(found.where(F.col("words").between(1, LONGEST - 1)))
-    if proposed.covers(frequent):
-        return found
-    return found.union(count_phrases(docs, proposed=proposed, frequent=frequent)
-                       .where(F.col("f") >= least)).checkpoint()
+    proposed = frequent_hashes(docs.where(drawn), max(2, least * sample / 2), LONGEST - 1)
+    frequent = frequent_hashes(docs, least, proposed=proposed)
+    return (count_phrases(docs, frequent, proposed)
+            .where((F.col("f") >= least) | (F.col("words") == 0)).checkpoint())
 
 
 def _part(start: int | Column, length: int | Column) -> Column:

@@ -57,6 +57,17 @@ def test_collocations_are_those_of_all_texts(spark, odd_docs, no_docs):
     assert phrases.collocations(no_docs).count() == 0
 
 
+def test_rare_phrases_are_never_passed_on_as_text(spark):
+    # Invented words: each text has phrases of its own and one that all share.
+    docs = spark.createDataFrame([("en", f"own{i} big red bus other{i}") for i in range(40)],
+                                 "lang string, text string")
+    proposed = phrases.frequent_hashes(docs, 2, 3)
+    frequent = phrases.frequent_hashes(docs, 30, proposed=proposed)
+    got = phrases.count_phrases(docs, frequent, proposed).where("words > 0").collect()
+    assert {(row.phrase, row.f) for row in got} == {
+        (phrase, 40) for phrase in ("big", "red", "bus", "big red", "red bus", "big red bus")}
+
+
 def test_long_texts_are_cut_between_phrases(monkeypatch):
     monkeypatch.setattr(phrases, "SLICE_BYTES", 10)
     text = b"One two three four, five six! seven eight nine ten"
